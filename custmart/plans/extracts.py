@@ -135,6 +135,33 @@ def extract_phones(t: Tables, p: RunParams) -> DataFrame:
     return select_columns(t["phones"], ["account_id", "mobile_phone"])
 
 
+STORE_IMPORT_CODE = "S"
+
+
+def extract_stores(t: Tables, p: RunParams) -> DataFrame:
+    """Codes and tax IDs of stores whose sales are imported."""
+    stores = filter_equals(t["stores"], "import_code", STORE_IMPORT_CODE)
+    return select_columns(stores, ["store_code", "store_tax_id"])
+
+
+def extract_postal_ranges(t: Tables, p: RunParams | None) -> DataFrame:
+    """City ID, first and last postal code and name of cities with a municipality code."""
+    cities = t["postal_cities"].where(F.col("municipality_code").isNotNull())
+    return select_columns(cities, ["city_id", "range_start", "range_end", "city"])
+
+
+def extract_key_pool(t: Tables, p: RunParams) -> DataFrame:
+    """Queue keys allocated for the next feed load, in no particular order."""
+    return select_columns(t["key_pool"], ["queue_id"])
+
+
+def extract_dependants(t: Tables, p: RunParams) -> DataFrame:
+    """Card dependants with name, registration and birth dates, status, sex and tax ID."""
+    return select_columns(t["dependants"], [
+        "dependant_id", "account_id", "name", "registered_on", "birth_date", "status", "sex",
+        "tax_id"])
+
+
 @dataclass(frozen=True)
 class Extract:
     name: str
@@ -156,6 +183,10 @@ EXTRACTS: dict[str, Extract] = {e.name: e for e in [
     Extract("extract_customer_master", ("customer_profiles",), extract_customer_master),
     Extract("extract_registrations", ("registrations",), extract_registrations),
     Extract("extract_phones", ("phones",), extract_phones),
+    Extract("extract_stores", ("stores",), extract_stores),
+    Extract("extract_postal_ranges", ("postal_cities",), extract_postal_ranges),
+    Extract("extract_key_pool", ("key_pool",), extract_key_pool),
+    Extract("extract_dependants", ("dependants",), extract_dependants),
 ]}
 
 # What each job reads from the lake.

@@ -25,7 +25,7 @@ from custmart.plans import jobs
 from custmart.plans import quality
 from custmart.plans.flags import add_instalment_flag, add_insurance_flags
 from custmart.plans.mart import month_invoice_payments as invoices_with_payments
-from custmart.sources import JdbcTarget, SourceTables, catalog_query
+from custmart.sources import JdbcTarget, SourceTables, catalog_query, read_snapshot
 
 PARAMS = RunParams()
 
@@ -406,3 +406,9 @@ def daily_run(spark, source_dir):
     return jobs.daily_run(spark, _t(spark, source_dir), PARAMS, zones,
                           JdbcTarget(_derby("mart"), "account_mart"),
                           JdbcTarget(_derby("queue"), "customer_queue"))
+
+
+def extract_to_lake(spark, source_dir):
+    zone = fresh_folder(spark, "lake")
+    jobs.extract_to_lake(_t(spark, source_dir), PARAMS, "extract_month_invoices", zone)
+    return read_snapshot(spark, zone, "extract_month_invoices")

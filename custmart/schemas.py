@@ -78,6 +78,18 @@ SOURCES: dict[str, T.StructType] = {
     ),
 }
 
+# Tables some deployments add: store master, city postal ranges, allocated queue
+# keys and card dependants. Their extracts run only where the tables exist.
+OPTIONAL_SOURCES: dict[str, T.StructType] = {
+    "stores": _schema("store_code bigint, store_tax_id string, import_code string"),
+    "postal_cities": _schema(
+        "city_id int, range_start int, range_end int, city string, municipality_code int"),
+    "key_pool": _schema("queue_id bigint"),
+    "dependants": _schema(
+        "dependant_id bigint, account_id bigint, name string, registered_on date, "
+        "birth_date date, status string, sex string, tax_id string"),
+}
+
 ACCOUNT_MART = _schema(
     "person_id string, card_status string, block_reason string, used_limit double, "
     "total_limit double, has_insurance int, has_dental int, has_instalment_plan int, "

@@ -40,13 +40,6 @@ def read_text(spark: SparkSession, location: str) -> str | None:
         return None
     stream = fs.open(path)
     try:
-        chunks = []
-        buffer = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.byte, 4096)
-        while True:
-            n = stream.read(buffer)
-            if n <= 0:
-                break
-            chunks.append(bytes(buffer[:n]))
-        return b"".join(chunks).decode("utf-8")
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()

@@ -13,7 +13,7 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from custmart.schemas import SOURCES, type_name
+from custmart.schemas import OPTIONAL_SOURCES, SOURCES, type_name
 from custmart.sources import files
 
 
@@ -48,7 +48,7 @@ def compare_schema(found: T.StructType | None, declared: T.StructType) -> list[d
 def read_source(spark: SparkSession, source_dir: str, name: str,
                 declared: T.StructType | None = None) -> DataFrame:
     """Open one source table, check it and keep its declared columns in declared order."""
-    schema = declared if declared is not None else SOURCES[name]
+    schema = declared if declared is not None else {**SOURCES, **OPTIONAL_SOURCES}[name]
     df = spark.read.parquet(table_location(spark, source_dir, name))
     problems = [r for r in compare_schema(df.schema, schema)
                 if not r["ok"] and r["expected_type"] is not None]
@@ -61,10 +61,10 @@ class SourceTables(Mapping[str, DataFrame]):
     """Lazily opened, checked source tables of one folder."""
 
     def __init__(self, spark: SparkSession, source_dir: str,
-                 schemas: Mapping[str, T.StructType] = SOURCES) -> None:
+                 schemas: Mapping[str, T.StructType] | None = None) -> None:
         self.spark = spark
         self.source_dir = source_dir
-        self.schemas = dict(schemas)
+        self.schemas = dict(schemas) if schemas is not None else {**SOURCES, **OPTIONAL_SOURCES}
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
