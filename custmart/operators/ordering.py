@@ -20,6 +20,8 @@ from custmart.operators.columns import require_columns
 
 _PARTITION = "__partition"
 _INDEX = "__index"
+_TIE = "__tie"
+_TIE_SEED = 20260615
 
 
 def _order_columns(order: Sequence[Column | str]) -> list[Column]:
@@ -32,14 +34,17 @@ def assign_positions(df: DataFrame, order: Sequence[Column | str], name: str = "
 
     Strings in ``order`` sort ascending with nulls first; pass Columns such as
     ``F.col("x").desc_nulls_last()`` for other directions. Rows equal in every
-    order column are interchangeable. The result does not depend on the input's
-    partitioning or row order.
+    order column are interchangeable, so when the order covers every column
+    the result does not depend on the input's partitioning or row order.
     """
     spark = df.sparkSession
     work_root(spark)
-    columns = _order_columns(order)
+    # Rows equal in every order column may take any relative order, so a random
+    # last key lets range partitioning split a large group of equal keys.
+    columns = [*_order_columns(order), F.col(_TIE)]
     count = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(max(count, 1), *columns).sortWithinPartitions(*columns)
+    ordered = (df.withColumn(_TIE, F.rand(seed=_TIE_SEED))
+               .repartitionByRange(max(count, 1), *columns).sortWithinPartitions(*columns))
     pinned = ordered.checkpoint(eager=True)
     located = pinned.withColumns({
         _PARTITION: F.spark_partition_id(),
