@@ -29,6 +29,8 @@ def require_columns(df: DataFrame, names: Sequence[str]) -> None:
 def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Keep exactly ``names``, in that order."""
     require_columns(df, names)
+    if list(names) == df.columns:
+        return df
     return df.select(*[F.col(f"`{n}`") for n in names])
 
 

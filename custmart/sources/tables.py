@@ -45,16 +45,39 @@ def compare_schema(found: T.StructType | None, declared: T.StructType) -> list[d
     return rows
 
 
+# Schemas found at each location, with the location's modification time when read.
+_FOUND_SCHEMAS: dict[str, tuple[int | None, T.StructType]] = {}
+
+
+def found_schema(spark: SparkSession, location: str) -> T.StructType:
+    """The schema Spark reads at ``location``.
+
+    Inferring it starts a Spark job that reads Parquet footers, so it is
+    remembered per location and read again only when the location's
+    modification time changes, i.e. when the table was rewritten.
+    """
+    stamp = files.modified_millis(spark, location)
+    cached = _FOUND_SCHEMAS.get(location)
+    if cached is not None and stamp is not None and cached[0] == stamp:
+        return cached[1]
+    schema = spark.read.parquet(location).schema
+    _FOUND_SCHEMAS[location] = (stamp, schema)
+    return schema
+
+
 def read_source(spark: SparkSession, source_dir: str, name: str,
                 declared: T.StructType | None = None) -> DataFrame:
     """Open one source table, check it and keep its declared columns in declared order."""
     schema = declared if declared is not None else {**SOURCES, **OPTIONAL_SOURCES}[name]
-    df = spark.read.parquet(table_location(spark, source_dir, name))
-    problems = [r for r in compare_schema(df.schema, schema)
+    location = table_location(spark, source_dir, name)
+    found = found_schema(spark, location)
+    problems = [r for r in compare_schema(found, schema)
                 if not r["ok"] and r["expected_type"] is not None]
     if problems:
         raise SourceSchemaError(f"table {name}: {problems}")
-    return df.select(*[f"`{f.name}`" for f in schema.fields])
+    # The check above proved every declared column is present with its declared
+    # type, so reading with the declared schema keeps exactly those columns.
+    return spark.read.schema(schema).parquet(location)
 
 
 class SourceTables(Mapping[str, DataFrame]):
