@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,9 +44,12 @@ def assign_positions(df: DataFrame, order: Sequence[Column | str], name: str = "
     # last key lets range partitioning split a large group of equal keys.
     columns = [*_order_columns(order), F.col(_TIE)]
     count = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.withColumn(_TIE, F.rand(seed=_TIE_SEED))
-               .repartitionByRange(max(count, 1), *columns).sortWithinPartitions(*columns))
+    # Range partitioning samples its input in one job and shuffles it in the
+    # next; keeping the input cached lets both read it once.
+    source = df.withColumn(_TIE, F.rand(seed=_TIE_SEED)).persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = source.repartitionByRange(max(count, 1), *columns).sortWithinPartitions(*columns)
     pinned = ordered.checkpoint(eager=True)
+    source.unpersist()
     located = pinned.withColumns({
         _PARTITION: F.spark_partition_id(),
         _INDEX: F.monotonically_increasing_id()
