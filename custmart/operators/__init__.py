@@ -33,10 +33,16 @@ from custmart.operators.joins import (
     join_product_gate,
     postal_city_lookup,
 )
-from custmart.operators.ordering import assign_positions, row_number_within, top_n_to_columns
+from custmart.operators.ordering import (
+    KeyPoolTooSmall,
+    assign_from_pool,
+    assign_positions,
+    row_number_within,
+    top_n_to_columns,
+)
 
 __all__ = [
-    "MissingColumnError", "agg_first_last", "apply_header", "assign_positions",
+    "KeyPoolTooSmall", "MissingColumnError", "agg_first_last", "assign_from_pool", "apply_header", "assign_positions",
     "conditional_flags", "constant_columns", "distinct_rows", "drop_columns", "equi_join",
     "exists_flag", "filter_current_month", "filter_equals", "filter_in", "filter_not_null",
     "filter_recent_days", "invoice_payment_totals", "join_inner", "join_left",

@@ -101,3 +101,28 @@ def top_n_to_columns(df: DataFrame, key: str, value: str, order: Column,
         Window.partitionBy(key).orderBy(order)).alias("__rank")).where(F.col("__rank") <= n)
     return ranked.groupBy(key).agg(*[
         F.max(F.when(F.col("__rank") == i + 1, F.col(value))).alias(names[i]) for i in range(n)])
+
+
+class KeyPoolTooSmall(ValueError):
+    """The allocated key pool holds fewer keys than there are rows."""
+
+
+def assign_from_pool(df: DataFrame, order: Sequence[Column | str], pool: DataFrame,
+                     pool_key: str, name: str) -> DataFrame:
+    """Key rows from an allocated pool: the i-th row in ``order`` gets the i-th smallest key.
+
+    The pool's keys may come in any order and may have gaps; nulls and
+    repeats are ignored. Fails when the pool holds fewer keys than rows.
+    Both sides are numbered with ``assign_positions`` and equi-joined on
+    the position, so neither is gathered in one place.
+    """
+    require_columns(pool, [pool_key])
+    rows = assign_positions(df, order, name="__slot", start=0)
+    keys = pool.select(F.col(pool_key).cast("bigint").alias("__key")).where(
+        F.col("__key").isNotNull()).distinct()
+    numbered_keys = assign_positions(keys, ["__key"], name="__slot", start=0)
+    needed, available = rows.count(), numbered_keys.count()
+    if available < needed:
+        raise KeyPoolTooSmall(f"key pool holds {available} keys for {needed} rows")
+    keyed = rows.join(numbered_keys, "__slot")
+    return keyed.select(F.col("__key").alias(name), *df.columns)

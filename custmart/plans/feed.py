@@ -25,7 +25,7 @@ from custmart.functions import (
     tax_check,
     truncate_to_width,
 )
-from custmart.operators import assign_positions, top_n_to_columns
+from custmart.operators import assign_from_pool, assign_positions, top_n_to_columns
 from custmart.schemas import CUSTOMER_FEED
 
 FEED_COLUMNS = CUSTOMER_FEED.fieldNames()
@@ -86,18 +86,27 @@ def feed_rows(x: Mapping[str, DataFrame], first_day: dt.date | str, last_day: dt
         phone_area("phone_2").alias("phone2_area"), phone_number("phone_2").alias("phone2_number"))
 
 
-def number_feed(rows: DataFrame, start: int, by_run_date: bool = False) -> DataFrame:
-    """Gap-free queue keys from ``start`` in queue order (run date first for a range)."""
+def number_feed(rows: DataFrame, start: int, by_run_date: bool = False,
+                key_pool: DataFrame | None = None) -> DataFrame:
+    """Queue keys in queue order (run date first for a range).
+
+    Keys run gap-free from ``start``, or, with ``key_pool``, are the pool's
+    keys in ascending order (the pool must hold enough of them).
+    """
     order = (["selected_on"] if by_run_date else []) + FEED_ORDER
-    keyed = assign_positions(rows.drop("queue_id"), order, name="queue_id", start=start)
+    unkeyed = rows.drop("queue_id")
+    if key_pool is not None:
+        keyed = assign_from_pool(unkeyed, order, key_pool, "queue_id", "queue_id")
+    else:
+        keyed = assign_positions(unkeyed, order, name="queue_id", start=start)
     return keyed.select(*FEED_COLUMNS)
 
 
 def build_customer_feed(x: Mapping[str, DataFrame], params: RunParams,
-                        on_error: str = "null") -> DataFrame:
-    """The keyed 30-column feed of one run date."""
+                        on_error: str = "null", key_pool: DataFrame | None = None) -> DataFrame:
+    """The keyed 30-column feed of one run date, keyed from a start value or a key pool."""
     return number_feed(feed_rows(x, params.as_of, params.as_of, params, on_error),
-                       params.start_key)
+                       params.start_key, key_pool=key_pool)
 
 
 def build_feed_backfill(x: Mapping[str, DataFrame], first_day: dt.date | str,

@@ -25,7 +25,7 @@ from custmart.plans import jobs
 from custmart.plans import quality
 from custmart.plans.flags import add_instalment_flag, add_insurance_flags
 from custmart.plans.mart import month_invoice_payments as invoices_with_payments
-from custmart.sources import JdbcTarget, SourceTables, catalog_query, read_snapshot
+from custmart.sources import JdbcTarget, SourceTables, catalog_query, read_snapshot, read_table
 
 PARAMS = RunParams()
 
@@ -394,10 +394,12 @@ def customer_feed(spark, source_dir):
 
 
 def customer_feed_backfill(spark, source_dir):
+    """What a new, empty queue holds after the daily feed ran for each day of the range."""
     extracts = ex.build_extracts(_t(spark, source_dir), PARAMS, ex.FEED_EXTRACTS)
     queue = JdbcTarget(_derby("queue"), "customer_queue")
-    return jobs.run_feed_backfill(spark, extracts, PARAMS, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY,
-                                  fresh_folder(spark, "processing"), queue)
+    jobs.run_feed_backfill(spark, extracts, PARAMS, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY,
+                           fresh_folder(spark, "processing"), queue)
+    return read_table(spark, queue)
 
 
 def daily_run(spark, source_dir):

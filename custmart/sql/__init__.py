@@ -12,6 +12,7 @@ from __future__ import annotations
 from importlib import resources
 
 from custmart.plans.extracts import DAILY_EXTRACTS
+from custmart.schemas import SOURCES, type_name
 
 
 def load(name: str) -> str:
@@ -37,9 +38,35 @@ def daily_run_sql() -> str:
             f"UNION ALL\nSELECT 'customer_feed', CAST(count(*) AS BIGINT) FROM ({load('customer_feed')}) f")
 
 
+def source_schema_check_sql() -> str:
+    """Declared columns of every source table against the columns DuckDB finds."""
+    declared = ",\n  ".join(f"('{t}', '{f.name}', '{type_name(f.dataType)}')"
+                             for t, schema in SOURCES.items() for f in schema.fields)
+    tables = ", ".join(f"'{t}'" for t in SOURCES)
+    return f"""WITH declared(table_name, column_name, expected_type) AS (VALUES
+  {declared}
+), found AS (
+  SELECT table_name, column_name,
+         CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+                        WHEN 'VARCHAR' THEN 'string' WHEN 'DATE' THEN 'date'
+                        WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'DOUBLE' THEN 'double'
+                        WHEN 'BOOLEAN' THEN 'boolean'
+                        ELSE lower(replace(data_type, ' ', '')) END AS found_type
+  FROM information_schema.columns WHERE table_name IN ({tables})
+)
+SELECT coalesce(d.table_name, f.table_name) AS table_name,
+       coalesce(d.column_name, f.column_name) AS column_name,
+       d.expected_type, f.found_type,
+       coalesce(d.expected_type = f.found_type, false) AS ok
+FROM declared d FULL JOIN found f
+  ON d.table_name = f.table_name AND d.column_name = f.column_name
+"""
+
+
 def statements() -> dict[str, str]:
     """Every query's statement by query name."""
     out = {name: load(name) for name in available()}
     out["lake_load"] = lake_load_sql()
     out["daily_run"] = daily_run_sql()
+    out["source_schema_check"] = source_schema_check_sql()
     return out

@@ -168,3 +168,17 @@ def test_postal_lookup_matches_brute_force(spark):
         inside = [c for c, lo, hi in ranges if lo <= code <= hi]
         assert got[code] == (min(inside) if inside else None)
     assert None not in got
+
+
+def test_assign_from_pool_takes_keys_in_ascending_order(spark):
+    rows = spark.createDataFrame([("b",), ("a",), ("c",)], "v string")
+    pool = spark.createDataFrame([(905,), (None,), (901,), (903,), (903,), (950,)], "queue_id bigint")
+    keyed = ops.assign_from_pool(rows, ["v"], pool, "queue_id", "queue_id")
+    assert sorted(tuple(r) for r in keyed.collect()) == [(901, "a"), (903, "b"), (905, "c")]
+
+
+def test_assign_from_pool_fails_when_short(spark):
+    rows = spark.createDataFrame([("a",), ("b",)], "v string")
+    pool = spark.createDataFrame([(1,)], "queue_id bigint")
+    with pytest.raises(ops.KeyPoolTooSmall):
+        ops.assign_from_pool(rows, ["v"], pool, "queue_id", "queue_id")
