@@ -5,7 +5,7 @@ without moving all rows into one partition: the rows are range-partitioned
 and sorted by the order, the result is checkpointed so that the sampled
 range boundaries cannot change between jobs, every partition is counted, and
 each row's position is its partition's running offset plus its index inside
-the partition. Only one count per partition reaches the driver.
+the partition. Only one count per partition reaches the Spark driver.
 """
 
 from __future__ import annotations
