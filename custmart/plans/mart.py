@@ -48,8 +48,10 @@ def build_account_mart(x: Mapping[str, DataFrame]) -> DataFrame:
     limits = x["extract_credit_limits"].select("account_id", "total_limit", "used_limit",
                                                "available_limit")
 
-    rows = (invoices.join(accounts, "account_id")
-            .join(products, "product_id")
+    # The catalogue gate joins the accounts, not the invoice rows, so without a
+    # broadcast only the accounts are shuffled by product.
+    gated_accounts = accounts.join(products, "product_id")
+    rows = (invoices.join(gated_accounts, "account_id")
             .join(signups, "account_id", "left")
             .join(spans, "account_id", "left")
             .join(limits, "account_id", "left"))
