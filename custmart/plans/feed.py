@@ -25,7 +25,7 @@ from custmart.functions import (
     tax_check,
     truncate_to_width,
 )
-from custmart.operators import assign_from_pool, assign_positions, top_n_to_columns
+from custmart.operators import assign_from_pool, assign_positions, postal_city_lookup, top_n_to_columns
 from custmart.schemas import CUSTOMER_FEED
 
 FEED_COLUMNS = CUSTOMER_FEED.fieldNames()
@@ -102,11 +102,37 @@ def number_feed(rows: DataFrame, start: int, by_run_date: bool = False,
     return keyed.select(*FEED_COLUMNS)
 
 
+def postal_code_number(c: str = "postal_code"):
+    """Digits of a postal code, left-padded to eight with zeros, as an integer; else null."""
+    digits = F.regexp_replace(F.col(c), "[^0-9]", "")
+    return F.when((F.length(digits) >= 1) & (F.length(digits) <= 8),
+                  F.lpad(digits, 8, "0").cast("int"))
+
+
+def add_city_ids(feed: DataFrame, postal_ranges: DataFrame) -> DataFrame:
+    """Add ``city_id``: the city whose postal range holds the row's postal code.
+
+    ``postal_ranges`` is ``extract_postal_ranges`` output (city_id, range_start,
+    range_end, city). The lowest city ID wins on overlap; no match gives null.
+    """
+    coded = feed.withColumn("__code", postal_code_number())
+    cities = postal_city_lookup(coded.select(F.col("__code").alias("postal_code")),
+                                postal_ranges, "postal_code")
+    return coded.join(cities.withColumnRenamed("postal_code", "__code"), "__code", "left") \
+        .drop("__code")
+
+
 def build_customer_feed(x: Mapping[str, DataFrame], params: RunParams,
-                        on_error: str = "null", key_pool: DataFrame | None = None) -> DataFrame:
-    """The keyed 30-column feed of one run date, keyed from a start value or a key pool."""
-    return number_feed(feed_rows(x, params.as_of, params.as_of, params, on_error),
+                        on_error: str = "null", key_pool: DataFrame | None = None,
+                        postal_ranges: DataFrame | None = None) -> DataFrame:
+    """The keyed 30-column feed of one run date, keyed from a start value or a key pool.
+
+    Off by default: with ``postal_ranges`` a 31st column, ``city_id``, names
+    each row's city from its postal code.
+    """
+    feed = number_feed(feed_rows(x, params.as_of, params.as_of, params, on_error),
                        params.start_key, key_pool=key_pool)
+    return add_city_ids(feed, postal_ranges) if postal_ranges is not None else feed
 
 
 def build_feed_backfill(x: Mapping[str, DataFrame], first_day: dt.date | str,

@@ -14,7 +14,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custmart.functions import code_to_flag, fill_from_column, fill_zero, parse_date_lenient, to_double
+from custmart.functions import (
+    code_to_flag,
+    fill_from_column,
+    fill_zero,
+    hash_identifier,
+    parse_date_lenient,
+    to_double,
+)
 from custmart.operators import invoice_payment_totals
 from custmart.plans.flags import add_instalment_flag, add_insurance_flags
 from custmart.schemas import ACCOUNT_MART
@@ -34,8 +41,14 @@ def month_invoice_payments(month_invoices: DataFrame, month_payments: DataFrame)
                                ["invoice_id", "account_id"], "left")
 
 
-def build_account_mart(x: Mapping[str, DataFrame]) -> DataFrame:
-    """The 25-column mart from the mart extracts (keyed by extract name)."""
+def build_account_mart(x: Mapping[str, DataFrame], hash_person_id: bool = False,
+                       round_limits: bool = False) -> DataFrame:
+    """The 25-column mart from the mart extracts (keyed by extract name).
+
+    Off by default: ``hash_person_id`` makes ``person_id`` the upper-case MD5
+    of the tax ID (unsalted, so not anonymous), and ``round_limits`` rounds
+    the three limits to cents, halves to even.
+    """
     invoices = month_invoice_payments(x["extract_month_invoices"], x["extract_month_payments"])
     accounts = x["extract_accounts"].select(
         "account_id", "tax_id", "account_status", "card_status", "block_reason", "product_id",
@@ -58,10 +71,16 @@ def build_account_mart(x: Mapping[str, DataFrame]) -> DataFrame:
     rows = add_instalment_flag(rows, x["extract_active_instalments"])
     rows = add_insurance_flags(rows, x["extract_active_policies"])
 
+    person = hash_identifier("tax_id") if hash_person_id else F.col("tax_id")
+    used = fill_zero("used_limit")
+    total = fill_from_column("total_limit", "account_limit")
+    available = fill_zero("available_limit")
+    if round_limits:
+        used, total, available = (F.bround(c, 2) for c in (used, total, available))
     shaped = rows.select(
-        F.col("tax_id").alias("person_id"), "card_status", "block_reason",
-        fill_zero("used_limit").alias("used_limit"),
-        fill_from_column("total_limit", "account_limit").alias("total_limit"),
+        person.alias("person_id"), "card_status", "block_reason",
+        used.alias("used_limit"),
+        total.alias("total_limit"),
         "has_insurance", "has_dental", "has_instalment_plan", "has_invoice_protection",
         "last_purchase_at", "first_purchase_at", "signup_date", "days_overdue", "origin_store",
         to_double("invoice_amount").alias("invoice_amount"),
@@ -70,6 +89,6 @@ def build_account_mart(x: Mapping[str, DataFrame]) -> DataFrame:
         code_to_flag("sms_code").alias("has_sms"),
         code_to_flag("active_code").alias("is_invoice_active"),
         "last_paid_on",
-        fill_zero("available_limit").alias("available_limit"),
+        available.alias("available_limit"),
         *HIDDEN_DISTINCT_COLUMNS)
     return shaped.distinct().select(*MART_COLUMNS)

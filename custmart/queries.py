@@ -53,74 +53,91 @@ def _derby(name: str) -> str:
 # Extracts -----------------------------------------------------------------
 
 def extract_products(spark, source_dir):
+    """Card product catalogue with the minimum billing of each product's fee."""
     return _x(spark, source_dir, "extract_products")
 
 
 def extract_month_invoices(spark, source_dir):
+    """Invoices due in the run date's calendar month."""
     return _x(spark, source_dir, "extract_month_invoices")
 
 
 def extract_active_policies(spark, source_dir):
+    """Holder tax IDs of current policies in the card's insurance products."""
     return _x(spark, source_dir, "extract_active_policies")
 
 
 def extract_purchase_span(spark, source_dir):
+    """Latest and earliest approved purchase time per account."""
     return _x(spark, source_dir, "extract_purchase_span")
 
 
 def extract_month_payments(spark, source_dir):
+    """Invoice payments made in the run date's calendar month."""
     return _x(spark, source_dir, "extract_month_payments")
 
 
 def extract_accounts(spark, source_dir):
+    """Account rows as delivered."""
     return _x(spark, source_dir, "extract_accounts")
 
 
 def extract_applicants(spark, source_dir):
+    """Applicant profile columns with the raw sign-up text."""
     return _x(spark, source_dir, "extract_applicants")
 
 
 def extract_active_instalments(spark, source_dir):
+    """(account, status) of every active instalment plan row."""
     return _x(spark, source_dir, "extract_active_instalments")
 
 
 def extract_credit_limits(spark, source_dir):
+    """Total, used and available limit per limit row."""
     return _x(spark, source_dir, "extract_credit_limits")
 
 
 def extract_customer_master(spark, source_dir):
+    """Customer profiles in the queue's 24-column layout."""
     return _x(spark, source_dir, "extract_customer_master")
 
 
 def extract_registrations(spark, source_dir):
+    """Registration time text and account."""
     return _x(spark, source_dir, "extract_registrations")
 
 
 def extract_phones(spark, source_dir):
+    """Account and mobile number, many per account."""
     return _x(spark, source_dir, "extract_phones")
 
 
 # Column operators ---------------------------------------------------------
 
 def select_columns(spark, source_dir):
+    """Profiles narrowed to tax ID, account and name, in that order."""
     return ops.select_columns(_t(spark, source_dir)["customer_profiles"],
                               ["tax_id", "account_id", "name"])
 
 
 def rename_columns(spark, source_dir):
+    """Registrations with the raw registration text renamed."""
     return ops.rename_columns(_t(spark, source_dir)["registrations"],
                               {"registered_text": "registered_raw"})
 
 
 def apply_header(spark, source_dir):
+    """Phones with columns named by position."""
     return ops.apply_header(_t(spark, source_dir)["phones"], ["id", "mobile", "home"])
 
 
 def drop_columns(spark, source_dir):
+    """Invoices without their status codes."""
     return ops.drop_columns(_t(spark, source_dir)["invoices"], ["active_code", "sms_code"])
 
 
 def constant_columns(spark, source_dir):
+    """Profiles with the queue's constant tags and a typed null placeholder."""
     profiles = _t(spark, source_dir)["customer_profiles"].select("account_id", "name")
     return ops.constant_columns(profiles, {
         "source_system": PARAMS.source_tag, "keyword": ex.QUEUE_KEYWORD,
@@ -130,24 +147,29 @@ def constant_columns(spark, source_dir):
 # Filters ------------------------------------------------------------------
 
 def filter_equals(spark, source_dir):
+    """Instalment plans whose status is exactly active."""
     return ops.filter_equals(_t(spark, source_dir)["instalment_plans"], "status", ex.ACTIVE_PLAN)
 
 
 def filter_in(spark, source_dir):
+    """Current policies in the card's insurance products."""
     return ops.filter_in(_t(spark, source_dir)["insurance_policies"], {
         "status": ex.CURRENT_POLICY_STATUSES, "product_code": ex.CARD_INSURANCE_PRODUCTS})
 
 
 def filter_not_null(spark, source_dir):
+    """Payments with an amount."""
     return ops.filter_not_null(_t(spark, source_dir)["invoice_payments"], "paid_amount")
 
 
 def filter_current_month(spark, source_dir):
+    """Card purchases sold in the run month."""
     return ops.filter_current_month(_t(spark, source_dir)["card_purchases"], "sold_at",
                                     PARAMS.as_of)
 
 
 def filter_recent_days(spark, source_dir):
+    """Registrations dated within the look-back window or later, with the date read."""
     registrations = _t(spark, source_dir)["registrations"]
     return ops.filter_recent_days(registrations, "registered_text", PARAMS.as_of,
                                   PARAMS.look_back_days, date_column="registered_on")
@@ -156,64 +178,75 @@ def filter_recent_days(spark, source_dir):
 # Scalar functions ---------------------------------------------------------
 
 def code_to_flag(spark, source_dir):
+    """Invoice SMS and open-invoice codes as 0/1 flags."""
     return _t(spark, source_dir)["invoices"].select(
         "invoice_id", "account_id", fn.code_to_flag("sms_code").alias("has_sms"),
         fn.code_to_flag("active_code").alias("is_invoice_active"))
 
 
 def presence_flag(spark, source_dir):
+    """Whether each phone row has a mobile and a home number."""
     return _t(spark, source_dir)["phones"].select(
         "account_id", "mobile_phone", fn.presence_flag("mobile_phone").alias("has_mobile_phone"),
         fn.presence_flag("home_phone").alias("has_home_phone"))
 
 
 def split_tax_id(spark, source_dir):
+    """Profile tax IDs split into base and check digits."""
     return _t(spark, source_dir)["customer_profiles"].select(
         "account_id", "tax_id", fn.tax_base("tax_id").alias("tax_base"),
         fn.tax_check("tax_id").alias("tax_check"))
 
 
 def truncate_to_width(spark, source_dir):
+    """Profile addresses cut to the queue's widths."""
     return _t(spark, source_dir)["customer_profiles"].select(
         "account_id", *[fn.truncate_to_width(c, w).alias(c) for c, w in fn.QUEUE_WIDTHS.items()]
     ).select("account_id", "district", "street", "city")
 
 
 def split_phone(spark, source_dir):
+    """Mobile numbers split into area code and number."""
     return _t(spark, source_dir)["phones"].select(
         "account_id", "mobile_phone", fn.phone_area("mobile_phone").alias("area"),
         fn.phone_number("mobile_phone").alias("number"))
 
 
 def hash_identifier(spark, source_dir):
+    """Accounts with the MD5 person key of their tax ID."""
     return _t(spark, source_dir)["accounts"].select(
         "account_id", "tax_id", fn.hash_identifier("tax_id").alias("person_key"))
 
 
 def round_money(spark, source_dir):
+    """Credit limits rounded to cents, halves to even."""
     return _t(spark, source_dir)["credit_limits"].select(
         "account_id", *[fn.round_money(c).alias(c)
                         for c in ("total_limit", "used_limit", "available_limit")])
 
 
 def parse_date_strict(spark, source_dir):
+    """Birth dates read strictly; unreadable text gives null here."""
     return _t(spark, source_dir)["customer_profiles"].select(
         "account_id", "birth_text",
         fn.parse_date_strict("birth_text", on_error="null").alias("birth_date"))
 
 
 def parse_date_lenient(spark, source_dir):
+    """Sign-up dates read leniently."""
     return _t(spark, source_dir)["customer_profiles"].select(
         "account_id", "signup_text", fn.parse_date_lenient("signup_text").alias("signup_date"))
 
 
 def parse_timestamp(spark, source_dir):
+    """Registration times read as zone-less timestamps; unreadable text gives null here."""
     return _t(spark, source_dir)["registrations"].select(
         "account_id", "registered_text",
         fn.parse_timestamp("registered_text", on_error="null").alias("registered_at"))
 
 
 def run_date_parts(spark, source_dir):
+    """Due dates with their month keys and the run date's stamp and look-back start."""
     dates = _t(spark, source_dir)["invoices"].select("due_date").distinct()
     key = fn.month_key("due_date")
     return dates.select(
@@ -224,18 +257,21 @@ def run_date_parts(spark, source_dir):
 
 
 def cast_numeric(spark, source_dir):
+    """Credit limits as floating point."""
     return _t(spark, source_dir)["credit_limits"].select(
         "account_id", *[fn.to_double(c).alias(c)
                         for c in ("total_limit", "used_limit", "available_limit")])
 
 
 def fill_zero(spark, source_dir):
+    """Used and available limits with missing values as zero."""
     return _t(spark, source_dir)["credit_limits"].select(
         "account_id", fn.fill_zero("used_limit").alias("used_limit"),
         fn.fill_zero("available_limit").alias("available_limit"))
 
 
 def fill_from_column(spark, source_dir):
+    """Total limit falling back to the account's own limit."""
     return join_left_enrich(spark, source_dir).select(
         "account_id", fn.fill_from_column("total_limit", "account_limit").alias("total_limit"))
 
@@ -243,6 +279,7 @@ def fill_from_column(spark, source_dir):
 # Joins --------------------------------------------------------------------
 
 def join_inner(spark, source_dir):
+    """Profiles paired with their registrations."""
     t = _t(spark, source_dir)
     profiles = t["customer_profiles"].select("account_id", "name", "tax_id")
     return ops.join_inner(profiles, t["registrations"], "account_id").select(
@@ -250,6 +287,7 @@ def join_inner(spark, source_dir):
 
 
 def join_left_enrich(spark, source_dir):
+    """Accounts with their credit limit rows, kept when they have none."""
     t = _t(spark, source_dir)
     accounts = ex.extract_accounts(t, PARAMS).select("account_id", "tax_id", "account_limit")
     limits = ex.extract_credit_limits(t, PARAMS)
@@ -257,21 +295,25 @@ def join_left_enrich(spark, source_dir):
 
 
 def join_left_composite(spark, source_dir):
+    """This month's invoices with this month's invoice-wide payment totals."""
     t = _t(spark, source_dir)
     return invoices_with_payments(ex.extract_month_invoices(t, PARAMS),
                                   ex.extract_month_payments(t, PARAMS))
 
 
 def join_attribute_lookup(spark, source_dir):
+    """Each policy with its holder tax ID answers."""
     return ex.policy_holder_tax_ids(_t(spark, source_dir))
 
 
 def join_product_gate(spark, source_dir):
+    """Accounts whose product is in the catalogue, once per catalogue row."""
     t = _t(spark, source_dir)
     return ops.join_product_gate(ex.extract_accounts(t, PARAMS), t["card_products"])
 
 
 def join_exists_flag(spark, source_dir):
+    """Accounts flagged for an active instalment plan and any current insurance."""
     t = _t(spark, source_dir)
     accounts = t["accounts"].select("account_id", "tax_id")
     flagged = add_instalment_flag(accounts, ex.extract_active_instalments(t, PARAMS))
@@ -281,6 +323,7 @@ def join_exists_flag(spark, source_dir):
 
 
 def join_conditional_flags(spark, source_dir):
+    """Accounts flagged for dental cover and invoice protection."""
     t = _t(spark, source_dir)
     accounts = t["accounts"].select("account_id", "tax_id")
     flagged = add_insurance_flags(accounts, ex.extract_active_policies(t, PARAMS),
@@ -291,42 +334,50 @@ def join_conditional_flags(spark, source_dir):
 # Aggregates, windows and ordering -----------------------------------------
 
 def agg_first_last(spark, source_dir):
+    """First and last invoice due date per account."""
     return ops.agg_first_last(_t(spark, source_dir)["invoices"], "account_id", "due_date",
                               "first_due_date", "last_due_date")
 
 
 def distinct_rows(spark, source_dir):
+    """Invoice payments without repeated rows."""
     return ops.distinct_rows(_t(spark, source_dir)["invoice_payments"])
 
 
 def agg_invoice_payments(spark, source_dir):
+    """Invoice-wide payment totals of the run month per (invoice, paying account)."""
     return ops.invoice_payment_totals(extract_month_payments(spark, source_dir))
 
 
 def window_group_sum(spark, source_dir):
+    """Every payment row with its invoice's total."""
     summed = ops.window_group_sum(_t(spark, source_dir)["invoice_payments"], "invoice_id",
                                   "paid_amount", "invoice_total")
     return summed.withColumn("invoice_total", F.col("invoice_total").cast("decimal(28,2)"))
 
 
 def window_group_max(spark, source_dir):
+    """Every payment row with its invoice's latest payment date."""
     return ops.window_group_max(_t(spark, source_dir)["invoice_payments"], "invoice_id",
                                 "paid_on", "invoice_last_paid_on")
 
 
 def window_row_number(spark, source_dir):
+    """Phone rows numbered per account by descending number text."""
     phones = _t(spark, source_dir)["phones"].select("account_id", "mobile_phone")
     return ops.row_number_within(phones, "account_id", [F.col("mobile_phone").desc_nulls_last()],
                                  name="phone_rank")
 
 
 def assign_surrogate_keys(spark, source_dir):
+    """Registrations keyed gap-free from 1000 in account and text order."""
     registrations = _t(spark, source_dir)["registrations"]
     return ops.assign_positions(registrations, ["account_id", "registered_text"],
                                 name="queue_id", start=1000)
 
 
 def sort_multi_key(spark, source_dir):
+    """Phone rows with their place in account, then descending number, order."""
     phones = _t(spark, source_dir)["phones"].select("account_id", "mobile_phone")
     return ops.assign_positions(phones, [F.col("account_id").asc_nulls_last(),
                                          F.col("mobile_phone").desc_nulls_last()],
@@ -334,14 +385,17 @@ def sort_multi_key(spark, source_dir):
 
 
 def top_n_to_columns(spark, source_dir):
+    """Each account's two top mobile numbers side by side."""
     return feed_plan.phone_pairs(_x(spark, source_dir, "extract_phones"))
 
 
 def feed_phone_slots(spark, source_dir):
+    """Each account's two top mobile numbers as area code and number slots."""
     return feed_plan.phone_slots(_x(spark, source_dir, "extract_phones"))
 
 
 def catalog_query_scan(spark, source_dir):
+    """Active instalment plans through catalog SQL with warehouse-style aliases."""
     t = _t(spark, source_dir)
     return catalog_query(spark, ACTIVE_PLANS_SQL, {"instalment_plans": t["instalment_plans"]})
 
@@ -349,6 +403,7 @@ def catalog_query_scan(spark, source_dir):
 # Composite views ----------------------------------------------------------
 
 def month_invoice_payments(spark, source_dir):
+    """Each invoice due this month with how much was paid this month and when."""
     t = _t(spark, source_dir)
     invoices = ex.extract_month_invoices(t, PARAMS).distinct()
     joined = invoices_with_payments(invoices, ex.extract_month_payments(t, PARAMS))
@@ -358,6 +413,7 @@ def month_invoice_payments(spark, source_dir):
 
 
 def ownership_flags(spark, source_dir):
+    """Per account: insurance, dental, invoice protection and instalment plan flags."""
     t = _t(spark, source_dir)
     accounts = t["accounts"].select("account_id", "tax_id").distinct()
     flagged = add_insurance_flags(accounts, ex.extract_active_policies(t, PARAMS))
@@ -367,26 +423,31 @@ def ownership_flags(spark, source_dir):
 
 
 def date_text_quarantine(spark, source_dir):
+    """Date text the jobs cannot read, per source row and column."""
     return quality.date_text_quarantine(_t(spark, source_dir))
 
 
 def source_schema_check(spark, source_dir):
+    """Every source column against its declared type."""
     return quality.source_schema_check(spark, source_dir)
 
 
 # Jobs ---------------------------------------------------------------------
 
 def lake_load(spark, source_dir):
+    """Refresh the default extracts' lake snapshots; rows stored per extract."""
     return jobs.lake_load(spark, _t(spark, source_dir), PARAMS, fresh_folder(spark, "lake"))
 
 
 def account_mart(spark, source_dir):
+    """Build the mart, store it and reload the mart table; returns the stored mart."""
     extracts = ex.build_extracts(_t(spark, source_dir), PARAMS, ex.MART_EXTRACTS)
     target = JdbcTarget(_derby("mart"), "account_mart")
     return jobs.run_account_mart(spark, extracts, fresh_folder(spark, "processing"), target)
 
 
 def customer_feed(spark, source_dir):
+    """Key the day's feed, store it and append it to the queue; returns the keyed feed."""
     extracts = ex.build_extracts(_t(spark, source_dir), PARAMS, ex.FEED_EXTRACTS)
     queue = JdbcTarget(_derby("queue"), "customer_queue")
     return jobs.run_customer_feed(spark, extracts, PARAMS, fresh_folder(spark, "processing"),
@@ -403,6 +464,7 @@ def customer_feed_backfill(spark, source_dir):
 
 
 def daily_run(spark, source_dir):
+    """Check sources, load the lake, then the mart and the feed; rows per job."""
     quality.require_valid_sources(spark, source_dir)
     zones = jobs.Zones(fresh_folder(spark, "lake"), fresh_folder(spark, "processing"))
     return jobs.daily_run(spark, _t(spark, source_dir), PARAMS, zones,
@@ -411,6 +473,7 @@ def daily_run(spark, source_dir):
 
 
 def extract_to_lake(spark, source_dir):
+    """Store the month's invoices as a lake snapshot and read it back."""
     zone = fresh_folder(spark, "lake")
     jobs.extract_to_lake(_t(spark, source_dir), PARAMS, "extract_month_invoices", zone)
     return read_snapshot(spark, zone, "extract_month_invoices")
