@@ -97,8 +97,15 @@ class SourceTables(Mapping[str, DataFrame]):
             self._opened[name] = read_source(self.spark, self.source_dir, name, self.schemas[name])
         return self._opened[name]
 
+    def _present(self) -> list[str]:
+        base = self.source_dir.rstrip("/")
+        return [n for n in self.schemas
+                if files.exists(self.spark, f"{base}/{n}.parquet")
+                or files.exists(self.spark, f"{base}/{n}")]
+
     def __iter__(self) -> Iterator[str]:
-        return iter(self.schemas)
+        """Names of the declared tables present in the folder."""
+        return iter(self._present())
 
     def __len__(self) -> int:
-        return len(self.schemas)
+        return len(self._present())
