@@ -141,3 +141,19 @@ def build_feed_backfill(x: Mapping[str, DataFrame], first_day: dt.date | str,
     """Keyed feed rows of every run date in a range, keys running on across days."""
     return number_feed(feed_rows(x, first_day, last_day, params, on_error), params.start_key,
                        by_run_date=True)
+
+
+def repeat_offers(rows: DataFrame) -> DataFrame:
+    """Tax IDs queued on more than one run date, with offer counts and first and last date.
+
+    A three-day look-back with a plain daily append offers a customer on up to
+    three consecutive runs; this lists them so the queue's consumer can
+    recognise the repeats.
+    """
+    per_holder = rows.groupBy("tax_id").agg(
+        F.count(F.lit(1)).alias("offers"),
+        F.countDistinct("selected_on").alias("run_dates"),
+        F.min("selected_on").alias("first_selected_on"),
+        F.max("selected_on").alias("last_selected_on"))
+    return per_holder.where(F.col("run_dates") > 1).select(
+        "tax_id", "offers", "run_dates", "first_selected_on", "last_selected_on")

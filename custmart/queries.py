@@ -477,3 +477,16 @@ def extract_to_lake(spark, source_dir):
     zone = fresh_folder(spark, "lake")
     jobs.extract_to_lake(_t(spark, source_dir), PARAMS, "extract_month_invoices", zone)
     return read_snapshot(spark, zone, "extract_month_invoices")
+
+
+def payment_mismatches(spark, source_dir):
+    """Payments that cannot reach their invoice's mart row: unknown invoice, no or another account."""
+    t = _t(spark, source_dir)
+    return quality.payment_mismatches(t["invoices"], t["invoice_payments"])
+
+
+def feed_repeat_offers(spark, source_dir):
+    """Customers the look-back offers to the queue on more than one run date of the backfill range."""
+    extracts = ex.build_extracts(_t(spark, source_dir), PARAMS, ex.FEED_EXTRACTS)
+    rows = feed_plan.feed_rows(extracts, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY, PARAMS)
+    return feed_plan.repeat_offers(rows)

@@ -63,10 +63,20 @@ FROM declared d FULL JOIN found f
 """
 
 
+def feed_repeat_offers_sql() -> str:
+    """Holders whose rows the backfill range selects on more than one run date."""
+    return (f"SELECT tax_id, CAST(count(*) AS BIGINT) AS offers,\n"
+            f"       CAST(count(DISTINCT selected_on) AS BIGINT) AS run_dates,\n"
+            f"       min(selected_on) AS first_selected_on, max(selected_on) AS last_selected_on\n"
+            f"FROM ({load('customer_feed_backfill')}) b\n"
+            f"GROUP BY tax_id HAVING count(DISTINCT selected_on) > 1")
+
+
 def statements() -> dict[str, str]:
     """Every query's statement by query name."""
     out = {name: load(name) for name in available()}
     out["lake_load"] = lake_load_sql()
     out["daily_run"] = daily_run_sql()
     out["source_schema_check"] = source_schema_check_sql()
+    out["feed_repeat_offers"] = feed_repeat_offers_sql()
     return out
