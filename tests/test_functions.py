@@ -136,3 +136,9 @@ def test_round_money_halves_to_even(spark):
     df = one_column(spark, ["2.345", "2.355", "-2.345", None], "string").select(
         F.col("v").cast("decimal(18,3)").alias("v"))
     assert column_values(df, fn.round_money("v")) == [2.34, 2.36, -2.34, None]
+
+
+def test_timestamp_strict_mode_raises(spark):
+    df = one_column(spark, ["2026-06-14 10:30:00", "14/06/2026 10:30"])
+    with pytest.raises(Exception, match="unreadable timestamp"):
+        df.select(fn.parse_timestamp("v")).collect()
