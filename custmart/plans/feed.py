@@ -34,15 +34,22 @@ FEED_COLUMNS = CUSTOMER_FEED.fieldNames()
 FEED_ORDER = ["tax_id"] + [c for c in FEED_COLUMNS if c not in ("queue_id", "tax_id")]
 
 
-def phone_pairs(phones: DataFrame) -> DataFrame:
-    """Each account's two top mobile numbers, by descending text with nulls last."""
-    return top_n_to_columns(phones, "account_id", "mobile_phone",
+def phone_pairs(phones: DataFrame, distinct: bool = False) -> DataFrame:
+    """Each account's two top mobile numbers, by descending text with nulls last.
+
+    A number listed twice fills both slots unless ``distinct`` is set, which
+    ranks each account's distinct numbers instead.
+    """
+    source = phones.select("account_id", "mobile_phone")
+    if distinct:
+        source = source.distinct()
+    return top_n_to_columns(source, "account_id", "mobile_phone",
                             F.col("mobile_phone").desc_nulls_last(), ["phone_1", "phone_2"])
 
 
-def phone_slots(phones: DataFrame) -> DataFrame:
+def phone_slots(phones: DataFrame, distinct: bool = False) -> DataFrame:
     """The two top numbers split into area code and number, '' where missing or short."""
-    pairs = phone_pairs(phones)
+    pairs = phone_pairs(phones, distinct)
     return pairs.select(
         "account_id",
         phone_area("phone_1").alias("phone1_area"), phone_number("phone_1").alias("phone1_number"),

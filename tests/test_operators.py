@@ -182,3 +182,13 @@ def test_assign_from_pool_fails_when_short(spark):
     pool = spark.createDataFrame([(1,)], "queue_id bigint")
     with pytest.raises(ops.KeyPoolTooSmall):
         ops.assign_from_pool(rows, ["v"], pool, "queue_id", "queue_id")
+
+
+def test_phone_pairs_distinct_option(spark):
+    from custmart.plans.feed import phone_pairs
+    # Invented phone numbers.
+    phones = spark.createDataFrame([(1, "11900000009"), (1, "11900000009"), (1, "11900000001")],
+                                   "account_id bigint, mobile_phone string")
+    assert [tuple(r) for r in phone_pairs(phones).collect()] == [(1, "11900000009", "11900000009")]
+    assert [tuple(r) for r in phone_pairs(phones, distinct=True).collect()] == \
+        [(1, "11900000009", "11900000001")]
