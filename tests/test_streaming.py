@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from custmart.config import RunParams
@@ -64,3 +66,29 @@ def test_replayed_batch_gives_the_same_version(spark, scratch):
     upsert_batch(second, 1, table, ["k"])
     upsert_batch(second, 1, table, ["k"])
     assert sorted_rows(read_running_table(spark, table)) == [(1, 10), (2, 25), (3, 30)]
+
+
+def test_stream_replays_a_batch_that_failed_after_writing(spark, scratch):
+    from custmart.streaming.purchase_span import KEYS, purchase_span_updates
+
+    tables = SourceTables(spark, table_dir("sf0.001"))
+    purchases = tables["card_purchases"]
+    landing, result, checkpoint = f"{scratch}/landing", f"{scratch}/result", f"{scratch}/cp"
+    for lo, hi in (("2024-01-01", "2025-06-01"), ("2025-06-01", "2026-01-01"),
+                   ("2026-01-01", "2027-01-01")):
+        land(purchases, landing, (F.col("loaded_at") >= F.lit(lo)) & (F.col("loaded_at") < F.lit(hi)))
+    stream = lambda: spark.readStream.schema(SOURCES["card_purchases"]) \
+        .option("maxFilesPerTrigger", 1).parquet(landing)
+
+    def stop_after_writing(batch, batch_id):
+        upsert_batch(batch, batch_id, result, KEYS)
+        if batch_id == 1:
+            raise RuntimeError("stopped after writing batch 1, before its commit")
+
+    failing = (purchase_span_updates(stream()).writeStream.outputMode("update")
+               .option("checkpointLocation", checkpoint).foreachBatch(stop_after_writing)
+               .trigger(availableNow=True).start())
+    with pytest.raises(Exception):
+        failing.awaitTermination()
+    resumed = run_purchase_span_stream(spark, stream(), result, checkpoint)
+    assert sorted_rows(resumed) == sorted_rows(ex.extract_purchase_span(tables, RunParams()))
