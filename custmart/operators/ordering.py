@@ -43,11 +43,14 @@ def assign_positions(df: DataFrame, order: Sequence[Column | str], name: str = "
     # Rows equal in every order column may take any relative order, so a random
     # last key lets range partitioning split a large group of equal keys.
     columns = [*_order_columns(order), F.col(_TIE)]
-    count = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Range partitioning samples its input in one job and shuffles it in the
     # next; keeping the input cached lets both read it once.
     source = df.withColumn(_TIE, F.rand(seed=_TIE_SEED)).persist(StorageLevel.MEMORY_AND_DISK)
-    ordered = source.repartitionByRange(max(count, 1), *columns).sortWithinPartitions(*columns)
+    # Without an explicit count, adaptive execution sizes the range partitions to
+    # the data; it only merges neighbouring ranges, so the order is kept.
+    ranged = (source.repartitionByRange(partitions, *columns) if partitions
+              else source.repartitionByRange(*columns))
+    ordered = ranged.sortWithinPartitions(*columns)
     pinned = ordered.checkpoint(eager=True)
     source.unpersist()
     located = pinned.withColumns({
