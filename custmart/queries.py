@@ -490,3 +490,10 @@ def feed_repeat_offers(spark, source_dir):
     extracts = ex.build_extracts(_t(spark, source_dir), PARAMS, ex.FEED_EXTRACTS)
     rows = feed_plan.feed_rows(extracts, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY, PARAMS)
     return feed_plan.repeat_offers(rows)
+
+
+def mart_dropped_invoices(spark, source_dir):
+    """Invoices due this month that never reach the mart: unknown account or unlisted product."""
+    t = _t(spark, source_dir)
+    return quality.mart_dropped_invoices(ex.extract_month_invoices(t, PARAMS), t["accounts"],
+                                         t["card_products"])
