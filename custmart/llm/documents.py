@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custmart.llm import licences, minhash, packing, quality, token_counts, toxicity
+from custmart.llm import (
+    decontamination,
+    licences,
+    minhash,
+    neighbours,
+    packing,
+    quality,
+    sharding,
+    suffix_tree,
+    token_counts,
+    toxicity,
+)
 from custmart.llm.labelled import fold, scored
 
 # Scores from here on predict label 1.
@@ -53,3 +64,31 @@ def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None =
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licence statements in every document."""
     return licences.licence_statements(table(spark, folder, "documents"))
+
+
+def shuffled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A uniformly random order of all documents in 16 shards of equal row counts.
+
+    Each document travels as its id, size and text checksum, which is all that is asked of the order.
+    """
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharding.shuffled_into_shards(docs).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Test items found in documents, exactly or with a few edits."""
+    return decontamination.leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    return neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is, learnt from four fifths of them."""
+    return suffix_tree.score_texts(table(spark, folder, "documents"), fold(5, 1))

@@ -29,6 +29,7 @@ from custmart.llm.storage import stored
 
 BANDS, ROWS = 20, 5
 BLOCK = 4096
+_NAME = "__near_duplicate_name"
 
 _rng = np.random.default_rng(7)
 _MULTIPLY = _rng.integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
@@ -182,3 +183,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     return (sketches.drop("bands", "digest").join(named, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """One row of ``docs`` for each class of near-duplicates, with all its columns.
+
+    Of repeated doc_ids one row stays. A row without doc_id is named after its
+    text, with a number above all others, so that rows with an id are preferred.
+    """
+    name = F.coalesce(F.col("doc_id"), F.coalesce(F.xxhash64("text"), F.lit(0)).bitwiseAND(2**62 - 1) + F.lit(2**62))
+    classes = stored(near_duplicates(docs.select(name.alias("doc_id"), "text"), shingle_words, percent), "classes")
+    counted = classes.filter("kept").groupBy(F.col("doc_id").alias(_NAME)).count()
+    docs = docs.withColumn(_NAME, name)
+    once = docs.join(counted.filter("count = 1"), _NAME, "left_semi")
+    repeated = docs.join(counted.filter("count > 1"), _NAME, "left_semi").dropDuplicates([_NAME])
+    return once.union(repeated).drop(_NAME)
