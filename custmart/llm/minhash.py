@@ -193,7 +193,8 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: in
     """
     name = F.coalesce(F.col("doc_id"), F.coalesce(F.xxhash64("text"), F.lit(0)).bitwiseAND(2**62 - 1) + F.lit(2**62))
     classes = stored(near_duplicates(docs.select(name.alias("doc_id"), "text"), shingle_words, percent), "classes")
-    counted = classes.filter("kept").groupBy(F.col("doc_id").alias(_NAME)).count()
+    # As many names as documents: never a side to broadcast, whatever its estimated size.
+    counted = classes.filter("kept").groupBy(F.col("doc_id").alias(_NAME)).count().hint("merge")
     docs = docs.withColumn(_NAME, name)
     once = docs.join(counted.filter("count = 1"), _NAME, "left_semi")
     repeated = docs.join(counted.filter("count > 1"), _NAME, "left_semi").dropDuplicates([_NAME])
