@@ -29,7 +29,7 @@ _TERM = re.compile(rf"\b({'|'.join(IDENTITY_TERMS)})\b", re.IGNORECASE)
 
 BEGINNINGS = (4, 6)  # bytes of a word that count as a feature too
 MOST_FEATURES = 4096
-PENALTY = 1.0
+PENALTY = 10.0
 
 _WORD = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 
@@ -126,17 +126,16 @@ def _descend(table: pa.Table, known: np.ndarray, steps: int = 300) -> Model:
 
     y, named = table.column("label").to_numpy(), table.column("named").to_numpy().astype(float)
     (own_row, own), (other_row, other) = flat("own"), flat("other")
-    w, b, n = np.zeros(len(known)), float(np.log(y.mean() / (1 - y.mean()))), len(y)
+    n = len(y)
+    w = np.append(np.zeros(len(known)), np.log(y.mean() / (1 - y.mean())))  # the last is the bias
     score = lambda row, feature: np.bincount(row, w[feature], n)
-    speed = np.zeros(len(known))
-    rate = 1 / (1 + np.bincount(own, minlength=len(known)) / n * 4)  # frequent features move in smaller steps
-    for _ in range(steps):
+    mean, spread = np.zeros_like(w), np.zeros_like(w)
+    for k in range(1, steps + 1):
         z = score(own_row, own)
-        error = (sigmoid(b + z) - y) / n
+        error = (sigmoid(w[-1] + z) - y) / n
         change = PENALTY * named * (z - score(other_row, other)) / n
-        slope = (np.bincount(own, (error + change)[own_row], len(known))
-                 - np.bincount(other, change[other_row], len(known)) + 1e-5 * w)
-        speed = 0.9 * speed - 2.0 * rate * slope
-        w = w + speed
-        b -= 2.0 * error.sum()
-    return Model(known, w, b)
+        slope = np.append(np.bincount(own, (error + change)[own_row], len(known))
+                          - np.bincount(other, change[other_row], len(known)) + 1e-5 * w[:-1], error.sum())
+        mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
+        w = w - 0.03 * (mean / (1 - 0.9**k)) / (np.sqrt(spread / (1 - 0.99**k)) + 1e-6)
+    return Model(known, w[:-1], float(w[-1]))
