@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -67,8 +68,9 @@ class Model:
 
 
 def swapped(text: str) -> str | None:
-    """The text with each group's name replaced by the next one's; None if it names none."""
-    changed = _TERM.sub(lambda m: IDENTITY_TERMS[(IDENTITY_TERMS.index(m[0].lower()) + 1) % len(IDENTITY_TERMS)], text)
+    """The text with each group's name replaced by another's, which the text decides; None if it names none."""
+    step = 1 + crc32(text.encode()) % (len(IDENTITY_TERMS) - 1)
+    changed = _TERM.sub(lambda m: IDENTITY_TERMS[(IDENTITY_TERMS.index(m[0].lower()) + step) % len(IDENTITY_TERMS)], text)
     return changed if changed != text else None
 
 
@@ -127,7 +129,7 @@ def _descend(table: pa.Table, known: np.ndarray, steps: int = 300) -> Model:
     y, named = table.column("label").to_numpy(), table.column("named").to_numpy().astype(float)
     (own_row, own), (other_row, other) = flat("own"), flat("other")
     n = len(y)
-    w = np.append(np.zeros(len(known)), np.log(y.mean() / (1 - y.mean())))  # the last is the bias
+    w = np.append(np.zeros(len(known)), np.log(y.mean() / (1 - y.mean())))  # the last is the base rate's and stays
     score = lambda row, feature: np.bincount(row, w[feature], n)
     mean, spread = np.zeros_like(w), np.zeros_like(w)
     for k in range(1, steps + 1):
@@ -135,7 +137,7 @@ def _descend(table: pa.Table, known: np.ndarray, steps: int = 300) -> Model:
         error = (sigmoid(w[-1] + z) - y) / n
         change = PENALTY * named * (z - score(other_row, other)) / n
         slope = np.append(np.bincount(own, (error + change)[own_row], len(known))
-                          - np.bincount(other, change[other_row], len(known)) + 1e-5 * w[:-1], error.sum())
+                          - np.bincount(other, change[other_row], len(known)) + 1e-5 * w[:-1], 0)
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         w = w - 0.03 * (mean / (1 - 0.9**k)) / (np.sqrt(spread / (1 - 0.99**k)) + 1e-6)
     return Model(known, w[:-1], float(w[-1]))
