@@ -35,6 +35,9 @@ class RunParams:
     loader_tag: str = "LAKE"
     look_back_days: int = 2
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "as_of", as_date(self.as_of))
+
     def with_date(self, as_of: dt.date | str) -> "RunParams":
         return replace(self, as_of=as_date(as_of))
 

@@ -27,7 +27,6 @@ from custmart.operators.filters import (
 from custmart.operators.joins import (
     conditional_flags,
     equi_join,
-    exists_flag,
     join_inner,
     join_left,
     join_product_gate,
@@ -43,8 +42,7 @@ from custmart.operators.ordering import (
 
 __all__ = [
     "KeyPoolTooSmall", "MissingColumnError", "agg_first_last", "assign_from_pool", "apply_header", "assign_positions",
-    "conditional_flags", "constant_columns", "distinct_rows", "drop_columns", "equi_join",
-    "exists_flag", "filter_current_month", "filter_equals", "filter_in", "filter_not_null",
+    "conditional_flags", "constant_columns", "distinct_rows", "drop_columns", "equi_join", "filter_current_month", "filter_equals", "filter_in", "filter_not_null",
     "filter_recent_days", "invoice_payment_totals", "join_inner", "join_left",
     "join_product_gate", "postal_city_lookup", "rename_columns", "require_columns",
     "row_number_within", "select_columns", "top_n_to_columns", "window_group_max",

@@ -68,10 +68,15 @@ def feed_rows(x: Mapping[str, DataFrame], first_day: dt.date | str, last_day: dt
     back = params.look_back_days
     registrations = x["extract_registrations"].withColumn(
         "registered_on", parse_date_prefix("registered_text", on_error))
+    if on_error == "null":
+        # Readable text starts with yyyy-mm-dd, so this bound loses nothing and prunes the scan.
+        registrations = registrations.where(
+            F.col("registered_text") >= (first - dt.timedelta(days=back)).isoformat())
     recent = registrations.where(
         F.col("registered_on") >= F.date_sub(F.lit(first), back))
+    phones = x["extract_phones"].join(recent.select("account_id"), "account_id", "left_semi")
     joined = (x["extract_customer_master"].join(recent, "account_id")
-              .join(phone_pairs(x["extract_phones"]), "account_id")
+              .join(phone_pairs(phones), "account_id")
               .distinct())
     run_dates = F.sequence(F.lit(first),
                            F.least(F.lit(last), F.date_add("registered_on", back)))

@@ -61,15 +61,15 @@ def build_account_mart(x: Mapping[str, DataFrame], hash_person_id: bool = False,
     limits = x["extract_credit_limits"].select("account_id", "total_limit", "used_limit",
                                                "available_limit")
 
-    # The catalogue gate joins the accounts, not the invoice rows, so without a
-    # broadcast only the accounts are shuffled by product.
-    gated_accounts = accounts.join(products, "product_id")
+    # The catalogue gate and the insurance flags join the accounts, not the invoice
+    # rows, so only the accounts are ever shuffled by product or tax ID.
+    gated_accounts = add_insurance_flags(accounts.join(products, "product_id"),
+                                         x["extract_active_policies"])
     rows = (invoices.join(gated_accounts, "account_id")
             .join(signups, "account_id", "left")
             .join(spans, "account_id", "left")
             .join(limits, "account_id", "left"))
     rows = add_instalment_flag(rows, x["extract_active_instalments"])
-    rows = add_insurance_flags(rows, x["extract_active_policies"])
 
     person = hash_identifier("tax_id") if hash_person_id else F.col("tax_id")
     used = fill_zero("used_limit")

@@ -112,6 +112,33 @@ def extract_phones(spark, source_dir):
     return _x(spark, source_dir, "extract_phones")
 
 
+def extract_stores(spark, source_dir):
+    """Codes and tax IDs of stores whose sales are imported."""
+    return _x(spark, source_dir, "extract_stores")
+
+
+def extract_postal_ranges(spark, source_dir):
+    """First and last postal code of every city with a municipality code."""
+    return _x(spark, source_dir, "extract_postal_ranges")
+
+
+def extract_key_pool(spark, source_dir):
+    """Queue keys that the database allocated for the next feed load."""
+    return _x(spark, source_dir, "extract_key_pool")
+
+
+def extract_dependants(spark, source_dir):
+    """Dependants of card accounts."""
+    return _x(spark, source_dir, "extract_dependants")
+
+
+def join_postal_range(spark, source_dir):
+    """The city of every postal code that account holders give."""
+    codes = _t(spark, source_dir)["customer_profiles"].select(
+        feed_plan.postal_code_number().alias("postal_code"))
+    return ops.postal_city_lookup(codes, extract_postal_ranges(spark, source_dir))
+
+
 # Column operators ---------------------------------------------------------
 
 def select_columns(spark, source_dir):

@@ -83,7 +83,7 @@ SOURCES: dict[str, T.StructType] = {
 OPTIONAL_SOURCES: dict[str, T.StructType] = {
     "stores": _schema("store_code bigint, store_tax_id string, import_code string"),
     "postal_cities": _schema(
-        "city_id int, range_start int, range_end int, city string, municipality_code int"),
+        "city_id bigint, range_start int, range_end int, city string, municipality_code int"),
     "key_pool": _schema("queue_id bigint"),
     "dependants": _schema(
         "dependant_id bigint, account_id bigint, name string, registered_on date, "

@@ -8,6 +8,7 @@ from custmart.sources.jdbc import (
     jdbc_append,
     jdbc_query,
     jdbc_truncate_reload,
+    next_key,
     read_table,
 )
 from custmart.sources.snapshots import (
@@ -21,6 +22,6 @@ from custmart.sources.tables import SourceSchemaError, SourceTables, compare_sch
 __all__ = [
     "JdbcTarget", "SnapshotNotFound", "SourceSchemaError", "SourceTables", "append_new_keys",
     "catalog_query", "compare_schema", "create_table", "jdbc_append", "jdbc_query",
-    "jdbc_truncate_reload", "read_snapshot", "read_source", "read_table", "register_views",
+    "jdbc_truncate_reload", "next_key", "read_snapshot", "read_source", "read_table", "register_views",
     "snapshot_exists", "store_snapshot",
 ]

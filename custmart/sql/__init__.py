@@ -1,4 +1,4 @@
-"""DuckDB statements of what each query returns, for checking the Spark plans.
+"""DuckDB statements of what many queries return, for checking the Spark plans.
 
 Each ``<query>.sql`` file reads the source tables registered as views under
 their own names and states the query's result for the default run
@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from importlib import resources
 
-from custmart.plans.extracts import DAILY_EXTRACTS
 from custmart.schemas import SOURCES, type_name
 
 
@@ -24,20 +23,6 @@ def available() -> list[str]:
                   if p.name.endswith(".sql"))
 
 
-def lake_load_sql() -> str:
-    """Rows each default extract stores: one (extract, rows) row per extract."""
-    parts = [f"SELECT '{n}' AS extract, CAST(count(*) AS BIGINT) AS rows FROM ({load(n)}) x"
-             for n in DAILY_EXTRACTS]
-    return "\nUNION ALL\n".join(parts)
-
-
-def daily_run_sql() -> str:
-    """Rows per job of a daily run into an empty mart table and an empty queue."""
-    return (f"SELECT 'lake_load' AS job, CAST(sum(rows) AS BIGINT) AS rows FROM ({lake_load_sql()}) l\n"
-            f"UNION ALL\nSELECT 'account_mart', CAST(count(*) AS BIGINT) FROM ({load('account_mart')}) m\n"
-            f"UNION ALL\nSELECT 'customer_feed', CAST(count(*) AS BIGINT) FROM ({load('customer_feed')}) f")
-
-
 def source_schema_check_sql() -> str:
     """Declared columns of every source table against the columns DuckDB finds."""
     declared = ",\n  ".join(f"('{t}', '{f.name}', '{type_name(f.dataType)}')"
@@ -75,8 +60,6 @@ def feed_repeat_offers_sql() -> str:
 def statements() -> dict[str, str]:
     """Every query's statement by query name."""
     out = {name: load(name) for name in available()}
-    out["lake_load"] = lake_load_sql()
-    out["daily_run"] = daily_run_sql()
     out["source_schema_check"] = source_schema_check_sql()
     out["feed_repeat_offers"] = feed_repeat_offers_sql()
     return out

@@ -163,7 +163,7 @@ def test_postal_lookup_matches_brute_force(spark):
     codes = [rng.randrange(0, 600_000) for _ in range(300)] + [r[1] for r in ranges] + [r[2] for r in ranges]
     rdf = spark.createDataFrame(ranges, "city_id int, range_start int, range_end int")
     cdf = spark.createDataFrame([(c,) for c in codes] + [(None,)], "postal_code int")
-    got = {r[0]: r[1] for r in ops.postal_city_lookup(cdf, rdf, bucket_width=7_000).collect()}
+    got = {r[0]: r[1] for r in ops.postal_city_lookup(cdf, rdf).collect()}
     for code in set(codes):
         inside = [c for c, lo, hi in ranges if lo <= code <= hi]
         assert got[code] == (min(inside) if inside else None)
