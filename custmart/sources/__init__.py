@@ -17,11 +17,17 @@ from custmart.sources.snapshots import (
     snapshot_exists,
     store_snapshot,
 )
-from custmart.sources.tables import SourceSchemaError, SourceTables, compare_schema, read_source
+from custmart.sources.tables import (
+    OpenedTables,
+    SourceSchemaError,
+    SourceTables,
+    compare_schema,
+    read_source,
+)
 
 __all__ = [
-    "JdbcTarget", "SnapshotNotFound", "SourceSchemaError", "SourceTables", "append_new_keys",
-    "catalog_query", "compare_schema", "create_table", "jdbc_append", "jdbc_query",
+    "JdbcTarget", "OpenedTables", "SnapshotNotFound", "SourceSchemaError", "SourceTables",
+    "append_new_keys", "catalog_query", "compare_schema", "create_table", "jdbc_append", "jdbc_query",
     "jdbc_truncate_reload", "next_key", "read_snapshot", "read_source", "read_table", "register_views",
     "snapshot_exists", "store_snapshot",
 ]

@@ -8,8 +8,9 @@ scan further to the columns a plan uses.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -52,29 +53,40 @@ _FOUND_SCHEMAS: dict[str, tuple[int | None, T.StructType]] = {}
 def found_schema(spark: SparkSession, location: str) -> T.StructType:
     """The schema Spark reads at ``location``.
 
-    Inferring it starts a Spark job that reads Parquet footers, so it is
-    remembered per location and read again only when the location's
-    modification time changes, i.e. when the table was rewritten.
+    One Spark job merges the footers of all files, and a column that files hold
+    with different types is an error. The schema is remembered per location and
+    read again only when the location's modification time changes, i.e. when
+    the table was rewritten.
     """
     stamp = files.modified_millis(spark, location)
     cached = _FOUND_SCHEMAS.get(location)
     if cached is not None and stamp is not None and cached[0] == stamp:
         return cached[1]
-    schema = spark.read.parquet(location).schema
+    try:
+        schema = spark.read.option("mergeSchema", True).parquet(location).schema
+    except Py4JJavaError as error:
+        reason = error.java_exception.getMessage() or ""
+        if "[CANNOT_MERGE_SCHEMAS]" not in reason:
+            raise
+        raise SourceSchemaError(f"files of {location} disagree: {reason}") from error
     _FOUND_SCHEMAS[location] = (stamp, schema)
     return schema
 
 
+def _require_declared(name: str, found: T.StructType, declared: T.StructType) -> None:
+    problems = [r for r in compare_schema(found, declared)
+                if not r["ok"] and r["expected_type"] is not None]
+    if problems:
+        raise SourceSchemaError(f"table {name}: {problems}")
+
+
 def read_source(spark: SparkSession, source_dir: str, name: str,
                 declared: T.StructType | None = None) -> DataFrame:
     """Open one source table, check it and keep its declared columns in declared order."""
     schema = declared if declared is not None else {**SOURCES, **OPTIONAL_SOURCES}[name]
     location = table_location(spark, source_dir, name)
     found = found_schema(spark, location)
-    problems = [r for r in compare_schema(found, schema)
-                if not r["ok"] and r["expected_type"] is not None]
-    if problems:
-        raise SourceSchemaError(f"table {name}: {problems}")
+    _require_declared(name, found, schema)
     # The check above proved every declared column is present with its declared
     # type, so reading with the declared schema keeps exactly those columns.
     return spark.read.schema(schema).parquet(location)
@@ -109,3 +121,29 @@ class SourceTables(Mapping[str, DataFrame]):
 
     def __len__(self) -> int:
         return len(self._present())
+
+
+class OpenedTables(Mapping[str, DataFrame]):
+    """Source tables that ``open_table`` finds by name, checked as they are opened.
+
+    ``OpenedTables(spark.table)`` reads the catalogue. A function that calls
+    ``jdbc_query`` reads a database. Column names are compared in lower case.
+    """
+
+    def __init__(self, open_table: Callable[[str], DataFrame],
+                 schemas: Mapping[str, T.StructType] | None = None) -> None:
+        self.open_table = open_table
+        self.schemas = dict(schemas) if schemas is not None else {**SOURCES, **OPTIONAL_SOURCES}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        declared = self.schemas[name]
+        df = self.open_table(name)
+        df = df.toDF(*[c.lower() for c in df.columns])
+        _require_declared(name, df.schema, declared)
+        return df.select(*declared.names)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.schemas)
+
+    def __len__(self) -> int:
+        return len(self.schemas)

@@ -32,7 +32,10 @@ def upsert_batch(updates: DataFrame, batch_id: int, table: str, keys: Sequence[s
     """Write batch ``batch_id``'s version: the previous one with ``updates`` replacing its keys."""
     spark = updates.sparkSession
     merged = updates
-    if batch_id > 0 and _latest_batch(spark, table) is not None:
+    if batch_id > 0:
+        if _latest_batch(spark, table) is None:
+            raise FileNotFoundError(f"{table} is gone, but its stream has got to batch {batch_id}; "
+                                    "start again with a new checkpoint")
         old = spark.read.parquet(_slot(table, batch_id - 1))
         key_columns = list(keys)
         touched = updates.select(*[updates[k].alias(f"__u_{k}") for k in key_columns])

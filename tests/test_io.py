@@ -119,3 +119,14 @@ def test_append_new_keys_is_idempotent(spark):
     assert append_new_keys(rows, target, "queue_id") == 12
     assert append_new_keys(rows, target, "queue_id") == 0
     assert sorted_rows(read_table(spark, target)) == sorted_rows(rows)
+
+
+def test_a_range_of_keys_is_read_over_several_connections(spark):
+    target = JdbcTarget(f"jdbc:derby:memory:keys{uuid.uuid4().hex};create=true", "numbers", num_partitions=4)
+    rows = spark.range(100).withColumnRenamed("id", "n")
+    create_table(rows, target)
+    jdbc_append(rows, target)
+    some = read_table(spark, target, "n", 10, 49)
+    assert some.rdd.getNumPartitions() == 4
+    assert sorted_rows(some) == [(n,) for n in range(10, 50)]
+    assert sorted_rows(read_table(spark, target, "n", 7, 7)) == [(7,)]

@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from custmart.config import RunParams
 from custmart.plans import jobs
-from custmart.plans.quality import SourceCheckFailed, require_valid_sources, source_schema_check
-from custmart.sources import SourceSchemaError, SourceTables, read_snapshot
+from custmart.plans.quality import (
+    SourceCheckFailed,
+    payment_mismatches,
+    require_valid_sources,
+    source_schema_check,
+)
+from custmart.sources import OpenedTables, SourceSchemaError, SourceTables, read_snapshot
 from tests.conftest import table_dir
 
 
@@ -47,3 +52,41 @@ def test_empty_extract_keeps_its_schema_in_the_lake(spark, scratch):
     assert back.dtypes == [("invoice_id", "bigint"), ("account_id", "bigint"), ("due_date", "date"),
                            ("active_code", "string"), ("sms_code", "string"),
                            ("invoice_amount", "decimal(18,2)")]
+
+
+def test_files_of_one_table_that_disagree_on_a_type_stop_the_jobs(spark, scratch):
+    phones = SourceTables(spark, table_dir("sf0.001"))["phones"]
+    phones.write.parquet(f"{scratch}/phones")
+    phones.withColumn("home_phone", F.lit(5)).write.mode("append").parquet(f"{scratch}/phones")
+    with pytest.raises(SourceSchemaError):
+        SourceTables(spark, scratch)["phones"]
+    with pytest.raises(SourceSchemaError):
+        source_schema_check(spark, scratch)
+
+
+def test_lake_load_from_catalogue_tables(spark, scratch):
+    source = SourceTables(spark, table_dir("sf0.001"))
+    source["invoices"].withColumnRenamed("invoice_id", "INVOICE_ID").createOrReplaceTempView("raw_invoices")
+    source["phones"].drop("home_phone").createOrReplaceTempView("raw_phones")
+    tables = OpenedTables(lambda name: spark.table(f"raw_{name}"))
+    name = "extract_month_invoices"
+    rows = [{r.extract: r.rows for r in jobs.lake_load(spark, t, RunParams(), f"{scratch}/{i}", [name]).collect()}
+            for i, t in enumerate((tables, source))]
+    assert rows[0] == rows[1] and rows[0][name] > 0
+    with pytest.raises(SourceSchemaError):
+        tables["phones"]
+
+
+def test_payments_are_mismatched_only_if_the_mart_misses_their_amount(spark):
+    invoices = spark.createDataFrame([(1, 100), (1, 100), (2, 100), (3, None)], "invoice_id long, account_id long")
+    payments = spark.createDataFrame([
+        (1, 100, "2026-06-01", 10), (1, 200, "2026-06-30", 5), (1, None, "2026-06-02", 6),  # all in June's total
+        (1, 200, "2026-07-01", 7), (1, None, "2026-07-02", 8), (1, 100, None, 9),
+        (2, 200, "2026-06-01", 1), (2, 200, "2026-06-01", 1),
+        (3, 100, "2026-06-01", 2), (4, 100, "2026-06-01", 3), (None, None, None, None),
+    ], "invoice_id long, account_id long, paid_on string, paid_amount int").withColumn("paid_on", F.to_date("paid_on"))
+    found = payment_mismatches(invoices, payments).select("invoice_id", "paid_amount", "issue").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([
+        (1, 7, "other_account"), (1, 8, "no_account"), (1, 9, "no_date"),
+        (2, 1, "other_account"), (2, 1, "other_account"),
+        (3, 2, "unknown_invoice"), (4, 3, "unknown_invoice"), (None, None, "unknown_invoice")], key=str)

@@ -92,3 +92,9 @@ def test_stream_replays_a_batch_that_failed_after_writing(spark, scratch):
         failing.awaitTermination()
     resumed = run_purchase_span_stream(spark, stream(), result, checkpoint)
     assert sorted_rows(resumed) == sorted_rows(ex.extract_purchase_span(tables, RunParams()))
+
+
+def test_a_lost_result_table_stops_its_stream(spark, scratch):
+    updates = spark.createDataFrame([(1, 2)], "k int, v int")
+    with pytest.raises(FileNotFoundError):
+        upsert_batch(updates, 3, f"{scratch}/lost", ["k"])
