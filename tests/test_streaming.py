@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -94,6 +95,29 @@ def test_stream_replays_a_batch_that_failed_after_writing(spark, scratch):
     assert sorted_rows(resumed) == sorted_rows(ex.extract_purchase_span(tables, RunParams()))
 
 
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, scratch):
+    table = f"{scratch}/table"
+    rows = lambda *pairs: spark.createDataFrame(list(pairs), "k int, v int")
+    upsert_batch(rows(*[(k, 0) for k in range(100)], (None, 0)), 0, table, ["k"], buckets=8)
+    written = lambda: {p: p.stat().st_mtime_ns for p in Path(table).rglob("*.parquet")}
+    before = written()
+    upsert_batch(rows((7, 1)), 1, table, ["k"])
+    after = written()
+    assert before.items() <= after.items()
+    assert len({p.parent for p in after.keys() - before.keys()}) == 1
+    upsert_batch(rows((None, 2), (200, 2)), 2, table, ["k"])
+    upsert_batch(rows(), 3, table, ["k"])
+    expected = {k: 0 for k in range(100)} | {7: 1, None: 2, 200: 2}
+    found = read_running_table(spark, table).collect()
+    assert len(found) == len(expected) and dict(map(tuple, found)) == expected
+
+
+def test_a_stream_without_rows_leaves_an_empty_table(spark, scratch):
+    upsert_batch(spark.createDataFrame([], "k int, v int"), 0, f"{scratch}/none", ["k"])
+    found = read_running_table(spark, f"{scratch}/none")
+    assert found.columns == ["k", "v"] and found.isEmpty()
+
+
 def test_a_lost_result_table_stops_its_stream(spark, scratch):
     updates = spark.createDataFrame([(1, 2)], "k int, v int")
     with pytest.raises(FileNotFoundError):
