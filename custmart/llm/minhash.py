@@ -7,8 +7,8 @@
 2. Nodes that share a band key form candidate groups: connected components of
    links from each node to the smallest node under its key.
 3. Within a group, signatures that agree too little for the threshold rule a
-   pair out; the others are compared on their whole sets. Groups larger than
-   ``BLOCK`` are compared block by block, in as many tasks as there are pairs
+   pair out; the others are compared on their whole sets. Groups of more than
+   ``BLOCK`` texts or ``BLOCK_BYTES`` are compared block by block, in as many tasks as there are pairs
    of blocks, and each comparison returns one link per node, never all pairs.
 4. Components of the confirmed links give each text its class.
 
@@ -29,6 +29,7 @@ from custmart.llm.storage import stored
 
 BANDS, ROWS = 20, 5
 BLOCK = 4096
+BLOCK_BYTES = 32 << 20
 _NAME = "__near_duplicate_name"
 
 _rng = np.random.default_rng(7)
@@ -88,7 +89,8 @@ def _sketch(size: int):
                 bands[i] = k
         return pa.RecordBatch.from_arrays(
             [rows.column("doc_id"), rows.column("digest"), pa.array(n, pa.int64()), pa.array(node, mask=~full),
-             pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "digest", "n_shingles", "node", "bands"])
+             pa.array(np.diff(offsets), pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
+            ["doc_id", "digest", "n_shingles", "node", "bytes", "bands"])
 
     return sketch
 
@@ -154,23 +156,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
     sketches = stored(buffers.map_slices(
         docs, _sketch(shingle_words),
-        "doc_id long, digest long, n_shingles long, node long, bands array<long>"), "sketches")
+        "doc_id long, digest long, n_shingles long, node long, bytes long, bands array<long>"), "sketches")
     nodes = sketches.filter("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.min(F.struct(_key("doc_id"), "digest")).alias("copy"),
+        F.min("doc_id").alias("doc_id"), F.min(F.struct(_key("doc_id"), "digest", "bytes")).alias("copy"),
         F.first("bands").alias("bands"))
     keyed = nodes.select("node", F.explode("bands").alias("band"))
     smallest = keyed.groupBy("band").agg(F.min("node").alias("b"), F.count("*").alias("n")).filter("n > 1")
-    groups = stored(connected_components(
-        keyed.join(smallest, "band").select(F.col("node").alias("a"), "b")), "groups")
+    groups = connected_components(keyed.join(smallest, "band").select(F.col("node").alias("a"), "b"))
+    members = stored(nodes.join(groups, "node").select("node", "component", "copy.*"), "groups")
 
     # Position within the group, dealt into blocks of bounded size; a group of one block is one task's work.
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("blocks"))
-    dealt = groups.join(sizes, "component").withColumn(
+    count = F.count("*")
+    sizes = members.groupBy("component").agg(F.least(count, F.ceil(F.greatest(
+        count / F.lit(BLOCK), F.sum("bytes") / F.lit(BLOCK_BYTES)))).cast("int").alias("blocks"))
+    dealt = members.select("node", "component").join(sizes, "component").withColumn(
         "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     pairs = dealt.select("node", "component", F.explode(F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1),
         lambda other: F.struct(F.least("block", other).alias("lo"), F.greatest("block", other).alias("hi")))).alias("p"))
-    copies = nodes.join(groups, "node", "left_semi").select("node", "copy.*")
+    copies = members.select("node", "key", "digest")
     texts = docs.select(_key("doc_id"), "digest", "text").join(copies, ["key", "digest"])
     links = (pairs.join(texts, "node").select("node", "text", "component", "p.lo", "p.hi")
              .groupBy("component", "lo", "hi").applyInArrow(_confirm(shingle_words, percent), "a long, b long"))

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from custmart.llm import minhash
 
 
@@ -22,8 +24,9 @@ def expected(rows, size, percent):
             for i in range(len(rows))}
 
 
-def test_same_classes_as_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(minhash, "BLOCK", 16)  # groups of several blocks
+@pytest.mark.parametrize(("bound", "value"), [("BLOCK", 16), ("BLOCK_BYTES", 8000)])
+def test_same_classes_as_all_pairs(spark, monkeypatch, bound, value):
+    monkeypatch.setattr(minhash, bound, value)  # groups of several blocks
     rng = random.Random(1)
     word = lambda: rng.choice("abcdefgh") + str(rng.randrange(400))
     rows = [(1, None), (2, ""), (3, " \n"), (4, "One word"), (5, "one  WORD"), (6, "É one"), (7, "é one")]
