@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution (runtime broadcast, partition
-# coalescing and skew splitting), UTC session time and no web UI.
+# coalescing and skew splitting), UTC session time, no web UI, and removal of
+# checkpoints that no DataFrame uses any more.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.parquet.filterPushdown": "true",
 }
 
