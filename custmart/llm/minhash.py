@@ -46,7 +46,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.n
     found = buffers.words(data, offsets)
     h, first = found.hashes, found.first
     rolled = np.zeros(len(h), np.uint64)
-    for k in range(size):
+    for k in range(min(size, len(h))):
         rolled[:len(h) - k] += h[k:] * buffers._powers[2 * k]
     rolled = buffers.mix(rolled)
     sets = []

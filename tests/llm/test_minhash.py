@@ -49,3 +49,9 @@ def test_missing_and_repeated_ids(spark):
     assert got == sorted(map(str, [(None, 1, 5, False), (None, 1, None, True), (5, 1, 5, True), (5, 1, 5, True),
                                    (None, 0, None, True)]))
     assert minhash.near_duplicates(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("text", ["two words", "only three words"])
+def test_short_text_alone_in_its_table(spark, text):
+    df = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert [tuple(r) for r in minhash.near_duplicates(df).collect()] == [(1, 1, 1, True)]
