@@ -8,6 +8,7 @@ last return documents with the columns they came with.
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,8 +25,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that insult nobody."""
+    """Documents that insult nobody; all of them, with a warning, if the labels do not show what an insult is."""
     model = toxicity.fit(docs, table(spark, folder, "labels"))
+    if not model.tells_apart:
+        warnings.warn("no documents labelled toxic and not toxic to learn from: all documents are kept")
+        return docs
     return filtered(docs, lambda data, offsets: model(data, offsets) < THRESHOLD)
 
 

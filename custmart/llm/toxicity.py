@@ -51,6 +51,11 @@ class Model:
     weights: np.ndarray
     bias: float
 
+    @property
+    def tells_apart(self) -> bool:
+        """Whether texts can get different scores; false without labels of both kinds."""
+        return bool(self.weights.any())
+
     def present(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Distinct pairs of text and known feature."""
         hashes, text = features(data, offsets)

@@ -3,8 +3,10 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from custmart.llm import neighbours, quality, toxicity
 from custmart.llm.labelled import filtered, scored
 
@@ -38,6 +40,13 @@ def test_toxicity_is_learnt_without_blaming_groups(spark):
     assert scored(docs, toxicity.fit(docs, labels.limit(0)), 0.3).count() == docs.count()
 
 
+def test_no_document_is_dropped_as_toxic_without_labels(spark, scratch):
+    docs = spark.createDataFrame([(1, "river stone"), (2, None)], "doc_id long, text string")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    with pytest.warns(UserWarning, match="all documents are kept"):
+        assert corpus_pipeline.drop_toxic(spark, docs, scratch).count() == 2
+
+
 def test_quality_is_learnt_from_lines(spark):
     good = lambda rng: "The " + " ".join(rng.choices(["House", "stands", "on", "a", "hill"], k=12)) + "."
     junk = lambda rng: "$$$ ### " * rng.randrange(2, 9)
