@@ -20,6 +20,7 @@ from custmart.llm import (
     toxicity,
 )
 from custmart.llm.labelled import fold, scored
+from custmart.llm.storage import stored
 
 # Scores from here on predict label 1.
 THRESHOLD = 0.3
@@ -69,13 +70,12 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 def shuffled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A uniformly random order of all documents in 16 shards of equal row counts.
 
-    Each document travels as its id, size and text checksum, which is all that is asked of the order.
+    The shards are stored with whole documents; sizes and text checksums are those of the stored rows.
     """
     text = F.coalesce("text", F.lit(""))
-    docs = table(spark, folder, "documents").select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return sharding.shuffled_into_shards(docs).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+    sharded = stored(sharding.shuffled_into_shards(table(spark, folder, "documents")), "shards")
+    return sharded.select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
 
 

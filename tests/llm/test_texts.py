@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from custmart.llm import decontamination, encoding, licences, packing, sharding, suffix_tree, token_counts
+from custmart.llm import decontamination, documents, encoding, licences, packing, sharding, suffix_tree, token_counts
+from custmart.llm.storage import stored
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 ODD = [None, "", " ", "\n\n", "a  b   c", "x  <|endoftext|>  y", "a\0 b \x1c  c", "don't 'S 'll", "日本 語　文", "É é  ́", "a \n  b\n\n\n c  ",
@@ -94,6 +95,16 @@ def test_shards_are_exact_and_gapless(docs, spark):
     assert sharding.shuffled_into_shards(docs.limit(0)).count() == 0
 
 
+def test_whole_documents_are_stored_in_shards(docs, spark, scratch, monkeypatch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    written = []
+    monkeypatch.setattr(documents, "stored", lambda df, purpose: written.append(stored(df, purpose)) or written[-1])
+    got = {r.doc_id: (r.size, r.text_crc32, r.shard, r.slot) for r in documents.shuffled_documents(spark, scratch).collect()}
+    assert got == {r.doc_id: (len((r.text or "").encode()) + 1, zlib.crc32((r.text or "").encode()), r.shard, r.slot)
+                   for r in written[0].collect()}
+    assert {r.doc_id: r.text or "" for r in written[0].collect()} == texts_of(docs)
+
+
 def test_hypergeometric_counts_have_the_right_mean_and_spread():
     rng = random.Random(0)
     draws = [sharding.hypergeometric(rng, 30, 70, 20) for _ in range(20_000)]
