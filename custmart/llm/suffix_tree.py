@@ -7,16 +7,14 @@ context's, down to the words' own frequencies; words never seen in learning
 are one symbol, whose share is what discounting takes from the seen ones.
 Each word is predicted by the longest state that fits.
 
-Every distinct word is counted, in a table that grows with the corpus.
-Contexts and steps are kept only from a certain share of all tokens on, which
-bounds the tree whatever the corpus: a word sequence is never more frequent
-than its parts, so longer contexts are counted only where their parts qualify.
+The tree is a stored table for each length of context, so it grows with the
+corpus: every sequence that occurs ``LEAST`` times is a step, at any size. A
+word's probability is a product of factors that each depend on one sequence
+ending there, so texts are scored by joining their sequences to these tables.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,11 +24,13 @@ from custmart.llm import buffers
 from custmart.llm.storage import stored
 
 DEPTH = 2
-# Least shares of all words for a word known in memory, a step in the tree and a context: a bound on their numbers.
-FREQUENT_SHARE, STEP_SHARE, CONTEXT_SHARE = 1e-6, 2e-6, 5e-5
+# Occurrences from which on a sequence of words is a step of the tree.
+LEAST = 2
 DISCOUNT = 0.5
-# States and words are numbered below this.
-_NUMBERS = 1 << 20
+# Least share of all words for a word whose own frequency is known in memory; the others' are joined.
+FREQUENT_SHARE = 1e-6
+# Stands for the end of a text.
+_END = np.uint64(0x5851F42D4C957F2D)
 
 
 def _find(table: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -41,107 +41,87 @@ def _find(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(table[at] == values, at, -1)
 
 
-@dataclass
-class SuffixTree:
-    hashes: np.ndarray  # frequent words, sorted
-    frequency: np.ndarray  # of those words in learning
-    contexts: list[np.ndarray] = field(default_factory=list)  # by length: sorted codes of shorter context and last word
-    steps: list[np.ndarray] = field(default_factory=list)  # by length: sorted codes of context and next word
-    chances: list[np.ndarray] = field(default_factory=list)  # of the steps, before smoothing
-    rest: list[np.ndarray] = field(default_factory=list)  # by context: weight of the shorter one; 1 for contexts not kept
-
-    def ends(self, words: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
-        """For each length, the context that ends at each word; -1 if there is none."""
-        out, before = [], None
-        starts = first[:-1][first[:-1] < first[1:]]
-        for codes in self.contexts:
-            if before is None:
-                state = _find(codes, words)
-            else:
-                shifted = np.append(-1, before[:-1])[:len(words)]
-                shifted[starts] = -1
-                state = np.where((shifted < 0) | (words < 0), -1, _find(codes, shifted * _NUMBERS + words))
-            out.append(before := state)
-        return out
-
-    def chance(self, words: np.ndarray, first: np.ndarray, alone: np.ndarray) -> np.ndarray:
-        """Probability of each word after those before it, given its probability without context."""
-        p = alone.copy()
-        starts = first[:-1][first[:-1] < first[1:]]
-        for state, steps, chances, rest in zip(self.ends(words, first), self.steps, self.chances, self.rest):
-            before = np.append(-1, state[:-1])[:len(words)]
-            before[starts] = -1
-            at = np.flatnonzero(before >= 0)
-            step = np.where(words[at] < 0, -1, _find(steps, before[at] * _NUMBERS + words[at]))
-            p[at] = np.where(step < 0, 0, np.append(chances, 0)[step]) + rest[before[at]] * p[at]
-        return p
-
-
-def _count_steps(docs: DataFrame, tree: SuffixTree, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Codes and counts of the steps from the tree's longest contexts, in learning."""
-    common = tree.frequency >= least
+def _turn(length: int) -> int:
+    """Bits by which the first part's hash is rotated in that of a sequence; it differs by length, so no word cancels out."""
+    return 13 * length % 64
 
-    def count(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
-        found = buffers.words(data, offsets)
-        words = _find(tree.hashes, found.hashes.view(np.int64))
-        state = tree.ends(words, found.first)[-1]
-        same = np.ones(max(len(words) - 1, 0), bool)
-        inner = found.first[1:-1]
-        same[inner[(inner > 0) & (inner < len(words))] - 1] = False
-        at = np.flatnonzero(same & (state[:-1] >= 0) & (words[1:] >= 0) & np.append(common, False)[words[1:]])
-        codes, n = np.unique(state[at] * _NUMBERS + words[at + 1], return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(codes, pa.int64()), pa.array(n, pa.int64())], ["code", "n"])
-
-    table = buffers.map_slices(docs, count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).filter(
-        F.col("n") >= least).toArrow()
-    order = np.argsort(table.column("code").to_numpy())
-    return table.column("code").to_numpy()[order], table.column("n").to_numpy()[order]
-
-
-def _grow(docs: DataFrame, tree: SuffixTree, total: int) -> None:
-    """Add contexts of one word, then of two, and so on, with the steps that lead on from them."""
-    least, enough = max(2, total * STEP_SHARE), max(8, total * CONTEXT_SHARE)
-    contexts = np.flatnonzero(tree.frequency >= enough)
-    sizes, shorter = tree.frequency[contexts], np.full(len(contexts), -1)
-    for _ in range(DEPTH):
-        if not len(contexts):
-            break
-        tree.contexts.append(contexts)
-        codes, n = _count_steps(docs, tree, least)
-        state, word = np.divmod(codes, _NUMBERS)
-        # What the shorter context predicts for the same word.
-        expected = tree.frequency[word] / total
-        if tree.steps:
-            step = _find(tree.steps[-1], shorter[state] * _NUMBERS + word)
-            expected = np.where(step < 0, 0, np.append(tree.chances[-1], 0)[step]) + tree.rest[-1][shorter[state]] * expected
-        chance = (n - DISCOUNT) / sizes[state]
-        gain = np.bincount(state, n * np.log(np.maximum(chance, 1e-12) / expected), len(contexts))
-        gain += _rest_gain(state, n, chance, sizes)
-        kept = gain > np.bincount(state, minlength=len(contexts)) * np.log(total) / 2
-        own = kept[state]
-        tree.steps.append(codes[own])
-        tree.chances.append(chance[own])
-        tree.rest.append(_rest(state[own], chance[own], len(contexts)))
-        # Steps frequent enough are the next longer contexts; their last words are the contexts one shorter.
-        longer = n >= enough
-        following = codes[longer]
-        if len(tree.contexts) == 1:
-            shorter = _find(tree.contexts[0], word[longer])
-        else:
-            tail = tree.contexts[-1][state[longer]] % _NUMBERS
-            shorter = _find(tree.contexts[-1], _find(tree.contexts[-2], tail) * _NUMBERS + word[longer])
-        sizes, contexts, shorter = n[longer][shorter >= 0], following[shorter >= 0], shorter[shorter >= 0]
-
-
-def _rest(state: np.ndarray, chance: np.ndarray, contexts: int) -> np.ndarray:
-    """What each context leaves to the shorter one, so that all chances add up to one."""
-    return np.clip(1 - np.bincount(state, chance, contexts), 1e-9, 1)
-
-
-def _rest_gain(state: np.ndarray, n: np.ndarray, chance: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Log-likelihood that all other words gain (or lose) if a context is kept."""
-    others = sizes - np.bincount(state, n, len(sizes))
-    return np.maximum(others, 0) * np.log(_rest(state, chance, len(sizes)))
+
+def _sequences(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Of every sequence of ``length`` tokens: hashes without its last and without its first token, its own, and its text."""
+    found = buffers.words(data, offsets)
+    own = np.insert(found.hashes, found.first[1:], _END)
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(found.first) + 1)
+    for n in range(2, length + 1):
+        context, shorter = own[:-1], own[1:]
+        own = (context << np.uint64(_turn(n)) | context >> np.uint64(64 - _turn(n))) ^ shorter
+    inside = text[length - 1:] == text[:max(len(text) - length + 1, 0)]
+    return (*(x[inside].view(np.int64) for x in (context, shorter, own)), text[length - 1:][inside])
+
+
+def _steps(docs: DataFrame, known: DataFrame, length: int) -> DataFrame:
+    """Repeated sequences of ``length`` tokens, with their context's size and what the shorter context predicts.
+
+    ``known`` has the sequences one shorter (sequence, n, p). Parts of a repeated sequence are repeated too.
+    """
+    def pairs(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+        context, shorter, _, _ = _sequences(data, offsets, length)
+        return pa.RecordBatch.from_arrays([pa.array(context), pa.array(shorter)], ["context", "shorter"])
+
+    turn, context = _turn(length), F.col("context")
+    rotated = F.shiftleft(context, turn).bitwiseOR(F.shiftrightunsigned(context, 64 - turn))
+    counts = buffers.map_slices(docs, pairs, "context long, shorter long").groupBy("context", "shorter").agg(
+        F.count("*").alias("n")).filter(F.col("n") >= LEAST)
+    return stored(counts.join(known.select(F.col("sequence").alias("context"), F.col("n").alias("size")), "context")
+                  .join(known.select(F.col("sequence").alias("shorter"), F.col("p").alias("expected")), "shorter")
+                  .select("context", rotated.bitwiseXOR(F.col("shorter")).alias("sequence"), "n", "expected",
+                          ((F.col("n") - DISCOUNT) / F.col("size")).alias("chance"), "size"), "steps")
+
+
+def _contexts(steps: DataFrame, total: int) -> DataFrame:
+    """Contexts worth their description, with the ``rest`` that each leaves to the shorter one."""
+    rest = F.greatest(1 - F.sum("chance"), F.lit(1e-9))
+    others = F.greatest(F.first("size") - F.sum("n"), F.lit(0))
+    gain = F.sum(F.col("n") * F.log(F.col("chance") / F.col("expected"))) + others * F.log(rest)
+    return stored(steps.groupBy("context").agg(rest.alias("rest"), gain.alias("gain"), F.count("*").alias("steps"))
+                  .filter(F.col("gain") > F.col("steps") * float(np.log(total) / 2)).select("context", "rest"), "contexts")
+
+
+def _leaving(known: DataFrame, contexts: DataFrame) -> DataFrame:
+    """``known`` with ``leaves``: log10 of what each sequence, as a context, leaves to the shorter one."""
+    return known.join(contexts.select(F.col("context").alias("sequence"), F.log10("rest").alias("leaves")),
+                      "sequence", "left").fillna(0.0, ["leaves"])
+
+
+def _grow(docs: DataFrame, words: DataFrame, total: int) -> tuple[DataFrame, list[DataFrame]]:
+    """What words leave as contexts, and for each length from two on the factors (sequence, log10 factor) of the tree."""
+    known, levels = words, []
+    for length in range(2, DEPTH + 2):
+        steps = _steps(docs, known, length)
+        contexts = _contexts(steps, total)
+        levels.append(_leaving(known, contexts))
+        p = F.coalesce(F.col("chance") + F.col("rest") * F.col("expected"), F.col("expected"))
+        known = steps.join(contexts, "context", "left").select(
+            "sequence", "n", p.alias("p"),
+            (F.log10(p / F.col("expected")) - F.coalesce(F.log10("rest"), F.lit(0.0))).alias("factor"))
+    levels.append(known.withColumn("leaves", F.lit(0.0)))
+    factor = F.col("factor") + F.col("leaves")
+    return levels[0], [level.select("sequence", factor.alias("factor")).filter("factor != 0") for level in levels[1:]]
+
+
+def _tree_scores(docs: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """(key, more): the sum of all factors in the texts of each key."""
+    def occurrences(length: int) -> DataFrame:
+        def run(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+            _, _, own, text = _sequences(data, offsets, length)
+            return pa.RecordBatch.from_arrays([pa.array(own), rows.column("key").take(pa.array(text))], ["sequence", "key"])
+
+        return buffers.map_slices(docs, run, "sequence long, key long")
+
+    sums = None
+    for length, level in enumerate(levels, 2):
+        part = stored(occurrences(length).join(level, "sequence").groupBy("key").agg(F.sum("factor").alias("more")), "factors")
+        sums = part if sums is None else sums.union(part)
+    return sums.groupBy("key").agg(F.sum("more").alias("more"))
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -153,6 +133,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     score (the tree's). Null and empty texts have the end only.
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    # Names a row by its content, so that all reads agree; rows repeated in full have one name and one score.
+    docs = docs.withColumn("key", F.xxhash64("doc_id", "text", "held_out"))
 
     def count(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
         found = buffers.words(data, offsets)
@@ -180,39 +162,47 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     def alone(n: np.ndarray) -> np.ndarray:
         return np.where(n > 0, np.maximum(n - discount, 0) / (train + 1), unseen)
 
+    n = F.col("n")
+    chance = F.when(n > 0, (n - discount) / (train + 1)).otherwise(unseen)
+    end = docs.sparkSession.range(1).select(F.lit(int(_END.view(np.int64))).alias("sequence"), F.lit(ends).cast("long").alias("n"))
+    known = words.select(F.col("hash").alias("sequence"), "n").union(end).filter(n >= LEAST).withColumn("p", chance)
+    single, levels = _grow(docs.filter("not held_out"), known, max(train, 2))
+    words = stored(words.join(single.select(F.col("sequence").alias("hash"), "leaves"), "hash", "left")
+                   .fillna(0.0, ["leaves"]), "words")
+
     frequent = F.col("everywhere") >= max(1, seen.everywhere * FREQUENT_SHARE)
     top = words.filter(frequent).toArrow()
     order = np.argsort(top.column("hash").to_numpy())
-    tree = SuffixTree(top.column("hash").to_numpy()[order], top.column("n").to_numpy()[order])
-    _grow(docs.filter("not held_out"), tree, max(seen.n, 1))
-    top_n = np.append(tree.frequency, 0)  # the last is for words not in memory
+    hashes, top_n, leaves = (top.column(c).to_numpy()[order] for c in ("hash", "n", "leaves"))
+    top_n, leaves = np.append(top_n, 0), np.append(leaves, 0)  # the last is for words not in memory
 
     def score(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
         found = buffers.words(data, offsets)
         first, h = found.first, found.hashes.view(np.int64)
-        at = _find(tree.hashes, h)
+        at = _find(hashes, h)
         n, hit = top_n[at], at >= 0
         rare = np.concatenate([[0], np.cumsum(~hit)])[first].astype(np.int32)
-        # No tree step leads to a word outside memory: its chance is a product with its own frequency, which is joined later.
-        p = tree.chance(at, first, np.where(hit, alone(n), 1.0))
+        p = np.where(hit, np.log10(alone(n)), 0) + leaves[at]
         return pa.RecordBatch.from_arrays(
-            [rows.column("doc_id"), rows.column("held_out"), pa.array(np.diff(first).astype(np.int64) + 1),
+            [rows.column("doc_id"), rows.column("held_out"), rows.column("key"), pa.array(np.diff(first).astype(np.int64) + 1),
              pa.array(buffers.sums(hit & (n > 0), first).astype(np.int64)), pa.array(buffers.sums(base(n) * hit, first)),
-             pa.array(buffers.sums(np.log10(p), first)), pa.ListArray.from_arrays(rare, h[~hit])],
-            ["doc_id", "held_out", "n_tokens", "known", "base", "tree", "rare"])
+             pa.array(buffers.sums(p, first)), pa.ListArray.from_arrays(rare, h[~hit])],
+            ["doc_id", "held_out", "key", "n_tokens", "known", "base", "tree", "rare"])
 
     # The row's number is stored with it, so both reads below agree.
     texts = stored(buffers.map_slices(
-        docs, score, "doc_id long, held_out boolean, n_tokens long, known long, base double, tree double, rare array<long>")
+        docs, score,
+        "doc_id long, held_out boolean, key long, n_tokens long, known long, base double, tree double, rare array<long>")
         .withColumn("row", F.monotonically_increasing_id()), "texts")
-    n = F.col("n")
     others = (texts.select("row", F.explode("rare").alias("hash")).join(words.filter(~frequent), "hash")
               .groupBy("row").agg(
                   F.count_if(n > 0).alias("more_known"),
                   F.sum(F.log10((n + 0.5) / (train + 0.5 * (kinds + 1)))).alias("more_base"),
-                  F.sum(F.log10(F.when(n > 0, (n - discount) / (train + 1)).otherwise(unseen))).alias("more_tree")))
+                  F.sum(F.log10(chance) + F.col("leaves")).alias("more_tree")))
     plus = lambda a, b, c: F.col(a) + F.coalesce(b, F.lit(0)) + F.lit(c)
-    return texts.drop("rare").join(others, "row", "left").select(
+    copies = texts.groupBy("key").count()
+    factors = _tree_scores(docs, levels).join(copies, "key").select("key", (F.col("more") / F.col("count")).alias("factors"))
+    return texts.drop("rare").join(others, "row", "left").join(factors, "key", "left").select(
         "doc_id", "held_out", "n_tokens", plus("known", "more_known", int(ends > 0)).alias("n_known"),
         F.lit(train).cast("long").alias("train_tokens"), plus("base", "more_base", float(base(ends))).alias("base_score"),
-        plus("tree", "more_tree", float(np.log10(alone(ends)))).alias("score"))
+        (plus("tree", "more_tree", float(np.log10(alone(ends)))) + F.coalesce("factors", F.lit(0.0))).alias("score"))

@@ -167,3 +167,16 @@ def test_suffix_tree_beats_plain_frequencies(spark):
     held = [r for r in got if r.held_out]
     assert sum(r.score for r in held) > 0.7 * sum(r.base_score for r in held)
     assert suffix_tree.score_texts(docs.limit(0), F.lit(False)).count() == 0
+
+
+def test_suffix_tree_keeps_rare_steps_of_a_large_corpus(spark):
+    pairs = [f"a{i} b{i}" for i in range(20_000)]  # each ten times among 400,000 words
+    rng, rows = random.Random(8), []
+    for turn in range(10):
+        rng.shuffle(pairs)
+        rows += [(turn * 100 + k, " ".join(pairs[200 * k:200 * k + 200])) for k in range(100)]
+    docs = spark.createDataFrame(rows + rows[:1], "doc_id long, text string")
+    got = suffix_tree.score_texts(docs, F.col("doc_id") % 10 == 1).collect()
+    repeated = [r.score for r in got if r.doc_id == 0]
+    assert len(got) == 1001 and repeated == pytest.approx([repeated[0]] * 2)
+    assert all(r.score > 0.6 * r.base_score for r in got if r.held_out)
