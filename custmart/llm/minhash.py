@@ -30,7 +30,7 @@ from custmart.llm.storage import stored
 BANDS, ROWS = 20, 5
 BLOCK = 4096
 BLOCK_BYTES = 32 << 20
-_NAME = "__near_duplicate_name"
+_NAME, _DIGEST = "__near_duplicate_name", "__near_duplicate_digest"
 
 _rng = np.random.default_rng(7)
 _MULTIPLY = _rng.integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
@@ -153,6 +153,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     repeated. A row without doc_id belongs to its text's class and is kept
     only if nobody in that class has a doc_id. Other columns are ignored.
     """
+    return _classes(docs, shingle_words, percent).drop("digest", "component")
+
+
+def _classes(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The rows of ``near_duplicates`` with their text's digest and their class's number (null without shingles)."""
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
     sketches = stored(buffers.map_slices(
         docs, _sketch(shingle_words),
@@ -183,23 +188,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     named = (nodes.select("node", "doc_id").join(classes, "node", "left")
              .select("node", "doc_id", F.coalesce("component", "node").alias("component")))
     ids = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = named.join(ids, "component").select("node", "component_id")
-    return (sketches.drop("bands", "digest").join(named, "node", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    named = named.join(ids, "component").select("node", "component", "component_id")
+    return (sketches.drop("bands").join(named, "node", "left")
+            .select("doc_id", "digest", "component", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row of ``docs`` for each class of near-duplicates, with all its columns.
 
-    Of repeated doc_ids one row stays. A row without doc_id is named after its
+    Rows that share a doc_id but not a class all stay; of rows repeated in full one does. A row without doc_id is named after its
     text, with a number above all others, so that rows with an id are preferred.
     """
     name = F.coalesce(F.col("doc_id"), F.coalesce(F.xxhash64("text"), F.lit(0)).bitwiseAND(2**62 - 1) + F.lit(2**62))
-    classes = stored(near_duplicates(docs.select(name.alias("doc_id"), "text"), shingle_words, percent), "classes")
+    classes = stored(_classes(docs.select(name.alias("doc_id"), "text"), shingle_words, percent), "classes")
     # As many names as documents: never a side to broadcast, whatever its estimated size.
-    counted = classes.filter("kept").groupBy(F.col("doc_id").alias(_NAME)).count().hint("merge")
-    docs = docs.withColumn(_NAME, name)
-    once = docs.join(counted.filter("count = 1"), _NAME, "left_semi")
-    repeated = docs.join(counted.filter("count > 1"), _NAME, "left_semi").dropDuplicates([_NAME])
-    return once.union(repeated).drop(_NAME)
+    counted = (classes.filter("kept").groupBy(F.col("doc_id").alias(_NAME), F.coalesce("component", "digest"))
+               .agg(F.min("digest").alias(_DIGEST), F.count("*").alias("count")).hint("merge"))
+    docs = docs.withColumns({_NAME: name, _DIGEST: F.xxhash64("text")})
+    row = [_NAME, _DIGEST]
+    once = docs.join(counted.filter("count = 1"), row, "left_semi")
+    repeated = docs.join(counted.filter("count > 1"), row, "left_semi").dropDuplicates(row)
+    return once.union(repeated).drop(*row)

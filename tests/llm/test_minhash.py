@@ -55,3 +55,11 @@ def test_missing_and_repeated_ids(spark):
 def test_short_text_alone_in_its_table(spark, text):
     df = spark.createDataFrame([(1, text)], "doc_id long, text string")
     assert [tuple(r) for r in minhash.near_duplicates(df).collect()] == [(1, 1, 1, True)]
+
+
+def test_one_row_of_each_class_stays_though_ids_repeat(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(5, text), (5, text + " more"), (5, "e f g h i j"), (5, "e f g h i j"), (5, ""), (7, text)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(tuple(r) for r in minhash.without_near_duplicates(df).collect())
+    assert kept in (sorted([rows[i], rows[2], rows[4]]) for i in (0, 1))
