@@ -57,9 +57,9 @@ def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = N
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Where each piece of each document goes in sequences of 2048 tokens."""
+    """Where each piece of each document goes in sequences of 2048 tokens, which are stored with their ids."""
     path = f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
-    return packing.pack(table(spark, folder, "documents"), path, with_ids=False)
+    return packing.summarised(stored(packing.pack(table(spark, folder, "documents"), path), "packed"))
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:

@@ -111,31 +111,28 @@ class _Packer:
             self.sequence += len(ends)
         self.rest, self.size = [], 0
 
-    def taken(self, with_ids: bool) -> pa.RecordBatch:
+    def taken(self) -> pa.RecordBatch:
         out, self.out = self.out, []
         columns = list(zip(*out)) or [()] * 7
         ids = columns[3]
         columns[3] = [crc32(x) for x in ids]
         arrays = [pa.array(c, pa.int64()) for c in columns]
-        if with_ids:
-            ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
-            arrays.append(pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), "<i4")))
-        return pa.RecordBatch.from_arrays(arrays, [*COLUMNS, "ids"][:len(arrays)])
+        ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
+        arrays.append(pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), "<i4")))
+        return pa.RecordBatch.from_arrays(arrays, [*COLUMNS, "ids"])
 
 
 COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
-def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 1,
-         with_ids: bool = True) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 1) -> DataFrame:
     """Pieces of documents, each with its place in a sequence of at most ``capacity`` tokens.
 
     A document's tokens are those of ``tokenizer_file`` (a byte-level BPE in a
     ``tokenizers`` JSON file) followed by ``end_id``, so null and empty texts have one. Returns one
     row per piece: doc_id, start (tokens of the document before it), length,
     ids_crc32 (of its ids as little-endian 32-bit numbers), doc_tokens,
-    sequence_id, offset (tokens before it in the sequence) and, unless
-    ``with_ids`` is false, the ids. Every token is in exactly one piece;
+    sequence_id, offset (tokens before it in the sequence) and the ids. Every token is in exactly one piece;
     repeated rows are packed each time; other columns are ignored.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
@@ -147,9 +144,22 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int
             for rows, _, _ in buffers.text_slices(batch):
                 for doc_id, text in zip(rows.column("doc_id").to_pylist(), rows.column("text").to_pylist()):
                     packer.add(doc_id, np.append(encode(text or ""), end_id).astype("<u4").tobytes())
-                yield packer.taken(with_ids)
+                yield packer.taken()
         packer.close_block()
-        yield packer.taken(with_ids)
+        yield packer.taken()
 
-    schema = ", ".join(f"{c} long" for c in COLUMNS) + ", ids array<int>" * with_ids
+    schema = ", ".join(f"{c} long" for c in COLUMNS) + ", ids array<int>"
     return docs.select("doc_id", "text").mapInArrow(run, schema)
+
+
+def summarised(pieces: DataFrame) -> DataFrame:
+    """Packed pieces without their ids, with ``ids_crc32`` computed anew from the ids that the rows hold."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            flat = ids.flatten().to_numpy().astype("<i4", copy=False)
+            ends = np.cumsum([0, *ids.value_lengths().to_pylist()])
+            sums = pa.array([crc32(flat[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
+            yield pa.RecordBatch.from_arrays([sums if c == "ids_crc32" else batch.column(c) for c in COLUMNS], list(COLUMNS))
+
+    return pieces.mapInArrow(run, ", ".join(f"{c} long" for c in COLUMNS))

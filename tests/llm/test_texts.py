@@ -62,6 +62,16 @@ def test_packed_pieces_give_back_every_document(docs, monkeypatch):
     assert used > 0.95 * 2048 * (len(sequences) - 1)
 
 
+def test_packed_ids_are_stored_and_summarised(docs, spark, scratch, monkeypatch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    written = []
+    monkeypatch.setattr(documents, "stored", lambda df, purpose: written.append(stored(df, purpose)) or written[-1])
+    got = documents.packed_documents(spark, scratch, TOKENIZERS)
+    assert got.columns == list(packing.COLUMNS)
+    want = [(*r[:3], zlib.crc32(np.array(r.ids, "<i4").tobytes()), *r[4:7]) for r in written[0].collect()]
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
 def test_long_texts_are_encoded_in_equal_parts(monkeypatch):
     definition = open(f"{TOKENIZERS}/byte_bpe_50k.json", encoding="utf-8").read()
     monkeypatch.setattr(encoding, "LONG_TEXT", 50)
