@@ -24,6 +24,7 @@ from custmart.operators.filters import (
     filter_not_null,
     filter_recent_days,
 )
+from custmart.operators.grouping import linked_groups
 from custmart.operators.joins import (
     conditional_flags,
     equi_join,
@@ -37,6 +38,7 @@ from custmart.operators.ordering import (
     assign_from_pool,
     assign_positions,
     row_number_within,
+    rows_before,
     top_n_to_columns,
 )
 
@@ -44,7 +46,7 @@ __all__ = [
     "KeyPoolTooSmall", "MissingColumnError", "agg_first_last", "assign_from_pool", "apply_header", "assign_positions",
     "conditional_flags", "constant_columns", "distinct_rows", "drop_columns", "equi_join", "filter_current_month", "filter_equals", "filter_in", "filter_not_null",
     "filter_recent_days", "invoice_payment_totals", "join_inner", "join_left",
-    "join_product_gate", "postal_city_lookup", "rename_columns", "require_columns",
-    "row_number_within", "select_columns", "top_n_to_columns", "window_group_max",
+    "join_product_gate", "linked_groups", "postal_city_lookup", "rename_columns", "require_columns",
+    "row_number_within", "rows_before", "select_columns", "top_n_to_columns", "window_group_max",
     "window_group_sum", "with_group_values",
 ]

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from custmart.config import work_root
 from custmart.operators.columns import require_columns
 
+# Distinct values that one task sums up in order.
+VALUES_AT_ONCE = 100_000
+
 _PARTITION = "__partition"
 _INDEX = "__index"
 _TIE = "__tie"
@@ -90,6 +93,22 @@ def row_number_within(df: DataFrame, key: str, order: Sequence[Column | str],
                          (F.col("__pos") - F.col("__first") + 1).cast("int").alias(name))
 
 
+def rows_before(df: DataFrame, column: str, order: Column, name: str) -> DataFrame:
+    """For each distinct value of ``column``, the rows whose value comes strictly before it in ``order``.
+
+    Values are counted before they are sorted, and only one sum per partition
+    reaches the Spark driver.
+    """
+    counts = df.groupBy(column).agg(F.count("*").alias("__rows"))
+    placed = assign_positions(counts, [order], name="__pos", start=0).withColumn(
+        _PARTITION, F.floor(F.col("__pos") / VALUES_AT_ONCE))
+    sums = placed.groupBy(_PARTITION).agg(F.sum("__rows").alias("__sum"))
+    earlier = sums.select(_PARTITION, (F.sum("__sum").over(Window.orderBy(_PARTITION)) - F.col("__sum")).alias("__offset"))
+    inside = F.sum("__rows").over(Window.partitionBy(_PARTITION).orderBy("__pos")) - F.col("__rows")
+    return placed.withColumn("__inside", inside).join(earlier, _PARTITION).select(
+        column, (F.col("__offset") + F.col("__inside")).alias(name))
+
+
 def top_n_to_columns(df: DataFrame, key: str, value: str, order: Column,
                      names: Sequence[str]) -> DataFrame:
     """Put each key's first ``len(names)`` values in ``order`` side by side.

@@ -196,6 +196,9 @@ MART_EXTRACTS = ("extract_products", "extract_month_invoices", "extract_active_p
 FEED_EXTRACTS = ("extract_customer_master", "extract_registrations", "extract_phones")
 DAILY_EXTRACTS = MART_EXTRACTS + FEED_EXTRACTS
 
+# Extracts whose tables lie in the sales system's relational database; the warehouse holds the rest.
+DATABASE_EXTRACTS = ("extract_stores", "extract_postal_ranges", "extract_key_pool")
+
 
 class UnknownExtractError(KeyError):
     """The extract name is not in the registry."""

@@ -25,7 +25,14 @@ from custmart.functions import (
     tax_check,
     truncate_to_width,
 )
-from custmart.operators import assign_from_pool, assign_positions, postal_city_lookup, top_n_to_columns
+from custmart.operators import (
+    assign_from_pool,
+    assign_positions,
+    conditional_flags,
+    filter_recent_days,
+    postal_city_lookup,
+    top_n_to_columns,
+)
 from custmart.schemas import CUSTOMER_FEED
 
 FEED_COLUMNS = CUSTOMER_FEED.fieldNames()
@@ -155,6 +162,21 @@ def build_feed_backfill(x: Mapping[str, DataFrame], first_day: dt.date | str,
                        by_run_date=True)
 
 
+def missing_customers(registrations: DataFrame, profiles: DataFrame, phones: DataFrame,
+                      params: RunParams) -> DataFrame:
+    """Newly registered accounts that the feed leaves out for want of a profile or phone row.
+
+    One row per account, with its latest registration date in the look-back
+    window. A phone row counts even if its number is null.
+    """
+    recent = filter_recent_days(registrations, "registered_text", params.as_of, params.look_back_days,
+                                date_column="registered_on")
+    accounts = recent.groupBy("account_id").agg(F.max("registered_on").alias("registered_on"))
+    flagged = conditional_flags(accounts, profiles.select("account_id"), "account_id", {"has_profile": None})
+    flagged = conditional_flags(flagged, phones.select("account_id"), "account_id", {"has_phone": None})
+    return flagged.where("has_profile = 0 OR has_phone = 0")
+
+
 def repeat_offers(rows: DataFrame) -> DataFrame:
     """Tax IDs queued on more than one run date, with offer counts and first and last date.
 

@@ -22,7 +22,11 @@ from custmart.config import RunParams, fresh_folder
 from custmart.plans import extracts as ex
 from custmart.plans import feed as feed_plan
 from custmart.plans import jobs
+from custmart.plans import persons
+from custmart.plans import propensity
 from custmart.plans import quality
+from custmart.plans import receivables
+from custmart.plans import stores
 from custmart.plans.flags import add_instalment_flag, add_insurance_flags
 from custmart.plans.mart import month_invoice_payments as invoices_with_payments
 from custmart.sources import JdbcTarget, SourceTables, catalog_query, read_snapshot, read_table
@@ -37,6 +41,10 @@ ACTIVE_PLANS_SQL = ("SELECT account_id AS ID_CONTA, status AS FL_STATUS FROM ins
 BACKFILL_FIRST_DAY = dt.date(2026, 6, 10)
 BACKFILL_LAST_DAY = dt.date(2026, 6, 16)
 
+# Run dates whose feeds take their keys from the allocated pool.
+POOL_FIRST_DAY = dt.date(2026, 6, 14)
+POOL_LAST_DAY = dt.date(2026, 6, 15)
+
 
 def _t(spark: SparkSession, source_dir: str) -> SourceTables:
     return SourceTables(spark, source_dir)
@@ -524,3 +532,79 @@ def mart_dropped_invoices(spark, source_dir):
     t = _t(spark, source_dir)
     return quality.mart_dropped_invoices(ex.extract_month_invoices(t, PARAMS), t["accounts"],
                                          t["card_products"])
+
+
+# Reports ------------------------------------------------------------------
+
+def receivables_aging(spark, source_dir):
+    """Unpaid balances of overdue invoices per account, by days past due."""
+    t = _t(spark, source_dir)
+    return receivables.receivables_aging(t["invoices"], t["invoice_payments"], PARAMS.as_of)
+
+
+def payment_punctuality(spark, source_dir):
+    """How many past invoices each account settled on time, late or not at all."""
+    t = _t(spark, source_dir)
+    return receivables.payment_punctuality(t["invoices"], t["invoice_payments"], PARAMS.as_of)
+
+
+def person_view(spark, source_dir):
+    """One row per card holder across all their accounts."""
+    return persons.person_view(_t(spark, source_dir), PARAMS)
+
+
+def person_contacts(spark, source_dir):
+    """One contact record per person, merged from all profile versions."""
+    t = _t(spark, source_dir)
+    return persons.person_contacts(t["customer_profiles"], t["phones"])
+
+
+def households(spark, source_dir):
+    """Holders and dependants who share accounts, grouped into households."""
+    t = _t(spark, source_dir)
+    return persons.households(t["accounts"], t["dependants"])
+
+
+def customer_rfm(spark, source_dir):
+    """Recency, frequency and amount scores of every holder who bought."""
+    t = _t(spark, source_dir)
+    return persons.customer_rfm(t["accounts"], t["card_purchases"], PARAMS.as_of)
+
+
+def insurance_propensity(spark, source_dir):
+    """The estimated chance of having insurance for every holder."""
+    return propensity.insurance_propensity(_t(spark, source_dir), PARAMS)
+
+
+def store_month_sales(spark, source_dir):
+    """Approved card sales of imported stores per month."""
+    return stores.store_month_sales(_t(spark, source_dir)["card_purchases"], extract_stores(spark, source_dir))
+
+
+def store_cardholders(spark, source_dir):
+    """Cards opened at imported stores, and how much of their spending stays there."""
+    t = _t(spark, source_dir)
+    return stores.store_cardholders(extract_stores(spark, source_dir), t["accounts"], t["card_purchases"])
+
+
+def feed_missing_customers(spark, source_dir):
+    """Newly registered accounts that the feed leaves out for want of a profile or phone row."""
+    t = _t(spark, source_dir)
+    return feed_plan.missing_customers(t["registrations"], t["customer_profiles"], t["phones"], PARAMS)
+
+
+def feed_pool_loads(spark, source_dir):
+    """What a new queue holds after two run dates' feeds, one of them loaded twice, with keys from the pool."""
+    t = _t(spark, source_dir)
+    extracts = ex.build_extracts(t, PARAMS, ex.FEED_EXTRACTS)
+    pool, zone = extract_key_pool(spark, source_dir), fresh_folder(spark, "processing")
+    queue = JdbcTarget(_derby("queue"), "customer_queue")
+    for day in (POOL_FIRST_DAY, POOL_LAST_DAY, POOL_FIRST_DAY):
+        jobs.run_customer_feed(spark, extracts, PARAMS.with_date(day), zone, queue, key_pool=pool)
+    return read_table(spark, queue)
+
+
+def dependant_feed(spark, source_dir):
+    """Key the day's new dependants, store them and append them to the queue."""
+    queue = JdbcTarget(_derby("queue"), "customer_queue")
+    return jobs.run_dependant_feed(spark, _t(spark, source_dir), PARAMS, fresh_folder(spark, "processing"), queue)

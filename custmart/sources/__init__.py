@@ -10,11 +10,13 @@ from custmart.sources.jdbc import (
     jdbc_truncate_reload,
     next_key,
     read_table,
+    unused_keys,
 )
 from custmart.sources.snapshots import (
     SnapshotNotFound,
     read_snapshot,
     snapshot_exists,
+    snapshot_notes,
     store_snapshot,
 )
 from custmart.sources.tables import (
@@ -29,5 +31,5 @@ __all__ = [
     "JdbcTarget", "OpenedTables", "SnapshotNotFound", "SourceSchemaError", "SourceTables",
     "append_new_keys", "catalog_query", "compare_schema", "create_table", "jdbc_append", "jdbc_query",
     "jdbc_truncate_reload", "next_key", "read_snapshot", "read_source", "read_table", "register_views",
-    "snapshot_exists", "store_snapshot",
+    "snapshot_exists", "snapshot_notes", "store_snapshot", "unused_keys",
 ]

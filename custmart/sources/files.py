@@ -24,6 +24,26 @@ def modified_millis(spark: SparkSession, location: str) -> int | None:
     return int(fs.getFileStatus(path).getModificationTime())
 
 
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies in ``folder``; none if it does not exist."""
+    path, fs = _path(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+
+
+def parquet_columns(spark: SparkSession, uri: str) -> set[str]:
+    """Top-level column names of one Parquet file, read from its footer."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+    source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(
+        path, spark.sparkContext._jsc.hadoopConfiguration())
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+    try:
+        schema = reader.getFileMetaData().getSchema()
+        return {schema.getFieldName(i) for i in range(schema.getFieldCount())}
+    finally:
+        reader.close()
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create or replace a small text file."""
     path, fs = _path(spark, location)

@@ -9,6 +9,7 @@ scan further to the columns a plan uses.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,10 @@ from custmart.schemas import OPTIONAL_SOURCES, SOURCES, type_name
 from custmart.sources import files
 
 
+IN_SOME_FILES = "in_some_files"
+FOOTER_READERS = 16
+
+
 class SourceSchemaError(ValueError):
     """A source table lacks a declared column or holds it with another type."""
 
@@ -30,37 +35,43 @@ def table_location(spark: SparkSession, source_dir: str, name: str) -> str:
 
 
 def compare_schema(found: T.StructType | None, declared: T.StructType) -> list[dict]:
-    """One entry per declared column, plus one per undeclared column found."""
-    found_types = {} if found is None else {f.name: type_name(f.dataType) for f in found.fields}
+    """One entry per declared column, plus one per undeclared column found.
+
+    A declared column that only some of the table's files hold counts as missing.
+    """
+    names = set(declared.names)
+    found_types = {} if found is None else {
+        f.name: type_name(f.dataType) for f in found.fields
+        if not (f.name in names and f.metadata.get(IN_SOME_FILES))}
     rows = []
     for field in declared.fields:
         found_type = found_types.get(field.name)
         expected = type_name(field.dataType)
         rows.append({"column_name": field.name, "expected_type": expected,
                      "found_type": found_type, "ok": found_type == expected})
-    declared_names = {f.name for f in declared.fields}
     for name, found_type in found_types.items():
-        if name not in declared_names:
+        if name not in names:
             rows.append({"column_name": name, "expected_type": None,
                          "found_type": found_type, "ok": False})
     return rows
 
 
-# Schemas found at each location, with the location's modification time when read.
-_FOUND_SCHEMAS: dict[str, tuple[int | None, T.StructType]] = {}
+# Schemas found at each location, with what identified its files when read.
+_FOUND_SCHEMAS: dict[str, tuple[tuple, T.StructType]] = {}
 
 
 def found_schema(spark: SparkSession, location: str) -> T.StructType:
     """The schema Spark reads at ``location``.
 
     One Spark job merges the footers of all files, and a column that files hold
-    with different types is an error. The schema is remembered per location and
-    read again only when the location's modification time changes, i.e. when
-    the table was rewritten.
+    with different types is an error. A column that some files lack is marked
+    ``IN_SOME_FILES`` in its metadata. The schema is remembered per location and
+    read again when a file was added, removed or replaced.
     """
-    stamp = files.modified_millis(spark, location)
+    paths = sorted(spark.read.schema("_ int").parquet(location).inputFiles())
+    stamp = (files.modified_millis(spark, location), *paths)
     cached = _FOUND_SCHEMAS.get(location)
-    if cached is not None and stamp is not None and cached[0] == stamp:
+    if cached is not None and cached[0] == stamp:
         return cached[1]
     try:
         schema = spark.read.option("mergeSchema", True).parquet(location).schema
@@ -69,6 +80,14 @@ def found_schema(spark: SparkSession, location: str) -> T.StructType:
         if "[CANNOT_MERGE_SCHEMAS]" not in reason:
             raise
         raise SourceSchemaError(f"files of {location} disagree: {reason}") from error
+    if len(paths) > 1:
+        with ThreadPoolExecutor(FOOTER_READERS) as pool:
+            lacking = set().union(*pool.map(
+                lambda path: set(schema.names) - files.parquet_columns(spark, path), paths))
+        partitions = set(schema.names) & {part.partition("=")[0] for part in paths[0].split("/") if "=" in part}
+        schema = T.StructType([
+            T.StructField(f.name, f.dataType, f.nullable, {IN_SOME_FILES: True}
+                          if f.name in lacking - partitions else f.metadata) for f in schema.fields])
     _FOUND_SCHEMAS[location] = (stamp, schema)
     return schema
 
