@@ -1,10 +1,9 @@
 """The account mart: one row per invoice due this month, with the account's context.
 
 Built as one lazy plan from the nine mart extracts. The invoice's payments
-are joined on (invoice, account); everything else about the account joins on
-the account ID, so consecutive joins share one hash partitioning, and the
-insurance flags join last on the tax ID, whose partitioning the final
-de-duplication reuses.
+are joined on (invoice, account). The product gate and the insurance flags join
+the accounts, so only accounts are shuffled by product or tax ID; everything
+then joins on the account ID, so consecutive joins share one hash partitioning.
 """
 
 from __future__ import annotations

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from custmart.functions import in_month
 from custmart.operators.aggregates import PAYMENT_TOTAL_TYPE
-from custmart.streaming.running_tables import read_running_table, run_to_completion, upsert_batch
+from custmart.streaming.running_tables import read_running_table, run_to_completion, write_updates
 
 KEYS = ("invoice_id", "account_id")
 
@@ -30,8 +30,7 @@ def start_month_payments_stream(payments: DataFrame, as_of: dt.date, result_tabl
                                 checkpoint: str, available_now: bool = True):
     writer = (pair_updates(payments, as_of).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, batch_id:
-                            upsert_batch(batch, batch_id, result_table, KEYS)))
+              .foreachBatch(lambda batch, batch_id: write_updates(batch, batch_id, result_table)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -49,4 +48,4 @@ def invoice_totals(pairs: DataFrame) -> DataFrame:
 def run_month_payments_stream(spark: SparkSession, payments: DataFrame, as_of: dt.date,
                               result_table: str, checkpoint: str) -> DataFrame:
     run_to_completion(start_month_payments_stream(payments, as_of, result_table, checkpoint))
-    return invoice_totals(read_running_table(spark, result_table))
+    return invoice_totals(read_running_table(spark, result_table, KEYS))

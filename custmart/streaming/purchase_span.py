@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custmart.plans.extracts import APPROVED
-from custmart.streaming.running_tables import read_running_table, run_to_completion, upsert_batch
+from custmart.streaming.running_tables import read_running_table, run_to_completion, write_updates
 
 KEYS = ("account_id",)
 
@@ -29,8 +29,7 @@ def start_purchase_span_stream(purchases: DataFrame, result_table: str, checkpoi
     """Start the query that keeps ``result_table`` current; returns the StreamingQuery."""
     writer = (purchase_span_updates(purchases).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, batch_id:
-                            upsert_batch(batch, batch_id, result_table, KEYS)))
+              .foreachBatch(lambda batch, batch_id: write_updates(batch, batch_id, result_table)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -39,5 +38,5 @@ def run_purchase_span_stream(spark: SparkSession, purchases: DataFrame, result_t
                              checkpoint: str) -> DataFrame:
     """Process all available input, then return the running result."""
     run_to_completion(start_purchase_span_stream(purchases, result_table, checkpoint))
-    return read_running_table(spark, result_table).select(
+    return read_running_table(spark, result_table, KEYS).select(
         "account_id", "last_purchase_at", "first_purchase_at")

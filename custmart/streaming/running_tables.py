@@ -1,92 +1,28 @@
-"""Running result tables kept by streaming queries.
+"""Running results of streaming queries, one Parquet folder per micro-batch.
 
-A streaming aggregation in ``update`` mode emits, per micro-batch, the
-current values of the groups that batch touched. ``upsert_batch`` merges
-those rows into a result table whose keys are hashed into buckets, and
-rewrites only the buckets the batch touches. Each bucket has two slots: a
-new version goes into the slot that the previous batch's version does not
-use. ``_BATCH0`` and ``_BATCH1`` list the slots in use after the last two
-batches. Micro-batch ids are consecutive, and a batch id is replayed only
-when its commit did not finish, so a replay rewrites the same version from
-the same input: a restart after a stop neither loses nor double-applies a
-batch. ``_LATEST`` names the last batch whose version is complete.
+A streaming aggregation in ``update`` mode emits the current values of the
+groups that a batch touched. ``write_updates`` stores them under the batch's
+ID, and a replayed batch overwrites its own folder, so a restart neither loses
+nor doubles anything. ``read_running_table`` keeps each key's newest row.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from custmart.sources import files
 
-# Buckets of a new table; each is rewritten whole when one of its keys changes.
-BUCKETS = 64
+def write_updates(updates: DataFrame, batch_id: int, table: str) -> None:
+    updates.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch={batch_id}")
 
 
-def _latest_batch(spark: SparkSession, table: str) -> int | None:
-    text = files.read_text(spark, f"{table}/_LATEST")
-    return None if text is None else int(text.strip())
-
-
-def _read_buckets(spark: SparkSession, table: str, version: dict, buckets: Iterable[str]) -> DataFrame:
-    schema = T.StructType.fromJson(version["schema"])
-    paths = [f"{table}/slot={version['slots'][b]}/bucket={b}" for b in buckets if b in version["slots"]]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
-
-
-def _without_keys(rows: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``rows`` but those whose keys are in ``updates``; null keys equal each other."""
-    touched = updates.select(*[F.col(k).alias(f"__u_{k}") for k in keys])
-    condition = [rows[k].eqNullSafe(touched[f"__u_{k}"]) for k in keys]
-    return rows.join(touched, condition, "left_anti")
-
-
-def upsert_batch(updates: DataFrame, batch_id: int, table: str, keys: Sequence[str],
-                 buckets: int = BUCKETS) -> None:
-    """Write batch ``batch_id``'s version: the previous one with ``updates`` replacing its keys.
-
-    ``buckets`` counts for a new table; later batches keep to its number.
-    """
-    spark, table = updates.sparkSession, table.rstrip("/")
-    version = {"buckets": buckets, "slots": {}, "schema": updates.schema.jsonValue()}
-    if batch_id > 0:
-        text = files.read_text(spark, f"{table}/_BATCH{(batch_id - 1) % 2}")
-        if text is None:
-            raise FileNotFoundError(f"{table} is gone, but its stream has got to batch {batch_id}; "
-                                    "start again with a new checkpoint")
-        version = json.loads(text)
-    bucket: Column = F.pmod(F.hash(*keys), F.lit(version["buckets"]))
-    updates = updates.persist()
-    try:
-        # At most one row per bucket.
-        touched = [str(r.bucket) for r in updates.select(bucket.alias("bucket")).distinct().collect()]
-        if touched:
-            old = _read_buckets(spark, table, version, touched)
-            merged = _without_keys(old, updates, keys).unionByName(updates.select(*old.columns))
-            slots = {b: 1 - version["slots"].get(b, 1) for b in touched}
-            in_second = [int(b) for b, slot in slots.items() if slot]
-            (merged.withColumn("bucket", bucket).withColumn("slot", F.col("bucket").isin(in_second).cast("int"))
-             .hint("rebalance", F.col("bucket"))
-             .write.partitionBy("slot", "bucket").mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").parquet(table))
-            version["slots"] |= slots
-    finally:
-        updates.unpersist()
-    files.write_text(spark, f"{table}/_BATCH{batch_id % 2}", json.dumps(version))
-    files.write_text(spark, f"{table}/_LATEST", str(batch_id))
-
-
-def read_running_table(spark: SparkSession, table: str) -> DataFrame:
-    table = table.rstrip("/")
-    batch = _latest_batch(spark, table)
-    if batch is None:
-        raise FileNotFoundError(f"no committed batch in {table}")
-    version = json.loads(files.read_text(spark, f"{table}/_BATCH{batch % 2}"))
-    return _read_buckets(spark, table, version, version["slots"])
+def read_running_table(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
+    """The newest row of every key; null keys equal each other."""
+    rows = spark.read.parquet(table)
+    columns = [c for c in rows.columns if c != "batch"]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), "batch").alias("row")).select("row.*")
 
 
 def run_to_completion(query) -> None:

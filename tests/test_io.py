@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from custmart.sources import (
     read_snapshot,
     read_table,
     snapshot_exists,
+    snapshot_notes,
     store_snapshot,
 )
 
@@ -44,6 +47,15 @@ def test_snapshot_round_trip_and_replace(spark, scratch):
     assert sorted_rows(read_snapshot(spark, scratch, "s")) == [(1, "a"), (1, "a"), (2, None)]
 
 
+def test_the_last_of_several_writes_in_one_instant_counts(spark, scratch):
+    for n in range(1, 4):
+        store_snapshot(spark.range(n), scratch, "s", notes={"n": n})
+        for path in Path(scratch).rglob("*"):
+            os.utime(path, (0, 0))
+        assert read_snapshot(spark, scratch, "s").count() == n
+        assert snapshot_notes(spark, scratch, "s") == {"n": n}
+
+
 def test_empty_snapshot_keeps_schema(spark, scratch):
     empty = spark.createDataFrame([], "k bigint, v string")
     store_snapshot(empty, scratch, "empty")

@@ -64,6 +64,24 @@ def test_files_of_one_table_that_disagree_on_a_type_stop_the_jobs(spark, scratch
         source_schema_check(spark, scratch)
 
 
+def test_a_column_that_one_file_lacks_stops_the_jobs(spark, scratch):
+    phones = SourceTables(spark, table_dir("sf0.001"))["phones"]
+    phones.write.parquet(f"{scratch}/phones")
+    assert SourceTables(spark, scratch)["phones"].count() == phones.count()
+    phones.drop("home_phone").withColumn("extra", F.lit(1)).write.mode("append").parquet(f"{scratch}/phones")
+    with pytest.raises(SourceSchemaError, match="home_phone"):
+        SourceTables(spark, scratch)["phones"]
+    found = {r.column_name: (r.found_type, r.ok) for r in source_schema_check(spark, scratch).where("table_name = 'phones'").collect()}
+    assert found == {"account_id": ("bigint", True), "mobile_phone": ("string", True), "home_phone": (None, False),
+                     "extra": ("int", False)}
+
+
+def test_a_partition_column_is_in_no_file_and_still_counts(spark, scratch):
+    phones = SourceTables(spark, table_dir("sf0.001"))["phones"]
+    phones.withColumn("home_phone", F.lit("none")).write.partitionBy("home_phone").parquet(f"{scratch}/phones")
+    assert SourceTables(spark, scratch)["phones"].count() == phones.count()
+
+
 def test_lake_load_from_catalogue_tables(spark, scratch):
     source = SourceTables(spark, table_dir("sf0.001"))
     source["invoices"].withColumnRenamed("invoice_id", "INVOICE_ID").createOrReplaceTempView("raw_invoices")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from pathlib import Path
 
 import pytest
 
@@ -15,7 +14,7 @@ from custmart.plans import extracts as ex
 from custmart.schemas import SOURCES
 from custmart.sources import SourceTables
 from custmart.streaming import run_month_payments_stream, run_purchase_span_stream
-from custmart.streaming.running_tables import read_running_table, upsert_batch
+from custmart.streaming.running_tables import read_running_table, write_updates
 from tests.conftest import table_dir
 
 
@@ -63,14 +62,14 @@ def test_replayed_batch_gives_the_same_version(spark, scratch):
     table = f"{scratch}/table"
     first = spark.createDataFrame([(1, 10), (2, 20)], "k bigint, v bigint")
     second = spark.createDataFrame([(2, 25), (3, 30)], "k bigint, v bigint")
-    upsert_batch(first, 0, table, ["k"])
-    upsert_batch(second, 1, table, ["k"])
-    upsert_batch(second, 1, table, ["k"])
-    assert sorted_rows(read_running_table(spark, table)) == [(1, 10), (2, 25), (3, 30)]
+    write_updates(first, 0, table)
+    write_updates(second, 1, table)
+    write_updates(second, 1, table)
+    assert sorted_rows(read_running_table(spark, table, ["k"])) == [(1, 10), (2, 25), (3, 30)]
 
 
 def test_stream_replays_a_batch_that_failed_after_writing(spark, scratch):
-    from custmart.streaming.purchase_span import KEYS, purchase_span_updates
+    from custmart.streaming.purchase_span import purchase_span_updates
 
     tables = SourceTables(spark, table_dir("sf0.001"))
     purchases = tables["card_purchases"]
@@ -82,7 +81,7 @@ def test_stream_replays_a_batch_that_failed_after_writing(spark, scratch):
         .option("maxFilesPerTrigger", 1).parquet(landing)
 
     def stop_after_writing(batch, batch_id):
-        upsert_batch(batch, batch_id, result, KEYS)
+        write_updates(batch, batch_id, result)
         if batch_id == 1:
             raise RuntimeError("stopped after writing batch 1, before its commit")
 
@@ -95,30 +94,14 @@ def test_stream_replays_a_batch_that_failed_after_writing(spark, scratch):
     assert sorted_rows(resumed) == sorted_rows(ex.extract_purchase_span(tables, RunParams()))
 
 
-def test_a_batch_rewrites_only_the_buckets_it_touches(spark, scratch):
-    table = f"{scratch}/table"
-    rows = lambda *pairs: spark.createDataFrame(list(pairs), "k int, v int")
-    upsert_batch(rows(*[(k, 0) for k in range(100)], (None, 0)), 0, table, ["k"], buckets=8)
-    written = lambda: {p: p.stat().st_mtime_ns for p in Path(table).rglob("*.parquet")}
-    before = written()
-    upsert_batch(rows((7, 1)), 1, table, ["k"])
-    after = written()
-    assert before.items() <= after.items()
-    assert len({p.parent for p in after.keys() - before.keys()}) == 1
-    upsert_batch(rows((None, 2), (200, 2)), 2, table, ["k"])
-    upsert_batch(rows(), 3, table, ["k"])
-    expected = {k: 0 for k in range(100)} | {7: 1, None: 2, 200: 2}
-    found = read_running_table(spark, table).collect()
-    assert len(found) == len(expected) and dict(map(tuple, found)) == expected
+def test_the_newest_of_many_batches_counts_for_null_keys_too(spark, scratch):
+    for batch in range(12):
+        write_updates(spark.createDataFrame([(None, batch), (batch % 5, batch)], "k int, v int"), batch, f"{scratch}/t")
+    found = read_running_table(spark, f"{scratch}/t", ["k"]).collect()
+    assert len(found) == 6 and dict(map(tuple, found)) == {None: 11, 0: 10, 1: 11, 2: 7, 3: 8, 4: 9}
 
 
 def test_a_stream_without_rows_leaves_an_empty_table(spark, scratch):
-    upsert_batch(spark.createDataFrame([], "k int, v int"), 0, f"{scratch}/none", ["k"])
-    found = read_running_table(spark, f"{scratch}/none")
+    write_updates(spark.createDataFrame([], "k int, v int"), 0, f"{scratch}/none")
+    found = read_running_table(spark, f"{scratch}/none", ["k"])
     assert found.columns == ["k", "v"] and found.isEmpty()
-
-
-def test_a_lost_result_table_stops_its_stream(spark, scratch):
-    updates = spark.createDataFrame([(1, 2)], "k int, v int")
-    with pytest.raises(FileNotFoundError):
-        upsert_batch(updates, 3, f"{scratch}/lost", ["k"])
