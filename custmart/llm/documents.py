@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custmart.llm import (
+    alignment,
     decontamination,
     licences,
     minhash,
     neighbours,
     packing,
     quality,
+    resampling,
     sharding,
     suffix_tree,
     token_counts,
@@ -92,3 +94,15 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is, learnt from four fifths of them."""
     return suffix_tree.score_texts(table(spark, folder, "documents"), fold(5, 1))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarter of the documents that importance resampling draws to read like the benchmark's items."""
+    return resampling.resampled(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers align in every document."""
+    files = tokenizers or os.environ["TOKENIZER_DIR"]
+    return alignment.token_alignment(
+        table(spark, folder, "documents"), f"{files}/byte_bpe_50k.json", f"{files}/piece_bpe_32k.model")

@@ -59,11 +59,11 @@ class PieceEncoder:
         return [list(map(get, p)) for p in cut]
 
 
-def byte_level_encoder(definition: str) -> Callable[[str], np.ndarray]:
-    """Ids of whole texts under a byte-level BPE tokenizer's JSON text, by a faster library.
+def byte_level_encoding(definition: str) -> tiktoken.Encoding:
+    """The byte-level BPE tokenizer of a JSON text, in a faster library.
 
     The vocabulary's ids are its merge order, which is all that the faster
-    encoder needs; it gives the same ids. Long texts are encoded in parts.
+    encoder needs; it gives the same ids.
     """
     spec = json.loads(definition)
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -73,15 +73,28 @@ def byte_level_encoder(definition: str) -> Callable[[str], np.ndarray]:
     byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
     ranks = {bytes(map(byte_of.__getitem__, token)): i
              for token, i in spec["model"]["vocab"].items() if token not in special}
-    encoding = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+
+def parts(text: str) -> list[str]:
+    """A long text in parts of about ``LONG_TEXT`` characters, cut before spaces that start a word."""
+    cuts, at = [0], 0
+    while at + LONG_TEXT < len(text) and (gap := _AFTER_TEXT.search(text, at + LONG_TEXT)):
+        cuts.append(at := gap.start())
+    return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
+
+
+def byte_level_encoder(definition: str, special: bool = True) -> Callable[[str], np.ndarray]:
+    """Ids of whole texts under a byte-level BPE tokenizer's JSON text. Long texts are encoded in parts.
+
+    Special tokens' strings inside texts become those tokens, or are ordinary text if not ``special``.
+    """
+    encoding = byte_level_encoding(definition)
+    rules = {"allowed_special": "all"} if special else {"allowed_special": set(), "disallowed_special": ()}
 
     def encode(text: str) -> np.ndarray:
         if len(text) <= LONG_TEXT:
-            return encoding.encode_to_numpy(text, allowed_special="all")
-        cuts, at = [0], 0
-        while at + LONG_TEXT < len(text) and (gap := _AFTER_TEXT.search(text, at + LONG_TEXT)):
-            cuts.append(at := gap.start())
-        return np.concatenate([encoding.encode_to_numpy(text[a:b], allowed_special="all")
-                               for a, b in zip(cuts, [*cuts[1:], len(text)])])
+            return encoding.encode_to_numpy(text, **rules)
+        return np.concatenate([encoding.encode_to_numpy(part, **rules) for part in parts(text)])
 
     return encode

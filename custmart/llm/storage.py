@@ -10,5 +10,5 @@ from custmart.config import fresh_folder
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once and read it back: lineage ends here, and lost executors lose nothing."""
     path = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
