@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 SLICE_BYTES = 1 << 20
-WORDS_AT_ONCE = 1 << 17
+BYTES_AT_ONCE = 1 << 20
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -72,22 +72,28 @@ def words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = SPACED) ->
     return Words(hashes(data, is_word, starts), starts, np.searchsorted(starts, offsets))
 
 
+def _power(place: np.ndarray) -> np.ndarray:
+    """The factor of the byte at each place of its word."""
+    if not len(place) or (longest := int(place.max())) < len(_powers):
+        return _powers[place]
+    blocks = np.multiply.accumulate(np.append(np.uint64(1), np.full(longest // len(_powers), _powers[-1])))
+    return _powers[place % len(_powers)] * blocks[place // len(_powers)]
+
+
 def hashes(data: np.ndarray, is_word: np.ndarray, starts: np.ndarray, length: int | None = None) -> np.ndarray:
-    """Hash of each word, or of its first ``length`` bytes."""
-    global _powers
-    out = np.empty(len(starts), dtype=np.uint64)
+    """Hash of each word, or of its first ``length`` bytes. Memory does not depend on how long words are."""
+    out = np.zeros(len(starts), dtype=np.uint64)
     table = np.where(np.ones(256, bool), _BYTE[LOWER], 0)
-    for lo in range(0, len(starts), WORDS_AT_ONCE):
-        own = starts[lo:lo + WORDS_AT_ONCE]
-        end = starts[lo + WORDS_AT_ONCE] if lo + WORDS_AT_ONCE < len(starts) else len(data)
-        place = np.arange(own[0], end) - np.repeat(own, np.diff(np.append(own, end)))
-        if len(place) and (longest := int(place.max())) >= len(_powers):
-            _powers = np.multiply.accumulate(np.full(2 * longest, _STEP, dtype=np.uint64))
-        values = table[data[own[0]:end]] * _powers[place]
-        values[~is_word[own[0]:end]] = 0
+    for lo in range(int(starts[0]) if len(starts) else len(data), len(data), BYTES_AT_ONCE):
+        hi = min(lo + BYTES_AT_ONCE, len(data))
+        first, last = np.searchsorted(starts, [lo + 1, hi])
+        own = np.maximum(starts[first - 1:last], lo)  # the first word may have begun earlier
+        place = np.arange(lo, hi) - np.repeat(starts[first - 1:last], np.diff(np.append(own, hi)))
+        values = table[data[lo:hi]] * _power(place)
+        values[~is_word[lo:hi]] = 0
         if length:
             values[place >= length] = 0
-        out[lo:lo + WORDS_AT_ONCE] = np.add.reduceat(values, own - own[0])
+        out[first - 1:last] += np.add.reduceat(values, own - lo)
     return mix(out)
 
 

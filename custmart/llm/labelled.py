@@ -36,7 +36,7 @@ def fold(folds: int, held_out: int):
 
 
 def scored(docs: DataFrame, score: Callable[[np.ndarray, np.ndarray], np.ndarray], threshold: float) -> DataFrame:
-    """(doc_id, score, predicted) of each row; predicted is 1 from ``threshold`` on."""
+    """(doc_id, score, predicted) of each row; predicted is 1 from ``threshold`` on. Null texts score as empty ones do."""
     def run(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
         p = score(data, offsets)
         return pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(p), pa.array((p >= threshold).astype(np.int32))],
@@ -46,7 +46,10 @@ def scored(docs: DataFrame, score: Callable[[np.ndarray, np.ndarray], np.ndarray
 
 
 def filtered(docs: DataFrame, keep: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """The rows of ``docs`` whose text ``keep`` answers with true, with all their columns and without a shuffle."""
+    """The rows of ``docs`` whose text ``keep`` answers with true, with all their columns and without a shuffle.
+
+    ``keep`` sees null texts as empty ones; kept rows come back as they were.
+    """
     return buffers.map_slices(docs, lambda rows, data, offsets: rows.filter(pa.array(keep(data, offsets))), docs.schema)
 
 

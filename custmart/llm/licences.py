@@ -57,10 +57,10 @@ def evaluate(expression: str) -> tuple[set[str], bool] | None:
         if part == "(":
             waiting.append(part)
         elif part == ")":
-            while waiting and waiting[-1] != "(":
+            if "(" not in waiting:
+                break  # the bracket was opened before the expression
+            while waiting[-1] != "(":
                 apply(waiting.pop())
-            if not waiting:
-                return None
             waiting.pop()
         elif part in _BINDS:
             while waiting and _BINDS.get(waiting[-1], 0) >= _BINDS[part]:
@@ -68,8 +68,13 @@ def evaluate(expression: str) -> tuple[set[str], bool] | None:
             waiting.append(part)
             operand_next = True
         else:
-            values.append(({part}, part in PERMISSIVE))
+            name = part.rstrip(".")
+            if not name:
+                break
+            values.append(({name}, name in PERMISSIVE))
             operand_next = False
+            if name != part:
+                break  # a full stop ends the sentence
     if operand_next or "(" in waiting:
         return None
     while waiting:

@@ -13,9 +13,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from custmart.llm import buffers
 from custmart.llm.labelled import SAMPLE, labelled_sample, sigmoid
+from custmart.llm.storage import stored
+
+# Most lines a model is fitted on; their features take about 90 MB.
+LINES = 500_000
 
 _CODE = np.arange(256)
 _UPPER = (_CODE >= 65) & (_CODE <= 90)
@@ -71,6 +76,7 @@ class Model:
     scale: np.ndarray
     weights: np.ndarray  # of the features, for a good line
     stay: np.ndarray  # for a bad line after a bad one, and a good one after a good one
+    tells_apart: bool = True  # whether there were good and bad documents to learn from
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         x, size, first = lines(data, offsets)
@@ -111,21 +117,32 @@ def marginals(unary: np.ndarray, first: np.ndarray, stay: np.ndarray) -> tuple[n
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", folds: int = 5, held_out: int = 0,
-        limit: int = SAMPLE, steps: int = 200) -> Model:
+        limit: int = SAMPLE, line_limit: int = LINES, steps: int = 200) -> Model:
     """Fit on up to ``limit`` labelled documents, whose lines all take the document's label.
 
-    Each document weighs the same, whatever its length. Without labelled documents every line is as good as bad.
+    Of these, documents are taken in the order of a hash of their id until they
+    have ``line_limit`` lines. Each document weighs the same, whatever its
+    length. Without documents of both labels every line is as good as bad, and
+    the model's ``tells_apart`` is false.
     """
     def run(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
         x, _, first = lines(data, offsets)
         flat = pa.ListArray.from_arrays((first * x.shape[1]).astype(np.int32), x.astype(np.float32).ravel())
-        return pa.RecordBatch.from_arrays([rows.column("label"), flat], ["label", "lines"])
-
-    table = buffers.map_slices(labelled_sample(docs, labels, label, folds, held_out, limit), run,
-                               "label int, lines array<float>").toArrow()
+        return pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("label"), pa.array(np.diff(first), pa.int64()), flat],
+                                          ["doc_id", "label", "n", "lines"])
+
+    found = stored(buffers.map_slices(labelled_sample(docs, labels, label, folds, held_out, limit), run,
+                                      "doc_id long, label int, n long, lines array<float>"), "lines")
+    order = F.xxhash64("doc_id")
+    # One number per sampled document says up to which hash the lines fit.
+    sizes = found.select(order.alias("at"), "n").orderBy("at").toArrow()
+    fits = np.searchsorted(np.cumsum(sizes.column("n").to_numpy()), line_limit, "right")
+    if fits < len(sizes):
+        found = found.filter(order < sizes.column("at")[int(fits)].as_py())
+    table = found.select("label", "lines").toArrow()
     width = lines(np.zeros(0, np.uint8), np.zeros(2, np.int64))[0].shape[1]
-    if not len(table):
-        return Model(np.zeros(width), np.ones(width), np.zeros(width), np.zeros(2))
+    if len(set(table.column("label").to_pylist())) < 2:
+        return Model(np.zeros(width), np.ones(width), np.zeros(width), np.zeros(2), tells_apart=False)
     lists = table.column("lines").combine_chunks()
     first = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy() // width)])
     x = lists.flatten().to_numpy().reshape(-1, width)

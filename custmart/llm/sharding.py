@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 
 from custmart.llm.storage import stored
 
+# Between the seeds of two columns of random numbers. Spark adds the partition's number to a seed, so
+# closer ones would give a partition's second numbers to another partition as its first.
+SEEDS_APART = 1 << 40
+
 # Rows of a shard that are put in order together.
 BLOCK_ROWS = 50_000
 
@@ -70,7 +74,7 @@ def shuffled_into_shards(df: DataFrame, shards: int = 16, seed: int = 0) -> Data
     stored with the rows once, so that a task run again gives the same result.
     """
     kept = [c for c in df.columns if c not in ("shard", "slot")]
-    rows = stored(df.select(F.struct(*kept).alias("row"), F.rand(seed).alias("order"), F.rand(seed + 1).alias("again"))
+    rows = stored(df.select(F.struct(*kept).alias("row"), F.rand(seed).alias("order"), F.rand(seed + SEEDS_APART).alias("again"))
                   .sortWithinPartitions("order")
                   .select("row", "again", F.monotonically_increasing_id().alias("at")), "permuted")
     # The upper bits of the number are the partition, the lower 33 the place in it.

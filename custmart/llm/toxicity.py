@@ -80,8 +80,11 @@ def swapped(text: str) -> str | None:
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", folds: int = 4, held_out: int = 2,
-        limit: int = SAMPLE) -> Model:
-    """Fit on up to ``limit`` labelled documents; without labels of both kinds every score is the base rate."""
+        limit: int = SAMPLE, most_features: int = MOST_FEATURES) -> Model:
+    """Fit on up to ``limit`` labelled documents; without labels of both kinds every score is the base rate.
+
+    Only the ``most_features`` features that tell most about the label get a weight, and the names of groups.
+    """
     sample = labelled_sample(docs, labels, label, folds, held_out, limit)
 
     def seen(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
@@ -101,7 +104,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", folds: int = 4
     counts = buffers.map_slices(sample, seen, "feature long, label int").groupBy("feature").agg(
         F.count("*").alias("n"), F.sum("label").alias("toxic")).filter("n >= 5")
     excess = F.col("toxic") - F.col("n") * (toxic / total)
-    best = counts.orderBy(F.desc(excess * excess / F.col("n")), "feature").limit(MOST_FEATURES)
+    best = counts.orderBy(F.desc(excess * excess / F.col("n")), "feature").limit(most_features)
     chosen = [r.feature for r in best.select("feature").collect()]
     names = np.frombuffer(" ".join(IDENTITY_TERMS).encode(), np.uint8)
     groups = features(names, np.array([0, len(names)]))[0]  # so that their weights can be held level

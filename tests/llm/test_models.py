@@ -40,11 +40,38 @@ def test_toxicity_is_learnt_without_blaming_groups(spark):
     assert scored(docs, toxicity.fit(docs, labels.limit(0)), 0.3).count() == docs.count()
 
 
-def test_no_document_is_dropped_as_toxic_without_labels(spark, scratch):
+@pytest.mark.parametrize("known", [[], [(1, 0, 0), (2, 0, 0)], [(1, 1, 1), (2, 1, 1)]])
+def test_no_document_is_dropped_by_one_sided_labels(spark, scratch, known):
     docs = spark.createDataFrame([(1, "river stone"), (2, None)], "doc_id long, text string")
-    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
-    with pytest.warns(UserWarning, match="all documents are kept"):
-        assert corpus_pipeline.drop_toxic(spark, docs, scratch).count() == 2
+    spark.createDataFrame(known, "doc_id long, toxic int, quality int").write.parquet(f"{scratch}/labels.parquet")
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.keep_good):
+        with pytest.warns(UserWarning, match="all documents are kept"):
+            assert stage(spark, docs, scratch).count() == 2
+
+
+def test_pipeline_packs_what_its_stages_keep(spark, scratch):
+    """Texts made up for the test; the insults are nonsense words."""
+    rng = random.Random(8)
+    line = lambda: "The " + " ".join(rng.choices([f"{a}{b}" for a in "river stone green seven house".split() for b in "abcdefgh"], k=12)) + "."
+    text = lambda: "\n".join(line() for _ in range(6))
+    junk, toxic = (lambda: "$$$ ### @@@ " * 12), (lambda: f"{text()}\nYou are blargh and snorfle.")
+    clean = {i: text() for i in range(200)}
+    rows = [(i, t) for i, t in clean.items()] + [(200 + i, junk()) for i in range(60)] + [(300 + i, toxic()) for i in range(60)]
+    item = " ".join(f"question{k}" for k in range(30))
+    rows += [(400, clean[7]), (401, clean[7] + "\nThe end."), (402, text() + "\n" + item + "\n" + text()), (403, None), (404, ""), (405, None)]
+    docs = spark.createDataFrame([(*r, "en", "x", "odd") for r in rows], "doc_id long, text string, lang string, source string, n_shingles string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    labels = [(i, int(not 200 <= i < 300), int(300 <= i < 400)) for i, _ in rows if i % 3 and i < 400]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    kept = {r.doc_id for r in corpus_pipeline.run(spark, scratch).select("doc_id").distinct().collect()}
+    assert set(clean) <= kept and not kept & {*range(200, 260), *range(300, 360), 400, 401, 402}
+
+
+def test_quality_fit_stops_at_its_lines(spark):
+    docs, labels = labelled_texts(spark, lambda rng: "$$$ ### " * rng.randrange(2, 9), "quality")
+    assert accuracy(quality.fit(docs, labels, line_limit=300), docs) > 0.95
+    assert not quality.fit(docs, labels, line_limit=0).tells_apart
 
 
 def test_quality_is_learnt_from_lines(spark):

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from custmart.llm import decontamination, documents, encoding, licences, packing, sharding, suffix_tree, token_counts
+from custmart.llm import buffers, decontamination, documents, encoding, licences, packing, sharding, suffix_tree, token_counts
 from custmart.llm.storage import stored
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -190,3 +190,38 @@ def test_suffix_tree_keeps_rare_steps_of_a_large_corpus(spark):
     repeated = [r.score for r in got if r.doc_id == 0]
     assert len(got) == 1001 and repeated == pytest.approx([repeated[0]] * 2)
     assert all(r.score > 0.6 * r.base_score for r in got if r.held_out)
+
+
+def test_long_words_hash_in_bounded_pieces(monkeypatch):
+    rng = random.Random(3)
+    text = " ".join("".join(rng.choices("abcXYZ", k=rng.choice([1, 3, 40, 9000, 30_000]))) for _ in range(60)).encode()
+    data, offsets = np.frombuffer(b"  " + text, np.uint8), np.array([0, 50, len(text) + 2])
+    whole = buffers.words(data, offsets)
+    for size in (1, 7, 5000):
+        if size > 1 or len(data) < 5000:
+            monkeypatch.setattr(buffers, "BYTES_AT_ONCE", size * 100)
+            assert (buffers.words(data, offsets).hashes == whole.hashes).all()
+    plain = {}
+    for start, h in zip(whole.starts.tolist(), whole.hashes.tolist()):
+        word = bytes(data[start:]).split(b" ")[0][:max(50 - start, 0) or None].lower()
+        assert plain.setdefault(word, h) == h
+    assert len(set(plain.values())) == len(plain)
+
+
+def test_expressions_end_where_other_text_starts():
+    for text, expected in [("(SPDX-License-Identifier: MIT)", "permissive,spdx:mit"), ("SPDX-License-Identifier: MIT.", "permissive,spdx:mit"),
+                           ("SPDX-License-Identifier: (GPL-2.0 AND MIT). More (text", "restricted,spdx:gpl-2.0,spdx:mit"),
+                           ("SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception OR (GPL-3.0)", "permissive,spdx:apache-2.0,spdx:gpl-3.0"),
+                           ("SPDX-License-Identifier: ...", ""), ("SPDX-License-Identifier: (MIT", "")]:
+        assert licences.scan(text.encode(), licences._automaton())[5] == expected
+
+
+def test_rows_of_neighbouring_partitions_are_shuffled_independently(spark):
+    df = spark.range(40_000, numPartitions=4).withColumn("part", F.spark_partition_id())
+    rows = sharding.shuffled_into_shards(df, shards=4, seed=5).select("part", "id", "shard", "slot").toPandas().sort_values("id")
+    parts = [rows[rows.part == p] for p in range(4)]
+    for a in range(4):
+        for b in range(4):
+            for x, y in (("slot", "shard"), ("slot", "slot"), ("shard", "shard")):
+                if a != b or x != y:
+                    assert abs(np.corrcoef(parts[a][x], parts[b][y])[0, 1]) < 0.05
