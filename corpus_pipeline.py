@@ -19,8 +19,11 @@ from custmart.llm.labelled import filtered
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose lines read like good text."""
+    """Documents whose lines read like good text; all of them, with a warning, if the labels do not show what good text is."""
     model = quality.fit(docs, table(spark, folder, "labels"))
+    if not model.tells_apart:
+        warnings.warn("no documents labelled good and bad to learn from: all documents are kept")
+        return docs
     return filtered(docs, lambda data, offsets: model(data, offsets) >= THRESHOLD)
 
 
