@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custmart.llm import buffers
+from custmart.llm import bitmaps, buffers
 from custmart.llm.components import connected_components
 from custmart.llm.storage import stored
 
@@ -180,7 +180,9 @@ def _classes(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
         F.sequence(F.lit(0), F.col("blocks") - 1),
         lambda other: F.struct(F.least("block", other).alias("lo"), F.greatest("block", other).alias("hi")))).alias("p"))
     copies = members.select("node", "key", "digest")
-    texts = docs.select(_key("doc_id"), "digest", "text").join(copies, ["key", "digest"])
+    # Few texts have a candidate; the others stay where they are. One kind of join serves all sizes.
+    wanted = bitmaps.split(docs.select(_key("doc_id"), "digest", "text"), F.col("digest"), bitmaps.marks(copies, F.col("digest")))[0]
+    texts = wanted.join(copies.hint("merge"), ["key", "digest"])
     links = (pairs.join(texts, "node").select("node", "text", "component", "p.lo", "p.hi")
              .groupBy("component", "lo", "hi").applyInArrow(_confirm(shingle_words, percent), "a long, b long"))
     classes = connected_components(links)
@@ -203,10 +205,15 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: in
     name = F.coalesce(F.col("doc_id"), F.coalesce(F.xxhash64("text"), F.lit(0)).bitwiseAND(2**62 - 1) + F.lit(2**62))
     classes = stored(_classes(docs.select(name.alias("doc_id"), "text"), shingle_words, percent), "classes")
     # As many names as documents: never a side to broadcast, whatever its estimated size.
-    counted = (classes.filter("kept").groupBy(F.col("doc_id").alias(_NAME), F.coalesce("component", "digest"))
-               .agg(F.min("digest").alias(_DIGEST), F.count("*").alias("count")).hint("merge"))
-    docs = docs.withColumns({_NAME: name, _DIGEST: F.xxhash64("text")})
+    counted = stored(classes.filter("kept").groupBy(F.col("doc_id").alias(_NAME), F.coalesce("component", "digest"))
+                     .agg(F.min("digest").alias(_DIGEST), F.count("*").alias("count")).select(_NAME, _DIGEST, "count"), "kept")
     row = [_NAME, _DIGEST]
-    once = docs.join(counted.filter("count = 1"), row, "left_semi")
-    repeated = docs.join(counted.filter("count > 1"), row, "left_semi").dropDuplicates(row)
-    return once.union(repeated).drop(*row)
+    alone = counted.filter("count = 1").hint("merge")
+    doubtful = classes.select(F.col("doc_id").alias(_NAME), F.col("digest").alias(_DIGEST)).join(alone, row, "left_anti")
+    number = F.xxhash64(*row)
+    # Most rows are alone in their class and stay; only texts that may not be are moved to find out.
+    docs = docs.withColumns({_NAME: name, _DIGEST: F.xxhash64("text")})
+    doubted, sure = bitmaps.split(docs, number, stored(bitmaps.marks(doubtful, number), "marks"))
+    once = doubted.join(alone, row, "left_semi")
+    repeated = doubted.join(counted.filter("count > 1").hint("merge"), row, "left_semi").dropDuplicates(row)
+    return sure.union(once).union(repeated).drop(*row)

@@ -4,7 +4,9 @@ import random
 
 import pytest
 
-from custmart.llm import minhash
+from pyspark.sql import functions as F
+
+from custmart.llm import bitmaps, minhash
 
 
 def shingles(text, size):
@@ -63,3 +65,15 @@ def test_one_row_of_each_class_stays_though_ids_repeat(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string")
     kept = sorted(tuple(r) for r in minhash.without_near_duplicates(df).collect())
     assert kept in (sorted([rows[i], rows[2], rows[4]]) for i in (0, 1))
+
+
+def test_bitmaps_never_lose_a_member(spark, monkeypatch):
+    for bits in (1 << 15, 1 << 17, bitmaps.BITS):
+        monkeypatch.setattr(bitmaps, "BITS", bits)
+        numbers = spark.range(-3000, 3000).select(F.xxhash64("id").alias("h"), "id").union(spark.sql("SELECT null, null"))
+        marks = bitmaps.marks(numbers.filter("id % 10 = 0"), F.col("h"))
+        maybe, no = bitmaps.split(numbers, F.col("h"), marks)
+        maybe, no = {r.id for r in maybe.collect()}, [r.id for r in no.collect()]
+        assert {i for i in range(-3000, 3000) if i % 10 == 0} <= maybe and len(maybe) + len(no) == 6001 and len(maybe) < 760
+        rows = numbers.filter("h is not null").toPandas()
+        assert set(rows.id[bitmaps.may_hold(bitmaps.as_array(marks), rows.h.to_numpy())]) == maybe
