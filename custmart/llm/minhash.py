@@ -212,8 +212,8 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: in
     doubtful = classes.select(F.col("doc_id").alias(_NAME), F.col("digest").alias(_DIGEST)).join(alone, row, "left_anti")
     number = F.xxhash64(*row)
     # Most rows are alone in their class and stay; only texts that may not be are moved to find out.
-    docs = docs.withColumns({_NAME: name, _DIGEST: F.xxhash64("text")})
-    doubted, sure = bitmaps.split(docs, number, stored(bitmaps.marks(doubtful, number), "marks"))
+    named = docs.withColumns({_NAME: name, _DIGEST: F.xxhash64("text")})
+    doubted, sure = bitmaps.split(named, number, stored(bitmaps.marks(doubtful, number), "marks"))
     once = doubted.join(alone, row, "left_semi")
     repeated = doubted.join(counted.filter("count > 1").hint("merge"), row, "left_semi").dropDuplicates(row)
-    return sure.union(once).union(repeated).drop(*row)
+    return sure.unionByName(once).unionByName(repeated).select(*docs.columns)
