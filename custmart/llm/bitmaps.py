@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 # 16 MB, whatever the corpus.
 BITS = 1 << 27
+# Bitmaps for tasks grow with their members up to 128 MB.
+MOST_BITS = 1 << 30
 # Spark's bitmap functions deal bits out to bitmaps of this many.
 _EACH = 1 << 15
 
 
-def marks(members: DataFrame, number: Column) -> DataFrame:
-    """(bucket, bits): at most ``BITS / 32768`` rows of 4 KB with a bit set for each ``number`` (a 64-bit hash)."""
-    place = F.pmod(number, F.lit(BITS)) + 1
+def marks(members: DataFrame, number: Column, size: int | None = None) -> DataFrame:
+    """(bucket, bits): at most ``size / 32768`` rows of 4 KB with a bit set for each ``number`` (a 64-bit hash)."""
+    place = F.pmod(number, F.lit(size or BITS)) + 1
     return members.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
 
@@ -35,10 +37,14 @@ def split(df: DataFrame, number: Column, members: DataFrame) -> tuple[DataFrame,
     return joined.filter(is_set).select(*df.columns), joined.filter(~is_set).select(*df.columns)
 
 
-def as_array(members: DataFrame) -> np.ndarray:
-    """The table of ``marks`` as ``BITS / 8`` bytes, for tasks that look numbers up with ``may_hold``."""
-    out = np.zeros(BITS // 8, np.uint8)
-    for row in members.collect():
+def as_array(members: DataFrame, column: str, count: int) -> np.ndarray:
+    """A bitmap of the ``count`` numbers in ``column``, for tasks that look numbers up with ``may_hold``.
+
+    It has eight bits or more for each, within ``MOST_BITS``.
+    """
+    size = min(max(_EACH, 1 << (8 * count).bit_length()), MOST_BITS)
+    out = np.zeros(size // 8, np.uint8)
+    for row in marks(members, F.col(column), size).collect():
         at = (row.bucket - 1) * _EACH // 8
         out[at:at + _EACH // 8] = np.frombuffer(row.bits, np.uint8)
     return out
@@ -46,5 +52,5 @@ def as_array(members: DataFrame) -> np.ndarray:
 
 def may_hold(bits: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     """Whether each number's bit is set."""
-    place = numbers.astype(np.int64, copy=False) & (BITS - 1)
+    place = numbers.astype(np.int64, copy=False) & (8 * len(bits) - 1)
     return (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1

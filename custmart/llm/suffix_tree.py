@@ -1,16 +1,19 @@
 """Score texts with a probabilistic suffix tree over words.
 
-The tree's states are contexts of up to ``DEPTH`` words. A context is kept if
-the words after it diverge from what the next shorter context predicts by more
-than their description costs. Its distribution is smoothed with the shorter
-context's, down to the words' own frequencies; words never seen in learning
-are one symbol, whose share is what discounting takes from the seen ones.
-Each word is predicted by the longest state that fits.
-
-The tree is a stored table for each length of context, so it grows with the
-corpus: every sequence that occurs ``LEAST`` times is a step, at any size. A
-word's probability is a product of factors that each depend on one sequence
-ending there, so texts are scored by joining their sequences to these tables.
+The tree's states are contexts of one word or more. A context is kept if the
+words after it diverge from what the next shorter context predicts by more
+than their description costs. Only where a context was kept are longer ones
+looked at that end in it and in one of its steps, so the test decides how deep
+the tree goes. A state's distribution
+is smoothed with the shorter context's, down to the words' own frequencies;
+words never seen in learning are one symbol, whose share is what discounting
+takes from the seen ones. Each word is predicted by the longest state that fits.
+
+The tree is a stored table, so it grows with the corpus: every sequence that
+occurs ``LEAST`` times after a kept context is a step, at any size. A word's
+probability is a product of factors that each depend on one sequence ending
+there. Texts look the most frequent sequences up in memory; bitmaps rule most
+others out, and what is left is joined to the table.
 """
 
 from __future__ import annotations
@@ -20,15 +23,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custmart.llm import buffers
-from custmart.llm.storage import stored
+from custmart.llm import bitmaps, buffers
+from custmart.llm.storage import free_shuffles, stored
 
-DEPTH = 2
+# Words that a context can have at most; natural text rarely keeps one of more than three.
+LONGEST = 6
 # Occurrences from which on a sequence of words is a step of the tree.
 LEAST = 2
 DISCOUNT = 0.5
 # Least share of all words for a word whose own frequency is known in memory; the others' are joined.
 FREQUENT_SHARE = 1e-6
+# Sequences whose factors are known in memory.
+IN_MEMORY = 1 << 21
 # Stands for the end of a text.
 _END = np.uint64(0x5851F42D4C957F2D)
 
@@ -61,18 +67,29 @@ def _sequences(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.n
 def _steps(docs: DataFrame, known: DataFrame, length: int) -> DataFrame:
     """Repeated sequences of ``length`` tokens, with their context's size and what the shorter context predicts.
 
-    ``known`` has the sequences one shorter (sequence, n, p). Parts of a repeated sequence are repeated too.
+    ``known`` has the repeated sequences one shorter (sequence, n, p), and whether each is ``grown``, i.e. its
+    own context was kept. Both parts of a repeated sequence are repeated, so bitmaps of these rule out most
+    sequences that occur once before they are counted.
     """
+    size = known.agg(F.count("*").alias("all"), F.count_if("grown").alias("grown")).first()
+    spark = docs.sparkSession
+    contexts = spark.sparkContext.broadcast(bitmaps.as_array(known, "sequence", size.all))
+    grown = spark.sparkContext.broadcast(bitmaps.as_array(known.filter("grown"), "sequence", size.grown))
+
     def pairs(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
         context, shorter, _, _ = _sequences(data, offsets, length)
-        return pa.RecordBatch.from_arrays([pa.array(context), pa.array(shorter)], ["context", "shorter"])
+        maybe = bitmaps.may_hold(grown.value, shorter)
+        context, shorter = context[maybe], shorter[maybe]
+        maybe = bitmaps.may_hold(contexts.value, context)
+        return pa.RecordBatch.from_arrays([pa.array(context[maybe]), pa.array(shorter[maybe])], ["context", "shorter"])
 
     turn, context = _turn(length), F.col("context")
     rotated = F.shiftleft(context, turn).bitwiseOR(F.shiftrightunsigned(context, 64 - turn))
-    counts = buffers.map_slices(docs, pairs, "context long, shorter long").groupBy("context", "shorter").agg(
-        F.count("*").alias("n")).filter(F.col("n") >= LEAST)
+    counts = stored(buffers.map_slices(docs, pairs, "context long, shorter long").groupBy("context", "shorter").agg(
+        F.count("*").alias("n")).filter(F.col("n") >= LEAST), "counts")
+    free_shuffles(spark)
     return stored(counts.join(known.select(F.col("sequence").alias("context"), F.col("n").alias("size")), "context")
-                  .join(known.select(F.col("sequence").alias("shorter"), F.col("p").alias("expected")), "shorter")
+                  .join(known.filter("grown").select(F.col("sequence").alias("shorter"), F.col("p").alias("expected")), "shorter")
                   .select("context", rotated.bitwiseXOR(F.col("shorter")).alias("sequence"), "n", "expected",
                           ((F.col("n") - DISCOUNT) / F.col("size")).alias("chance"), "size"), "steps")
 
@@ -92,36 +109,46 @@ def _leaving(known: DataFrame, contexts: DataFrame) -> DataFrame:
                       "sequence", "left").fillna(0.0, ["leaves"])
 
 
-def _grow(docs: DataFrame, words: DataFrame, total: int) -> tuple[DataFrame, list[DataFrame]]:
-    """What words leave as contexts, and for each length from two on the factors (sequence, log10 factor) of the tree."""
-    known, levels = words, []
-    for length in range(2, DEPTH + 2):
-        steps = _steps(docs, known, length)
+def _grow(docs: DataFrame, words: DataFrame, total: int) -> tuple[DataFrame, DataFrame | None, int]:
+    """What words leave as contexts, the factors of longer sequences (sequence, n, factor), and the longest one's length."""
+    known, single, factors, length = words.withColumn("grown", F.lit(True)), None, None, 1
+    while length <= LONGEST:
+        steps = _steps(docs, known, length + 1)
         contexts = _contexts(steps, total)
-        levels.append(_leaving(known, contexts))
+        level = _leaving(known, contexts)
+        if single is None:
+            single = level
+        else:
+            level = level.select("sequence", "n", (F.col("factor") + F.col("leaves")).alias("factor"))
+            factors = level if factors is None else factors.union(level)
+        known = None
+        if contexts.isEmpty():
+            break
+        length += 1
         p = F.coalesce(F.col("chance") + F.col("rest") * F.col("expected"), F.col("expected"))
-        known = steps.join(contexts, "context", "left").select(
-            "sequence", "n", p.alias("p"),
-            (F.log10(p / F.col("expected")) - F.coalesce(F.log10("rest"), F.lit(0.0))).alias("factor"))
-    levels.append(known.withColumn("leaves", F.lit(0.0)))
-    factor = F.col("factor") + F.col("leaves")
-    return levels[0], [level.select("sequence", factor.alias("factor")).filter("factor != 0") for level in levels[1:]]
-
-
-def _tree_scores(docs: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """(key, more): the sum of all factors in the texts of each key."""
-    def occurrences(length: int) -> DataFrame:
-        def run(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
-            _, _, own, text = _sequences(data, offsets, length)
-            return pa.RecordBatch.from_arrays([pa.array(own), rows.column("key").take(pa.array(text))], ["sequence", "key"])
-
-        return buffers.map_slices(docs, run, "sequence long, key long")
-
-    sums = None
-    for length, level in enumerate(levels, 2):
-        part = stored(occurrences(length).join(level, "sequence").groupBy("key").agg(F.sum("factor").alias("more")), "factors")
-        sums = part if sums is None else sums.union(part)
-    return sums.groupBy("key").agg(F.sum("more").alias("more"))
+        known = stored(steps.join(contexts, "context", "left").select(
+            "sequence", "n", p.alias("p"), F.col("rest").isNotNull().alias("grown"),
+            (F.log10(p / F.col("expected")) - F.coalesce(F.log10("rest"), F.lit(0.0))).alias("factor")), "known")
+        free_shuffles(docs.sparkSession)
+    if known is not None:  # contexts could be longer still
+        last = known.select("sequence", "n", "factor")
+        factors = last if factors is None else factors.union(last)
+    return single, None if factors is None else stored(factors.filter("factor != 0"), "factors"), length
+
+
+def _frequent(factors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The up to ``IN_MEMORY`` most frequent sequences, sorted, and their factors."""
+    room, least = IN_MEMORY, None
+    for row in factors.groupBy(F.least("n", F.lit(IN_MEMORY)).alias("n")).count().orderBy(F.desc("n")).toLocalIterator():
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row.n
+    if least is None:
+        return np.zeros(0, np.int64), np.zeros(0)
+    top = factors.filter(F.col("n") >= least).select("sequence", "factor").toArrow()
+    order = np.argsort(top.column("sequence").to_numpy())
+    return top.column("sequence").to_numpy()[order], top.column("factor").to_numpy()[order]
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -133,8 +160,6 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     score (the tree's). Null and empty texts have the end only.
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    # Names a row by its content, so that all reads agree; rows repeated in full have one name and one score.
-    docs = docs.withColumn("key", F.xxhash64("doc_id", "text", "held_out"))
 
     def count(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
         found = buffers.words(data, offsets)
@@ -166,9 +191,13 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     chance = F.when(n > 0, (n - discount) / (train + 1)).otherwise(unseen)
     end = docs.sparkSession.range(1).select(F.lit(int(_END.view(np.int64))).alias("sequence"), F.lit(ends).cast("long").alias("n"))
     known = words.select(F.col("hash").alias("sequence"), "n").union(end).filter(n >= LEAST).withColumn("p", chance)
-    single, levels = _grow(docs.filter("not held_out"), known, max(train, 2))
+    single, factors, longest = _grow(docs.filter("not held_out"), known, max(train, 2))
     words = stored(words.join(single.select(F.col("sequence").alias("hash"), "leaves"), "hash", "left")
                    .fillna(0.0, ["leaves"]), "words")
+    if factors is None:
+        factors = known.select("sequence", "n", F.lit(0.0).alias("factor")).limit(0)
+    share = docs.sparkSession.sparkContext.broadcast
+    in_tree, near = share(bitmaps.as_array(factors, "sequence", factors.count())), share(_frequent(factors))
 
     frequent = F.col("everywhere") >= max(1, seen.everywhere * FREQUENT_SHARE)
     top = words.filter(frequent).toArrow()
@@ -176,6 +205,21 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     hashes, top_n, leaves = (top.column(c).to_numpy()[order] for c in ("hash", "n", "leaves"))
     top_n, leaves = np.append(top_n, 0), np.append(leaves, 0)  # the last is for words not in memory
 
+    def steps(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """Sum of the factors in memory for each text, and its other sequences that may be in the tree."""
+        total, left = np.zeros(len(offsets) - 1), [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for length in range(2, longest + 1):
+            _, _, own, text = _sequences(data, offsets, length)
+            maybe = bitmaps.may_hold(in_tree.value, own)
+            own, text = own[maybe], text[maybe]
+            at = _find(near.value[0], own)
+            hit = at >= 0
+            total += np.bincount(text[hit], near.value[1][at[hit]], len(total))
+            left.append((text[~hit], own[~hit]))
+        text, own = map(np.concatenate, zip(*left))
+        order = np.argsort(text, kind="stable")
+        return total, pa.ListArray.from_arrays(np.searchsorted(text[order], np.arange(len(offsets))).astype(np.int32), own[order])
+
     def score(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
         found = buffers.words(data, offsets)
         first, h = found.first, found.hashes.view(np.int64)
@@ -183,26 +227,28 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         n, hit = top_n[at], at >= 0
         rare = np.concatenate([[0], np.cumsum(~hit)])[first].astype(np.int32)
         p = np.where(hit, np.log10(alone(n)), 0) + leaves[at]
+        more, far = steps(data, offsets)
         return pa.RecordBatch.from_arrays(
-            [rows.column("doc_id"), rows.column("held_out"), rows.column("key"), pa.array(np.diff(first).astype(np.int64) + 1),
+            [rows.column("doc_id"), rows.column("held_out"), pa.array(np.diff(first).astype(np.int64) + 1),
              pa.array(buffers.sums(hit & (n > 0), first).astype(np.int64)), pa.array(buffers.sums(base(n) * hit, first)),
-             pa.array(buffers.sums(p, first)), pa.ListArray.from_arrays(rare, h[~hit])],
-            ["doc_id", "held_out", "key", "n_tokens", "known", "base", "tree", "rare"])
+             pa.array(buffers.sums(p, first) + more), pa.ListArray.from_arrays(rare, h[~hit]), far],
+            ["doc_id", "held_out", "n_tokens", "known", "base", "tree", "rare", "far"])
 
-    # The row's number is stored with it, so both reads below agree.
+    # The row's number is stored with it, so all reads below agree.
     texts = stored(buffers.map_slices(
         docs, score,
-        "doc_id long, held_out boolean, key long, n_tokens long, known long, base double, tree double, rare array<long>")
+        "doc_id long, held_out boolean, n_tokens long, known long, base double, tree double, rare array<long>, far array<long>")
         .withColumn("row", F.monotonically_increasing_id()), "texts")
+    free_shuffles(docs.sparkSession)
     others = (texts.select("row", F.explode("rare").alias("hash")).join(words.filter(~frequent), "hash")
               .groupBy("row").agg(
                   F.count_if(n > 0).alias("more_known"),
                   F.sum(F.log10((n + 0.5) / (train + 0.5 * (kinds + 1)))).alias("more_base"),
                   F.sum(F.log10(chance) + F.col("leaves")).alias("more_tree")))
+    far = (texts.select("row", F.explode("far").alias("sequence")).join(factors, "sequence")
+           .groupBy("row").agg(F.sum("factor").alias("factors")))
     plus = lambda a, b, c: F.col(a) + F.coalesce(b, F.lit(0)) + F.lit(c)
-    copies = texts.groupBy("key").count()
-    factors = _tree_scores(docs, levels).join(copies, "key").select("key", (F.col("more") / F.col("count")).alias("factors"))
-    return texts.drop("rare").join(others, "row", "left").join(factors, "key", "left").select(
+    return texts.drop("rare", "far").join(others, "row", "left").join(far, "row", "left").select(
         "doc_id", "held_out", "n_tokens", plus("known", "more_known", int(ends > 0)).alias("n_known"),
         F.lit(train).cast("long").alias("train_tokens"), plus("base", "more_base", float(base(ends))).alias("base_score"),
         (plus("tree", "more_tree", float(np.log10(alone(ends)))) + F.coalesce("factors", F.lit(0.0))).alias("score"))

@@ -76,4 +76,6 @@ def test_bitmaps_never_lose_a_member(spark, monkeypatch):
         maybe, no = {r.id for r in maybe.collect()}, [r.id for r in no.collect()]
         assert {i for i in range(-3000, 3000) if i % 10 == 0} <= maybe and len(maybe) + len(no) == 6001 and len(maybe) < 760
         rows = numbers.filter("h is not null").toPandas()
-        assert set(rows.id[bitmaps.may_hold(bitmaps.as_array(marks), rows.h.to_numpy())]) == maybe
+        bitmap = bitmaps.as_array(numbers.filter("id % 10 = 0"), "h", bits // 8)
+        assert {i for i in range(-3000, 3000) if i % 10 == 0} <= set(rows.id[bitmaps.may_hold(bitmap, rows.h.to_numpy())])
+        assert bitmaps.may_hold(bitmap, rows.h.to_numpy()).sum() < 760

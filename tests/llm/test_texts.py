@@ -179,6 +179,61 @@ def test_suffix_tree_beats_plain_frequencies(spark):
     assert suffix_tree.score_texts(docs.limit(0), F.lit(False)).count() == 0
 
 
+def plain_tree(texts, longest):
+    """log10 probability of a list of words under a tree learnt from ``texts`` in plain Python."""
+    seen = Counter(w for t in texts for w in t)
+    total, once, twice = sum(seen.values()), *(sum(n == k for w, n in seen.items() if w != "end") for k in (1, 2))
+    discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
+    alone = lambda w: (seen[w] - discount) / (total + 1) if seen[w] else (discount * len(seen) + 0.5) / (total + 1)
+    known, kept = {(w,): (n, True) for w, n in seen.items() if n >= suffix_tree.LEAST}, {}
+
+    def predict(word, history):
+        p = alone(word)
+        for k in range(1, len(history) + 1):
+            if history[-k:] in kept:
+                chances, rest = kept[history[-k:]]
+                p = chances.get(word, 0) + rest * p
+        return p
+
+    for length in range(1, longest + 1):
+        counts = Counter(tuple(t[i:i + length + 1]) for t in texts for i in range(len(t) - length))
+        steps = defaultdict(dict)
+        for x, n in counts.items():
+            if n >= suffix_tree.LEAST and x[:-1] in known and known.get(x[1:], (0, False))[1]:
+                steps[x[:-1]][x[-1]] = n
+        new = {}
+        for context, after in steps.items():
+            size = known[context][0]
+            chances = {w: (n - suffix_tree.DISCOUNT) / size for w, n in after.items()}
+            rest = max(1 - sum(chances.values()), 1e-9)
+            gain = sum(n * math.log(chances[w] / predict(w, context[1:])) for w, n in after.items())
+            if gain + max(size - sum(after.values()), 0) * math.log(rest) > len(after) * math.log(total) / 2:
+                new[context] = chances, rest
+        kept |= new
+        if not new:
+            break
+        known = {(*c, w): (n, c in new) for c, after in steps.items() for w, n in after.items()}
+    return kept, lambda words: sum(math.log10(predict(w, tuple(words[:i]))) for i, w in enumerate(words))
+
+
+@pytest.mark.parametrize(("longest", "in_memory"), [(6, 1 << 21), (6, 40), (2, 0)])
+def test_suffix_tree_equals_a_plain_one(spark, monkeypatch, longest, in_memory):
+    monkeypatch.setattr(suffix_tree, "LONGEST", longest)
+    monkeypatch.setattr(suffix_tree, "IN_MEMORY", in_memory)
+    rng, texts = random.Random(9), [["b"], [], ["new", "words"]]
+    follow = {(a, b, c): rng.choice("abc") for a in "abcde" for b in "abcde" for c in "abcde"}
+    for _ in range(300):
+        words = rng.choices("abc", k=3)
+        while len(words) < 50:  # the last three words mostly decide the next one
+            words.append(rng.choice("abcde") if rng.random() < 0.3 else follow[tuple(words[-3:])])
+        texts.append(words)
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    kept, plain = plain_tree([[*t, "end"] for i, t in enumerate(texts) if i % 3], longest)
+    assert max(map(len, kept)) == min(longest, 3) and len(kept) > 10
+    for r in suffix_tree.score_texts(df, F.col("doc_id") % 3 == 0).collect():
+        assert r.score == pytest.approx(plain([*texts[r.doc_id], "end"]))
+
+
 def test_suffix_tree_keeps_rare_steps_of_a_large_corpus(spark):
     pairs = [f"a{i} b{i}" for i in range(20_000)]  # each ten times among 400,000 words
     rng, rows = random.Random(8), []
