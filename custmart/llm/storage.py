@@ -13,7 +13,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once and read it back: lineage ends here, and lost executors lose nothing."""
     path = fresh_folder(df.sparkSession, purpose)
     df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.stored_at = path
+    return table
+
+
+def removed(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` returned. No result that is still to be computed may read them."""
+    for table in tables:
+        jvm = table.sparkSession.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(table.stored_at)
+        path.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def free_shuffles(spark: SparkSession) -> None:

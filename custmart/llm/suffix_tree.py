@@ -18,13 +18,15 @@ others out, and what is left is joined to the table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custmart.llm import bitmaps, buffers
-from custmart.llm.storage import free_shuffles, stored
+from custmart.llm.storage import free_shuffles, removed, stored
 
 # Words that a context can have at most; natural text rarely keeps one of more than three.
 LONGEST = 6
@@ -87,11 +89,13 @@ def _steps(docs: DataFrame, known: DataFrame, length: int) -> DataFrame:
     rotated = F.shiftleft(context, turn).bitwiseOR(F.shiftrightunsigned(context, 64 - turn))
     counts = stored(buffers.map_slices(docs, pairs, "context long, shorter long").groupBy("context", "shorter").agg(
         F.count("*").alias("n")).filter(F.col("n") >= LEAST), "counts")
-    free_shuffles(spark)
-    return stored(counts.join(known.select(F.col("sequence").alias("context"), F.col("n").alias("size")), "context")
+    steps = stored(counts.join(known.select(F.col("sequence").alias("context"), F.col("n").alias("size")), "context")
                   .join(known.filter("grown").select(F.col("sequence").alias("shorter"), F.col("p").alias("expected")), "shorter")
                   .select("context", rotated.bitwiseXOR(F.col("shorter")).alias("sequence"), "n", "expected",
                           ((F.col("n") - DISCOUNT) / F.col("size")).alias("chance"), "size"), "steps")
+    removed(counts)
+    free_shuffles(spark)
+    return steps
 
 
 def _contexts(steps: DataFrame, total: int) -> DataFrame:
@@ -109,31 +113,36 @@ def _leaving(known: DataFrame, contexts: DataFrame) -> DataFrame:
                       "sequence", "left").fillna(0.0, ["leaves"])
 
 
-def _grow(docs: DataFrame, words: DataFrame, total: int) -> tuple[DataFrame, DataFrame | None, int]:
-    """What words leave as contexts, the factors of longer sequences (sequence, n, factor), and the longest one's length."""
-    known, single, factors, length = words.withColumn("grown", F.lit(True)), None, None, 1
+def _grow(docs: DataFrame, words: DataFrame, total: int) -> tuple[DataFrame, list[DataFrame], int]:
+    """What words leave as contexts, tables of longer sequences' factors (sequence, n, factor), and the longest one's length."""
+    known, single, factors, length = words.withColumn("grown", F.lit(True)), None, [], 1
     while length <= LONGEST:
         steps = _steps(docs, known, length + 1)
         contexts = _contexts(steps, total)
         level = _leaving(known, contexts)
         if single is None:
-            single = level
+            single = stored(level, "words")
         else:
-            level = level.select("sequence", "n", (F.col("factor") + F.col("leaves")).alias("factor"))
-            factors = level if factors is None else factors.union(level)
-        known = None
-        if contexts.isEmpty():
-            break
-        length += 1
+            factors.append(_changing(level, F.col("factor") + F.col("leaves")))
+            removed(known)
         p = F.coalesce(F.col("chance") + F.col("rest") * F.col("expected"), F.col("expected"))
         known = stored(steps.join(contexts, "context", "left").select(
             "sequence", "n", p.alias("p"), F.col("rest").isNotNull().alias("grown"),
             (F.log10(p / F.col("expected")) - F.coalesce(F.log10("rest"), F.lit(0.0))).alias("factor")), "known")
+        deeper = not contexts.isEmpty()
+        removed(steps, contexts)
         free_shuffles(docs.sparkSession)
-    if known is not None:  # contexts could be longer still
-        last = known.select("sequence", "n", "factor")
-        factors = last if factors is None else factors.union(last)
-    return single, None if factors is None else stored(factors.filter("factor != 0"), "factors"), length
+        if not deeper:
+            break
+        length += 1
+    factors.append(_changing(known, F.col("factor")))
+    removed(known)
+    return single, factors, length
+
+
+def _changing(level: DataFrame, factor: Column) -> DataFrame:
+    """The sequences that change a probability."""
+    return stored(level.select("sequence", "n", factor.alias("factor")).filter("factor != 0"), "factors")
 
 
 def _frequent(factors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -191,11 +200,10 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     chance = F.when(n > 0, (n - discount) / (train + 1)).otherwise(unseen)
     end = docs.sparkSession.range(1).select(F.lit(int(_END.view(np.int64))).alias("sequence"), F.lit(ends).cast("long").alias("n"))
     known = words.select(F.col("hash").alias("sequence"), "n").union(end).filter(n >= LEAST).withColumn("p", chance)
-    single, factors, longest = _grow(docs.filter("not held_out"), known, max(train, 2))
+    single, levels, longest = _grow(docs.filter("not held_out"), known, max(train, 2))
+    factors = reduce(DataFrame.union, levels)
     words = stored(words.join(single.select(F.col("sequence").alias("hash"), "leaves"), "hash", "left")
                    .fillna(0.0, ["leaves"]), "words")
-    if factors is None:
-        factors = known.select("sequence", "n", F.lit(0.0).alias("factor")).limit(0)
     share = docs.sparkSession.sparkContext.broadcast
     in_tree, near = share(bitmaps.as_array(factors, "sequence", factors.count())), share(_frequent(factors))
 
@@ -212,6 +220,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
             _, _, own, text = _sequences(data, offsets, length)
             maybe = bitmaps.may_hold(in_tree.value, own)
             own, text = own[maybe], text[maybe]
+            order = np.argsort(own)  # a search in order stays in the processor's cache
+            own, text = own[order], text[order]
             at = _find(near.value[0], own)
             hit = at >= 0
             total += np.bincount(text[hit], near.value[1][at[hit]], len(total))
