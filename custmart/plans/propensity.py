@@ -8,13 +8,13 @@ share of insured holders.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custmart.config import RunParams
+from custmart.config import RunParams, fresh_folder
 from custmart.functions import parse_date_strict
 from custmart.operators import equi_join
 from custmart.plans.extracts import Tables
@@ -54,7 +54,10 @@ def insurance_propensity(t: Tables, params: RunParams) -> DataFrame:
         return classes.select("person_id", "has_insurance", F.lit(None).cast("double").alias("score"))
     inputs = [c for c in classes.columns if c not in ("person_id", "has_insurance")]
     hashed = FeatureHasher(numFeatures=FEATURES, inputCols=inputs, outputCol="features").transform(classes)
-    model = LogisticRegression(labelCol="has_insurance", regParam=PENALTY, maxIter=200, tol=1e-9,
-                               standardization=False).fit(hashed)
-    return model.transform(hashed).select(
+    path = fresh_folder(t["accounts"].sparkSession, "propensity")
+    LogisticRegression(labelCol="has_insurance", regParam=PENALTY, maxIter=200, tol=1e-9,
+                       standardization=False).fit(hashed).save(path)
+    # A stored model comes back without its training summary, whose session could not be sent to executors
+    # after a job in it had observed metrics.
+    return LogisticRegressionModel.load(path).transform(hashed).select(
         "person_id", "has_insurance", vector_to_array("probability")[1].alias("score"))

@@ -7,6 +7,7 @@ import decimal
 import random
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from custmart.config import RunParams
@@ -160,6 +161,10 @@ def test_the_worst_buyers_score_one_and_ties_score_equal(spark):
 
 
 def test_propensity_follows_what_insurance_depends_on(spark):
+    # Jobs in the same session may have observed metrics before.
+    seen = Observation("before")
+    spark.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get["rows"] == 3
     tables, rng = person_tables(spark), random.Random(5)
     people = [(n, rng.choice(["1970", "1985", "2000"]), rng.randrange(4)) for n in range(400)]
     insured = [n for n, year, luck in people if year == "1985" and luck]
