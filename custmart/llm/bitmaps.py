@@ -50,6 +50,13 @@ def as_array(members: DataFrame, column: str, count: int) -> np.ndarray:
     return out
 
 
+def of_numbers(numbers: np.ndarray) -> np.ndarray:
+    """A bitmap of numbers that are in memory, for ``may_hold``."""
+    bits = np.zeros(max(_EACH, 1 << (8 * len(numbers)).bit_length()), bool)
+    bits[numbers & (len(bits) - 1)] = True
+    return np.packbits(bits, bitorder="little")
+
+
 def may_hold(bits: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     """Whether each number's bit is set."""
     place = numbers.astype(np.int64, copy=False) & (8 * len(bits) - 1)

@@ -109,11 +109,11 @@ def sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def map_slices(df: DataFrame, fn: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], pa.RecordBatch],
-               schema: str, column: str = "text") -> DataFrame:
+               schema: str, column: str = "text", limit: int = SLICE_BYTES) -> DataFrame:
     """Apply ``fn`` to the texts of ``df``, a bounded run of rows at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, column):
+            for part in text_slices(batch, column, limit):
                 yield fn(*part)
 
     return df.mapInArrow(run, schema)

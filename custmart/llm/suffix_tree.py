@@ -12,16 +12,20 @@ takes from the seen ones. Each word is predicted by the longest state that fits.
 The tree is a stored table, so it grows with the corpus: every sequence that
 occurs ``LEAST`` times after a kept context is a step, at any size. A word's
 probability is a product of factors that each depend on one sequence ending
-there. Texts look the most frequent sequences up in memory; bitmaps rule most
-others out, and what is left is joined to the table.
+there. Words are hashed once and stored. Sequences of them move in packed
+buckets, by ranges of their hashes: to be counted, and to meet their factors.
+Bitmaps rule most of those out that can't matter, and texts look the most
+frequent ones up in memory, so no bucket gathers a hot sequence.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +41,10 @@ DISCOUNT = 0.5
 FREQUENT_SHARE = 1e-6
 # Sequences whose factors are known in memory.
 IN_MEMORY = 1 << 21
+# Sequences that one bucket holds on average; a task has one bucket in memory at a time.
+IN_BUCKET = 1 << 21
+# Bytes of word hashes handled at once.
+RUN_BYTES = 1 << 23
 # Stands for the end of a text.
 _END = np.uint64(0x5851F42D4C957F2D)
 
@@ -49,24 +57,99 @@ def _find(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(table[at] == values, at, -1)
 
 
-def _turn(length: int) -> int:
-    """Bits by which the first part's hash is rotated in that of a sequence; it differs by length, so no word cancels out."""
-    return 13 * length % 64
+def _packed(values: np.ndarray, first: np.ndarray) -> pa.Array:
+    """Runs of values, each as one binary; ``first`` has where each starts, and an end."""
+    ends = (first * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(first) - 1, [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def _sequences(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(x.as_buffer(), kind) for x in column)])
+
+
+def _tokens(docs: DataFrame) -> DataFrame:
+    """Each text as the hashes of its words and an end, with a number for its row."""
+    def hashed(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+        found = buffers.words(data, offsets)
+        own = np.insert(found.hashes, found.first[1:], _END)
+        return pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("held_out"),
+                                           _packed(own, found.first + np.arange(len(found.first)))], ["doc_id", "held_out", "words"])
+
+    return stored(buffers.map_slices(docs, hashed, "doc_id long, held_out boolean, words binary")
+                  .withColumn("row", F.monotonically_increasing_id()), "tokens")
+
+
+def _map_tokens(tokens: DataFrame, fn: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
+    """Apply ``fn`` to runs of rows, their tokens, and the first token of each row (with an end)."""
+    return buffers.map_slices(tokens, lambda rows, data, offsets: fn(rows, data.view(np.uint64), offsets // 8),
+                              schema, "words", RUN_BYTES)
+
+
+def _joined(context: np.ndarray, shorter: np.ndarray, length: int) -> np.ndarray:
+    """Hash of a sequence from those without its last and without its first token.
+
+    The first is rotated, by other bits for each length, so no word cancels out.
+    """
+    turn = 13 * length % 64
+    return (context << np.uint64(turn) | context >> np.uint64(64 - turn)) ^ shorter
+
+
+def _sequences(own: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Of every sequence of ``length`` tokens: hashes without its last and without its first token, its own, and its text."""
-    found = buffers.words(data, offsets)
-    own = np.insert(found.hashes, found.first[1:], _END)
-    text = np.repeat(np.arange(len(offsets) - 1), np.diff(found.first) + 1)
+    text = buffers.owners(first)
     for n in range(2, length + 1):
         context, shorter = own[:-1], own[1:]
-        own = (context << np.uint64(_turn(n)) | context >> np.uint64(64 - _turn(n))) ^ shorter
+        own = _joined(context, shorter, n)
     inside = text[length - 1:] == text[:max(len(text) - length + 1, 0)]
-    return (*(x[inside].view(np.int64) for x in (context, shorter, own)), text[length - 1:][inside])
+    return context[inside], shorter[inside], own[inside], text[length - 1:][inside]
+
+
+def _bucket(sequence: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each hash; ``_bucket_of`` is the same for columns."""
+    return ((sequence >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+
+
+def _bucket_of(sequence: str, buckets: int) -> Column:
+    return F.shiftrightunsigned(F.shiftrightunsigned(sequence, 32) * F.lit(buckets).cast("long"), 32).cast("int")
 
 
-def _steps(docs: DataFrame, known: DataFrame, length: int) -> DataFrame:
+def _runs(bucket: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, and the end."""
+    return np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
+
+
+def _counts(tokens: DataFrame, length: int, contexts: np.ndarray, grown: np.ndarray, buckets: int) -> DataFrame:
+    """Sequences of ``length`` tokens that occur ``LEAST`` times, of those whose parts the two bitmaps may hold."""
+    share = tokens.sparkSession.sparkContext.broadcast
+    contexts, grown = share(contexts), share(grown)
+
+    def collect(rows: pa.RecordBatch, own: np.ndarray, first: np.ndarray) -> pa.RecordBatch:
+        context, shorter, own, _ = _sequences(own, first, length)
+        maybe = np.flatnonzero(bitmaps.may_hold(grown.value, shorter.view(np.int64)))
+        maybe = maybe[bitmaps.may_hold(contexts.value, context[maybe].view(np.int64))]
+        own, at, n = np.unique(own[maybe], return_index=True, return_counts=True)
+        bucket, at = _bucket(own, buckets), maybe[at]
+        runs = _runs(bucket)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(bucket[runs[:-1]]), _packed(context[at], runs), _packed(shorter[at], runs), _packed(n.astype(np.int32), runs)],
+            ["bucket", "context", "shorter", "n"])
+
+    def count(rows: pa.Table) -> pa.Table:
+        context, shorter = (_unpacked(rows.column(c), np.uint64) for c in ("context", "shorter"))
+        own = _joined(context, shorter, length)
+        order = np.argsort(own)
+        own = own[order]
+        new = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+        n = np.add.reduceat(_unpacked(rows.column("n"), np.int32)[order].astype(np.int64), new)
+        new, n = new[n >= LEAST], n[n >= LEAST]
+        return pa.table([*(x.view(np.int64) for x in (context[order[new]], shorter[order[new]], own[new])), n],
+                        ["context", "shorter", "sequence", "n"])
+
+    return _map_tokens(tokens, collect, "bucket int, context binary, shorter binary, n binary").groupBy("bucket").applyInArrow(
+        count, "context long, shorter long, sequence long, n long")
+
+
+def _steps(tokens: DataFrame, known: DataFrame, length: int, buckets: int) -> DataFrame:
     """Repeated sequences of ``length`` tokens, with their context's size and what the shorter context predicts.
 
     ``known`` has the repeated sequences one shorter (sequence, n, p), and whether each is ``grown``, i.e. its
@@ -74,27 +157,14 @@ def _steps(docs: DataFrame, known: DataFrame, length: int) -> DataFrame:
     sequences that occur once before they are counted.
     """
     size = known.agg(F.count("*").alias("all"), F.count_if("grown").alias("grown")).first()
-    spark = docs.sparkSession
-    contexts = spark.sparkContext.broadcast(bitmaps.as_array(known, "sequence", size.all))
-    grown = spark.sparkContext.broadcast(bitmaps.as_array(known.filter("grown"), "sequence", size.grown))
-
-    def pairs(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
-        context, shorter, _, _ = _sequences(data, offsets, length)
-        maybe = bitmaps.may_hold(grown.value, shorter)
-        context, shorter = context[maybe], shorter[maybe]
-        maybe = bitmaps.may_hold(contexts.value, context)
-        return pa.RecordBatch.from_arrays([pa.array(context[maybe]), pa.array(shorter[maybe])], ["context", "shorter"])
-
-    turn, context = _turn(length), F.col("context")
-    rotated = F.shiftleft(context, turn).bitwiseOR(F.shiftrightunsigned(context, 64 - turn))
-    counts = stored(buffers.map_slices(docs, pairs, "context long, shorter long").groupBy("context", "shorter").agg(
-        F.count("*").alias("n")).filter(F.col("n") >= LEAST), "counts")
+    counts = stored(_counts(tokens, length, bitmaps.as_array(known, "sequence", size.all),
+                            bitmaps.as_array(known.filter("grown"), "sequence", size.grown), buckets), "counts")
     steps = stored(counts.join(known.select(F.col("sequence").alias("context"), F.col("n").alias("size")), "context")
                   .join(known.filter("grown").select(F.col("sequence").alias("shorter"), F.col("p").alias("expected")), "shorter")
-                  .select("context", rotated.bitwiseXOR(F.col("shorter")).alias("sequence"), "n", "expected",
+                  .select("context", "sequence", "n", "expected",
                           ((F.col("n") - DISCOUNT) / F.col("size")).alias("chance"), "size"), "steps")
     removed(counts)
-    free_shuffles(spark)
+    free_shuffles(tokens.sparkSession)
     return steps
 
 
@@ -113,11 +183,11 @@ def _leaving(known: DataFrame, contexts: DataFrame) -> DataFrame:
                       "sequence", "left").fillna(0.0, ["leaves"])
 
 
-def _grow(docs: DataFrame, words: DataFrame, total: int) -> tuple[DataFrame, list[DataFrame], int]:
+def _grow(tokens: DataFrame, words: DataFrame, total: int, buckets: int) -> tuple[DataFrame, list[DataFrame], int]:
     """What words leave as contexts, tables of longer sequences' factors (sequence, n, factor), and the longest one's length."""
     known, single, factors, length = words.withColumn("grown", F.lit(True)), None, [], 1
     while length <= LONGEST:
-        steps = _steps(docs, known, length + 1)
+        steps = _steps(tokens, known, length + 1, buckets)
         contexts = _contexts(steps, total)
         level = _leaving(known, contexts)
         if single is None:
@@ -131,7 +201,7 @@ def _grow(docs: DataFrame, words: DataFrame, total: int) -> tuple[DataFrame, lis
             (F.log10(p / F.col("expected")) - F.coalesce(F.log10("rest"), F.lit(0.0))).alias("factor")), "known")
         deeper = not contexts.isEmpty()
         removed(steps, contexts)
-        free_shuffles(docs.sparkSession)
+        free_shuffles(tokens.sparkSession)
         if not deeper:
             break
         length += 1
@@ -160,6 +230,51 @@ def _frequent(factors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return top.column("sequence").to_numpy()[order], top.column("factor").to_numpy()[order]
 
 
+def _far_factors(tokens: DataFrame, factors: DataFrame, lengths: range, near: Broadcast, buckets: int) -> DataFrame:
+    """(row, factors): sum of the factors of each row's sequences of some lengths, without those that are ``near``."""
+    share = tokens.sparkSession.sparkContext.broadcast
+    in_tree = share(bitmaps.as_array(factors, "sequence", factors.count()))
+
+    def collect(rows: pa.RecordBatch, own: np.ndarray, first: np.ndarray) -> pa.RecordBatch:
+        found = [_in_tree(own, first, length, in_tree.value, near.value[0]) for length in lengths]
+        own, text = (np.concatenate([x[i][x[2] < 0] for x in found]) for i in (0, 1))
+        bucket = _bucket(own.view(np.uint64), buckets)
+        order = np.lexsort((text, bucket))
+        bucket, text = bucket[order], text[order]
+        runs = _runs(bucket)
+        texts = _runs(bucket.astype(np.int64) * len(rows) + text)
+        at = np.searchsorted(texts, runs)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(bucket[runs[:-1]]), _packed(own[order], runs),
+             _packed(rows.column("row").to_numpy()[text[texts[:-1]]], at), _packed(np.diff(texts).astype(np.int32), at)],
+            ["bucket", "sequences", "rows", "n"])
+
+    def look_up(occurring: pa.Table, known: pa.Table) -> pa.Table:
+        sequences, rows, n = (_unpacked(occurring.column(c), kind) for c, kind in
+                              (("sequences", np.int64), ("rows", np.int64), ("n", np.int32)))
+        table, factor = (known.column(c).to_numpy() for c in ("sequence", "factor"))
+        order = np.argsort(table)
+        at = _find(table[order], sequences)
+        found = np.where(at >= 0, np.append(factor[order], 0)[at], 0)
+        return pa.table([rows, buffers.sums(found, np.cumsum([0, *n]))], ["row", "factors"])
+
+    known = factors.select(_bucket_of("sequence", buckets).alias("bucket"), "sequence", "factor")
+    return (_map_tokens(tokens, collect, "bucket int, sequences binary, rows binary, n binary").groupBy("bucket")
+            .cogroup(known.groupBy("bucket")).applyInArrow(look_up, "row long, factors double")
+            .groupBy("row").agg(F.sum("factors").alias("factors")))
+
+
+def _in_tree(own: np.ndarray, first: np.ndarray, length: int, members: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sequences of ``length`` that may be ``members`` of a bitmap: hash, text and place in the table ``near`` (-1: none)."""
+    _, _, own, text = _sequences(own, first, length)
+    own = own.view(np.int64)
+    maybe = bitmaps.may_hold(members, own)
+    own, text = own[maybe], text[maybe]
+    order = np.argsort(own)  # a search in order stays in the processor's cache
+    own, text = own[order], text[order]
+    return own, text, _find(near, own)
+
+
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """log10 probabilities of all rows of ``docs`` (doc_id, text) under a tree learnt from those not ``held_out``.
 
@@ -168,22 +283,22 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     train_tokens, base_score (each token by its frequency plus a half) and
     score (the tree's). Null and empty texts have the end only.
     """
-    docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    tokens = _tokens(docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out")))
 
-    def count(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
-        found = buffers.words(data, offsets)
-        learnt = ~rows.column("held_out").to_numpy(zero_copy_only=False)[buffers.owners(found.first)]
-        hashes, number, n = np.unique(found.hashes.view(np.int64), return_inverse=True, return_counts=True)
+    def count(rows: pa.RecordBatch, own: np.ndarray, first: np.ndarray) -> pa.RecordBatch:
+        learnt = ~rows.column("held_out").to_numpy(zero_copy_only=False)[buffers.owners(first)]
+        word = own != _END
+        hashes, number, n = np.unique(own[word].view(np.int64), return_inverse=True, return_counts=True)
         return pa.RecordBatch.from_arrays(
-            [pa.array(hashes), pa.array(np.bincount(number, learnt, len(hashes)).astype(np.int64)), pa.array(n, pa.int64())],
+            [pa.array(hashes), pa.array(np.bincount(number, learnt[word], len(hashes)).astype(np.int64)), pa.array(n, pa.int64())],
             ["hash", "n", "everywhere"])
 
-    words = stored(buffers.map_slices(docs, count, "hash long, n long, everywhere long").groupBy("hash").agg(
+    words = stored(_map_tokens(tokens, count, "hash long, n long, everywhere long").groupBy("hash").agg(
         F.sum("n").alias("n"), F.sum("everywhere").alias("everywhere")), "words")
     zero = lambda c: F.coalesce(F.sum(c), F.lit(0))
     seen = words.agg(zero("n").alias("n"), F.count_if(F.col("n") > 0).alias("kinds"), zero("everywhere").alias("everywhere"),
                      F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
-    ends = docs.filter("not held_out").count()
+    ends = tokens.filter("not held_out").count()
     train = seen.n + ends
     kinds = seen.kinds + (ends > 0)
     # A new word is as likely as the share that discounting each seen word leaves over.
@@ -198,14 +313,18 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     n = F.col("n")
     chance = F.when(n > 0, (n - discount) / (train + 1)).otherwise(unseen)
-    end = docs.sparkSession.range(1).select(F.lit(int(_END.view(np.int64))).alias("sequence"), F.lit(ends).cast("long").alias("n"))
+    spark = docs.sparkSession
+    end = spark.range(1).select(F.lit(int(_END.view(np.int64))).alias("sequence"), F.lit(ends).cast("long").alias("n"))
     known = words.select(F.col("hash").alias("sequence"), "n").union(end).filter(n >= LEAST).withColumn("p", chance)
-    single, levels, longest = _grow(docs.filter("not held_out"), known, max(train, 2))
+    buckets = 1 + seen.everywhere // IN_BUCKET
+    single, levels, longest = _grow(tokens.filter("not held_out"), known, max(train, 2), buckets)
     factors = reduce(DataFrame.union, levels)
-    words = stored(words.join(single.select(F.col("sequence").alias("hash"), "leaves"), "hash", "left")
-                   .fillna(0.0, ["leaves"]), "words")
-    share = docs.sparkSession.sparkContext.broadcast
-    in_tree, near = share(bitmaps.as_array(factors, "sequence", factors.count())), share(_frequent(factors))
+    counted, words = words, stored(words.join(single.select(F.col("sequence").alias("hash"), "leaves"), "hash", "left")
+                                   .fillna(0.0, ["leaves"]), "words")
+    removed(counted, single)
+    share = spark.sparkContext.broadcast
+    near = share(_frequent(factors))
+    in_near = share(bitmaps.of_numbers(near.value[0]))
 
     frequent = F.col("everywhere") >= max(1, seen.everywhere * FREQUENT_SHARE)
     top = words.filter(frequent).toArrow()
@@ -213,52 +332,40 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     hashes, top_n, leaves = (top.column(c).to_numpy()[order] for c in ("hash", "n", "leaves"))
     top_n, leaves = np.append(top_n, 0), np.append(leaves, 0)  # the last is for words not in memory
 
-    def steps(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-        """Sum of the factors in memory for each text, and its other sequences that may be in the tree."""
-        total, left = np.zeros(len(offsets) - 1), [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    def score(rows: pa.RecordBatch, own: np.ndarray, first: np.ndarray) -> pa.RecordBatch:
+        more = np.zeros(len(rows))
         for length in range(2, longest + 1):
-            _, _, own, text = _sequences(data, offsets, length)
-            maybe = bitmaps.may_hold(in_tree.value, own)
-            own, text = own[maybe], text[maybe]
-            order = np.argsort(own)  # a search in order stays in the processor's cache
-            own, text = own[order], text[order]
-            at = _find(near.value[0], own)
-            hit = at >= 0
-            total += np.bincount(text[hit], near.value[1][at[hit]], len(total))
-            left.append((text[~hit], own[~hit]))
-        text, own = map(np.concatenate, zip(*left))
-        order = np.argsort(text, kind="stable")
-        return total, pa.ListArray.from_arrays(np.searchsorted(text[order], np.arange(len(offsets))).astype(np.int32), own[order])
-
-    def score(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
-        found = buffers.words(data, offsets)
-        first, h = found.first, found.hashes.view(np.int64)
+            _, text, at = _in_tree(own, first, length, in_near.value, near.value[0])
+            more += np.bincount(text[at >= 0], near.value[1][at[at >= 0]], len(rows))
+        word = own != _END
+        h, first = own[word].view(np.int64), first - np.arange(len(first))
         at = _find(hashes, h)
         n, hit = top_n[at], at >= 0
         rare = np.concatenate([[0], np.cumsum(~hit)])[first].astype(np.int32)
         p = np.where(hit, np.log10(alone(n)), 0) + leaves[at]
-        more, far = steps(data, offsets)
         return pa.RecordBatch.from_arrays(
-            [rows.column("doc_id"), rows.column("held_out"), pa.array(np.diff(first).astype(np.int64) + 1),
+            [rows.column("row"), rows.column("doc_id"), rows.column("held_out"), pa.array(np.diff(first).astype(np.int64) + 1),
              pa.array(buffers.sums(hit & (n > 0), first).astype(np.int64)), pa.array(buffers.sums(base(n) * hit, first)),
-             pa.array(buffers.sums(p, first) + more), pa.ListArray.from_arrays(rare, h[~hit]), far],
-            ["doc_id", "held_out", "n_tokens", "known", "base", "tree", "rare", "far"])
-
-    # The row's number is stored with it, so all reads below agree.
-    texts = stored(buffers.map_slices(
-        docs, score,
-        "doc_id long, held_out boolean, n_tokens long, known long, base double, tree double, rare array<long>, far array<long>")
-        .withColumn("row", F.monotonically_increasing_id()), "texts")
-    free_shuffles(docs.sparkSession)
+             pa.array(buffers.sums(p, first) + more), pa.ListArray.from_arrays(rare, h[~hit])],
+            ["row", "doc_id", "held_out", "n_tokens", "known", "base", "tree", "rare"])
+
+    texts = stored(_map_tokens(
+        tokens, score,
+        "row long, doc_id long, held_out boolean, n_tokens long, known long, base double, tree double, rare array<long>"), "texts")
+    far = []
+    for lengths, some in ((range(2, 3), levels[:1]), (range(3, longest + 1), levels[1:])):
+        if lengths and some:
+            far.append(stored(_far_factors(tokens, reduce(DataFrame.union, some), lengths, near, buckets), "far"))
+            free_shuffles(spark)
+    removed(tokens, *levels)
     others = (texts.select("row", F.explode("rare").alias("hash")).join(words.filter(~frequent), "hash")
               .groupBy("row").agg(
                   F.count_if(n > 0).alias("more_known"),
                   F.sum(F.log10((n + 0.5) / (train + 0.5 * (kinds + 1)))).alias("more_base"),
                   F.sum(F.log10(chance) + F.col("leaves")).alias("more_tree")))
-    far = (texts.select("row", F.explode("far").alias("sequence")).join(factors, "sequence")
-           .groupBy("row").agg(F.sum("factor").alias("factors")))
+    far = reduce(DataFrame.union, far).groupBy("row").agg(F.sum("factors").alias("factors"))
     plus = lambda a, b, c: F.col(a) + F.coalesce(b, F.lit(0)) + F.lit(c)
-    return texts.drop("rare", "far").join(others, "row", "left").join(far, "row", "left").select(
+    return texts.drop("rare").join(others, "row", "left").join(far, "row", "left").select(
         "doc_id", "held_out", "n_tokens", plus("known", "more_known", int(ends > 0)).alias("n_known"),
         F.lit(train).cast("long").alias("train_tokens"), plus("base", "more_base", float(base(ends))).alias("base_score"),
         (plus("tree", "more_tree", float(np.log10(alone(ends)))) + F.coalesce("factors", F.lit(0.0))).alias("score"))
