@@ -149,6 +149,13 @@ def _counts(tokens: DataFrame, length: int, contexts: np.ndarray, grown: np.ndar
         count, "context long, shorter long, sequence long, n long")
 
 
+def _settled(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` as a stored table, without the shuffle files that it took, so that the disks hold one step's at a time."""
+    table = stored(df, purpose)
+    free_shuffles(df.sparkSession)
+    return table
+
+
 def _steps(tokens: DataFrame, known: DataFrame, length: int, buckets: int) -> DataFrame:
     """Repeated sequences of ``length`` tokens, with their context's size and what the shorter context predicts.
 
@@ -157,14 +164,14 @@ def _steps(tokens: DataFrame, known: DataFrame, length: int, buckets: int) -> Da
     sequences that occur once before they are counted.
     """
     size = known.agg(F.count("*").alias("all"), F.count_if("grown").alias("grown")).first()
-    counts = stored(_counts(tokens, length, bitmaps.as_array(known, "sequence", size.all),
-                            bitmaps.as_array(known.filter("grown"), "sequence", size.grown), buckets), "counts")
-    steps = stored(counts.join(known.select(F.col("sequence").alias("context"), F.col("n").alias("size")), "context")
-                  .join(known.filter("grown").select(F.col("sequence").alias("shorter"), F.col("p").alias("expected")), "shorter")
-                  .select("context", "sequence", "n", "expected",
-                          ((F.col("n") - DISCOUNT) / F.col("size")).alias("chance"), "size"), "steps")
+    counts = _settled(_counts(tokens, length, bitmaps.as_array(known, "sequence", size.all),
+                              bitmaps.as_array(known.filter("grown"), "sequence", size.grown), buckets), "counts")
+    sized = _settled(counts.join(known.select(F.col("sequence").alias("context"), F.col("n").alias("size")), "context"), "sized")
     removed(counts)
-    free_shuffles(tokens.sparkSession)
+    steps = _settled(sized.join(known.filter("grown").select(F.col("sequence").alias("shorter"), F.col("p").alias("expected")), "shorter")
+                     .select("context", "sequence", "n", "expected",
+                             ((F.col("n") - DISCOUNT) / F.col("size")).alias("chance"), "size"), "steps")
+    removed(sized)
     return steps
 
 
@@ -173,8 +180,8 @@ def _contexts(steps: DataFrame, total: int) -> DataFrame:
     rest = F.greatest(1 - F.sum("chance"), F.lit(1e-9))
     others = F.greatest(F.first("size") - F.sum("n"), F.lit(0))
     gain = F.sum(F.col("n") * F.log(F.col("chance") / F.col("expected"))) + others * F.log(rest)
-    return stored(steps.groupBy("context").agg(rest.alias("rest"), gain.alias("gain"), F.count("*").alias("steps"))
-                  .filter(F.col("gain") > F.col("steps") * float(np.log(total) / 2)).select("context", "rest"), "contexts")
+    return _settled(steps.groupBy("context").agg(rest.alias("rest"), gain.alias("gain"), F.count("*").alias("steps"))
+                    .filter(F.col("gain") > F.col("steps") * float(np.log(total) / 2)).select("context", "rest"), "contexts")
 
 
 def _leaving(known: DataFrame, contexts: DataFrame) -> DataFrame:
@@ -196,12 +203,11 @@ def _grow(tokens: DataFrame, words: DataFrame, total: int, buckets: int) -> tupl
             factors.append(_changing(level, F.col("factor") + F.col("leaves")))
             removed(known)
         p = F.coalesce(F.col("chance") + F.col("rest") * F.col("expected"), F.col("expected"))
-        known = stored(steps.join(contexts, "context", "left").select(
+        known = _settled(steps.join(contexts, "context", "left").select(
             "sequence", "n", p.alias("p"), F.col("rest").isNotNull().alias("grown"),
             (F.log10(p / F.col("expected")) - F.coalesce(F.log10("rest"), F.lit(0.0))).alias("factor")), "known")
         deeper = not contexts.isEmpty()
         removed(steps, contexts)
-        free_shuffles(tokens.sparkSession)
         if not deeper:
             break
         length += 1
@@ -355,8 +361,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     far = []
     for lengths, some in ((range(2, 3), levels[:1]), (range(3, longest + 1), levels[1:])):
         if lengths and some:
-            far.append(stored(_far_factors(tokens, reduce(DataFrame.union, some), lengths, near, buckets), "far"))
-            free_shuffles(spark)
+            far.append(_settled(_far_factors(tokens, reduce(DataFrame.union, some), lengths, near, buckets), "far"))
     removed(tokens, *levels)
     others = (texts.select("row", F.explode("rare").alias("hash")).join(words.filter(~frequent), "hash")
               .groupBy("row").agg(
