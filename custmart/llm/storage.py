@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,7 +31,10 @@ def free_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps now.
 
     It does so once the JVM has collected their handles, which by default may
-    take half an hour, while a job of many large steps fills the disks.
+    take half an hour, while a job of many large steps fills the disks. The last
+    step's handles are only freed by a second collection, a moment after the first.
     """
     gc.collect()
     spark.sparkContext._jvm.System.gc()
+    time.sleep(0.3)
+    spark.sparkContext._jvm.System.gc()
