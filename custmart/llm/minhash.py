@@ -7,9 +7,12 @@
 2. Nodes that share a band key form candidate groups: connected components of
    links from each node to the smallest node under its key.
 3. Within a group, signatures that agree too little for the threshold rule a
-   pair out; the others are compared on their whole sets. Groups of more than
-   ``BLOCK`` texts or ``BLOCK_BYTES`` are compared block by block, in as many tasks as there are pairs
-   of blocks, and each comparison returns one link per node, never all pairs.
+   pair out; the others are compared on their whole sets. Each comparison
+   returns one link per node, never all pairs. Groups of more than ``BLOCK``
+   texts or ``BLOCK_BYTES`` are dealt into blocks. Every block first meets one
+   of them, which joins most copies of a text to one class. Only texts outside
+   their group's largest class then meet all other blocks, so the work grows
+   with the group, times the blocks that such texts fill.
 4. Components of the confirmed links give each text its class.
 
 At a similarity of exactly 0.85 a pair shares no band key with probability
@@ -18,6 +21,9 @@ At a similarity of exactly 0.85 a pair shares no band key with probability
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -96,7 +102,7 @@ def _sketch(size: int):
 
 
 def _confirm(size: int, percent: int):
-    """Links of one candidate group: each node with the smallest one it is connected to here."""
+    """Links of one pair of blocks: each node with the smallest one it is connected to here. Nodes of one ``class`` already are."""
     least = percent / 100 - 6 * (percent * (100 - percent) / 1e4 / len(_ADD)) ** 0.5  # six deviations below
 
     def confirm(table: pa.Table) -> pa.Table:
@@ -109,8 +115,11 @@ def _confirm(size: int, percent: int):
         marks = signatures(sets, at)
         codes = np.unique(sets, return_inverse=True)[1]
         held = np.zeros(len(codes), np.int32)
-        label = np.arange(len(nodes))
-        members = {i: [i] for i in range(len(nodes))}
+        _, smallest, known = np.unique(table.column("class").to_numpy()[keep], return_index=True, return_inverse=True)
+        label = smallest[known]
+        members = defaultdict(list)
+        for i, c in enumerate(label.tolist()):
+            members[c].append(i)
         waiting = dict.fromkeys(range(len(nodes)))
         while len(members) > 1:
             # Labels are final once all classes but the largest were compared with everything outside them.
@@ -143,6 +152,45 @@ def _key(column: str) -> Column:
     return F.coalesce(column, F.lit(2**63 - 1)).alias("key")
 
 
+def _blocks(texts: Column, size: Column) -> Column:
+    """Blocks that hold so many texts of so many bytes in all."""
+    return F.least(texts, F.ceil(F.greatest(texts / F.lit(BLOCK), size / F.lit(BLOCK_BYTES)))).cast("int")
+
+
+def _links(docs: DataFrame, dealt: DataFrame, confirm: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Links (a, b) between texts that meet in a pair of blocks.
+
+    ``dealt`` has a row per node: the copy of its text to read (key, digest), its group (component), its ``class``
+    so far, its ``block``, and the ``others`` that this block meets.
+    """
+    # Few texts have a candidate; the others stay where they are. One kind of join serves all sizes.
+    wanted = bitmaps.split(docs.select(_key("doc_id"), "digest", "text"), F.col("digest"), bitmaps.marks(dealt, F.col("digest")))[0]
+    texts = wanted.join(dealt.select("node", "key", "digest").hint("merge"), ["key", "digest"])
+    pairs = dealt.select("node", "component", "class", "block", F.explode("others").alias("other")).select(
+        "node", "component", "class", F.least("block", "other").alias("lo"), F.greatest("block", "other").alias("hi"))
+    return (pairs.join(texts, "node").select("node", "text", "class", "component", "lo", "hi")
+            .groupBy("component", "lo", "hi").applyInArrow(confirm, "a long, b long"))
+
+
+def _still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Groups with several classes after ``links``, dealt so that all texts outside the largest class meet all others."""
+    classes = connected_components(links).withColumnRenamed("component", "class")
+    members = stored(members.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node")), "classes")
+    sizes = members.groupBy("component", "class").agg(F.count("*").alias("texts"), F.sum("bytes").alias("bytes"))
+    largest = sizes.groupBy("component").agg(F.max_by("class", F.struct("texts", "class")).alias("largest"))
+    apart = F.col("class") != F.col("largest")
+
+    def blocks(which: Column) -> Column:
+        return _blocks(*[F.sum(F.when(which, F.col(c)).otherwise(0)) for c in ("texts", "bytes")])
+
+    sides = sizes.join(largest, "component").groupBy("component", "largest").agg(
+        blocks(~apart).alias("inside"), blocks(apart).alias("outside")).filter("outside > 0")
+    place, last = F.xxhash64("node"), F.col("inside") + F.col("outside") - 1
+    return members.join(sides, "component").withColumns({
+        "block": F.when(apart, F.col("inside") + F.pmod(place, "outside")).otherwise(F.pmod(place, "inside")).cast("int"),
+        "others": F.sequence(F.when(apart, 0).otherwise(F.col("inside")), last)})
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, kept.
 
@@ -170,21 +218,19 @@ def _classes(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     groups = connected_components(keyed.join(smallest, "band").select(F.col("node").alias("a"), "b"))
     members = stored(nodes.join(groups, "node").select("node", "component", "copy.*"), "groups")
 
-    # Position within the group, dealt into blocks of bounded size; a group of one block is one task's work.
-    count = F.count("*")
-    sizes = members.groupBy("component").agg(F.least(count, F.ceil(F.greatest(
-        count / F.lit(BLOCK), F.sum("bytes") / F.lit(BLOCK_BYTES)))).cast("int").alias("blocks"))
-    dealt = members.select("node", "component").join(sizes, "component").withColumn(
-        "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    pairs = dealt.select("node", "component", F.explode(F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1),
-        lambda other: F.struct(F.least("block", other).alias("lo"), F.greatest("block", other).alias("hi")))).alias("p"))
-    copies = members.select("node", "key", "digest")
-    # Few texts have a candidate; the others stay where they are. One kind of join serves all sizes.
-    wanted = bitmaps.split(docs.select(_key("doc_id"), "digest", "text"), F.col("digest"), bitmaps.marks(copies, F.col("digest")))[0]
-    texts = wanted.join(copies.hint("merge"), ["key", "digest"])
-    links = (pairs.join(texts, "node").select("node", "text", "component", "p.lo", "p.hi")
-             .groupBy("component", "lo", "hi").applyInArrow(_confirm(shingle_words, percent), "a long, b long"))
+    # Each block meets the first one; a group of one block is one task's work.
+    sizes = members.groupBy("component").agg(_blocks(F.count("*"), F.sum("bytes")).alias("blocks"))
+    last = F.col("blocks") - 1
+    dealt = members.join(sizes, "component").withColumn("class", F.col("node")).withColumn(
+        "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).withColumn(
+        "others", F.when(F.col("block") == 0, F.sequence(F.least(F.lit(1), last), last)).otherwise(F.array(F.lit(0))))
+    confirm = _confirm(shingle_words, percent)
+    links = _links(docs, dealt, confirm)
+    large = sizes.filter("blocks > 1")
+    if not large.isEmpty():
+        links = stored(links, "links")
+        apart = _still_apart(members.join(large, "component", "left_semi"), links)
+        links = links.union(_links(docs, apart, confirm))
     classes = connected_components(links)
 
     named = (nodes.select("node", "doc_id").join(classes, "node", "left")
