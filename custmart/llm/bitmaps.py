@@ -7,7 +7,10 @@ large corpus saves less, but never changes a result.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,8 +47,24 @@ def as_array(members: DataFrame, column: str, count: int) -> np.ndarray:
     """
     size = min(max(_EACH, 1 << (8 * count).bit_length()), MOST_BITS)
     out = np.zeros(size // 8, np.uint8)
-    for row in marks(members, F.col(column), size).collect():
-        at = (row.bucket - 1) * _EACH // 8
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.zeros(size // 8, np.uint8)
+        for batch in batches:
+            place = np.sort(batch.column(0).to_numpy() & (size - 1))
+            byte = place >> 3
+            first = np.flatnonzero(np.diff(byte, prepend=-1))
+            if len(first):
+                own[byte[first]] |= np.bitwise_or.reduceat(np.left_shift(1, place & 7).astype(np.uint8), first)
+        blocks = own.reshape(-1, _EACH // 8)
+        used = np.flatnonzero(blocks.any(axis=1))
+        for some in np.split(used, range(256, len(used), 256)):
+            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array([blocks[i].tobytes() for i in some], pa.binary())],
+                                             ["bucket", "bits"])
+
+    marked = members.select(column).filter(F.col(column).isNotNull()).mapInArrow(mark, "bucket long, bits binary")
+    for row in marked.groupBy("bucket").agg(F.bitmap_or_agg("bits").alias("bits")).collect():
+        at = row.bucket * _EACH // 8
         out[at:at + _EACH // 8] = np.frombuffer(row.bits, np.uint8)
     return out
 

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +38,8 @@ LONGEST = 6
 # Occurrences from which on a sequence of words is a step of the tree.
 LEAST = 2
 DISCOUNT = 0.5
-# Least share of all words for a word whose own frequency is known in memory; the others' are joined.
-FREQUENT_SHARE = 1e-6
+# Words whose own frequency is known in memory, the most frequent ones; the others' are joined.
+WORDS_IN_MEMORY = 1 << 20
 # Sequences whose factors are known in memory.
 IN_MEMORY = 1 << 21
 # Sequences that one bucket holds on average; a task has one bucket in memory at a time.
@@ -49,12 +50,37 @@ RUN_BYTES = 1 << 23
 _END = np.uint64(0x5851F42D4C957F2D)
 
 
-def _find(table: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Position of each value in a sorted table, -1 where it is missing."""
-    if not len(table):
-        return np.full(len(values), -1)
-    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
-    return np.where(table[at] == values, at, -1)
+class _Table(NamedTuple):
+    """Hashes in order, and where those that begin with each combination of leading bits start."""
+
+    hashes: np.ndarray
+    starts: np.ndarray
+    shift: np.uint64
+
+
+def _table(hashes: np.ndarray) -> tuple[_Table, np.ndarray]:
+    """A table to ``_find`` hashes in, and the order that it has them in."""
+    hashes = hashes.view(np.uint64)
+    order = np.argsort(hashes)
+    bits = max(len(hashes).bit_length(), 1)
+    shift = np.uint64(64 - bits)
+    starts = np.searchsorted(hashes[order] >> shift, np.arange(1 << bits, dtype=np.uint64)).astype(np.int32)
+    return _Table(hashes[order], starts, shift), order
+
+
+def _find(table: _Table, values: np.ndarray) -> np.ndarray:
+    """Position of each value in a table, -1 where it is missing."""
+    found, values = np.full(len(values), -1), values.view(np.uint64)
+    at = table.starts[values >> table.shift]
+    left = np.flatnonzero(at < len(table.hashes))
+    at, values = at[left], values[left]
+    while len(left):
+        here = table.hashes[at]
+        hit = here == values
+        found[left[hit]] = at[hit]
+        more = np.flatnonzero((here < values) & (at < len(table.hashes) - 1))
+        left, at, values = left[more], at[more] + 1, values[more]
+    return found
 
 
 def _packed(values: np.ndarray, first: np.ndarray) -> pa.Array:
@@ -118,6 +144,14 @@ def _runs(bucket: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
 
 
+def _distinct(hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes in order, the value of ``at`` for one occurrence of each, and how often each occurs."""
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    runs = np.flatnonzero(np.concatenate([[True] * (len(hashes) > 0), hashes[1:] != hashes[:-1]]))
+    return hashes[runs], at[order[runs]], np.diff(np.append(runs, len(hashes)))
+
+
 def _counts(tokens: DataFrame, length: int, contexts: np.ndarray, grown: np.ndarray, buckets: int) -> DataFrame:
     """Sequences of ``length`` tokens that occur ``LEAST`` times, of those whose parts the two bitmaps may hold."""
     share = tokens.sparkSession.sparkContext.broadcast
@@ -127,11 +161,11 @@ def _counts(tokens: DataFrame, length: int, contexts: np.ndarray, grown: np.ndar
         context, shorter, own, _ = _sequences(own, first, length)
         maybe = np.flatnonzero(bitmaps.may_hold(grown.value, shorter.view(np.int64)))
         maybe = maybe[bitmaps.may_hold(contexts.value, context[maybe].view(np.int64))]
-        own, at, n = np.unique(own[maybe], return_index=True, return_counts=True)
-        bucket, at = _bucket(own, buckets), maybe[at]
+        own, maybe, n = _distinct(own[maybe], maybe)
+        bucket = _bucket(own, buckets)
         runs = _runs(bucket)
         return pa.RecordBatch.from_arrays(
-            [pa.array(bucket[runs[:-1]]), _packed(context[at], runs), _packed(shorter[at], runs), _packed(n.astype(np.int32), runs)],
+            [pa.array(bucket[runs[:-1]]), _packed(context[maybe], runs), _packed(shorter[maybe], runs), _packed(n.astype(np.int32), runs)],
             ["bucket", "context", "shorter", "n"])
 
     def count(rows: pa.Table) -> pa.Table:
@@ -142,11 +176,10 @@ def _counts(tokens: DataFrame, length: int, contexts: np.ndarray, grown: np.ndar
         new = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
         n = np.add.reduceat(_unpacked(rows.column("n"), np.int32)[order].astype(np.int64), new)
         new, n = new[n >= LEAST], n[n >= LEAST]
-        return pa.table([*(x.view(np.int64) for x in (context[order[new]], shorter[order[new]], own[new])), n],
-                        ["context", "shorter", "sequence", "n"])
+        return pa.table([*(x[order[new]].view(np.int64) for x in (context, shorter)), n], ["context", "shorter", "n"])
 
     return _map_tokens(tokens, collect, "bucket int, context binary, shorter binary, n binary").groupBy("bucket").applyInArrow(
-        count, "context long, shorter long, sequence long, n long")
+        count, "context long, shorter long, n long")
 
 
 def _settled(df: DataFrame, purpose: str) -> DataFrame:
@@ -156,37 +189,54 @@ def _settled(df: DataFrame, purpose: str) -> DataFrame:
     return table
 
 
-def _steps(tokens: DataFrame, known: DataFrame, length: int, buckets: int) -> DataFrame:
-    """Repeated sequences of ``length`` tokens, with their context's size and what the shorter context predicts.
+def _steps(tokens: DataFrame, known: DataFrame, length: int, total: int, buckets: int) -> DataFrame:
+    """Repeated sequences of ``length`` tokens with their probability and the factor by which it changes.
 
     ``known`` has the repeated sequences one shorter (sequence, n, p), and whether each is ``grown``, i.e. its
     own context was kept. Both parts of a repeated sequence are repeated, so bitmaps of these rule out most
-    sequences that occur once before they are counted.
+    sequences that occur once before they are counted. A context worth its description is kept: its steps
+    are ``grown`` and name it with the ``rest`` that it leaves to the shorter one.
     """
     size = known.agg(F.count("*").alias("all"), F.count_if("grown").alias("grown")).first()
-    counts = _settled(_counts(tokens, length, bitmaps.as_array(known, "sequence", size.all),
-                              bitmaps.as_array(known.filter("grown"), "sequence", size.grown), buckets), "counts")
-    sized = _settled(counts.join(known.select(F.col("sequence").alias("context"), F.col("n").alias("size")), "context"), "sized")
+    contexts = bitmaps.as_array(known, "sequence", size.all)
+    grown = contexts if size.grown == size.all else bitmaps.as_array(known.filter("grown"), "sequence", size.grown)
+    counts = _settled(_counts(tokens, length, contexts, grown, buckets), "counts")
+    expected = counts.join(known.filter("grown").select(F.col("sequence").alias("shorter"), F.col("p").alias("expected")), "shorter")
+
+    def weigh(steps: pa.Table, sizes: pa.Table) -> pa.Table:
+        context, shorter = (steps.column(c).to_numpy().view(np.uint64) for c in ("context", "shorter"))
+        table, order = _table(sizes.column("sequence").to_numpy())
+        at = _find(table, context)
+        counted = np.flatnonzero(at >= 0)
+        counted = counted[np.argsort(context[counted])]
+        context, shorter, size = context[counted], shorter[counted], sizes.column("n").to_numpy()[order[at[counted]]]
+        n, expected = (steps.column(c).to_numpy()[counted] for c in ("n", "expected"))
+        chance = (n - DISCOUNT) / size
+        first = np.flatnonzero(np.concatenate([[True] * (len(context) > 0), context[1:] != context[:-1]]))
+        many = np.diff(np.append(first, len(context)))
+        total_of = lambda values: np.add.reduceat(values, first) if len(first) else values
+        rest = np.maximum(1 - total_of(chance), 1e-9)
+        others = np.maximum(size[first] - total_of(n), 0)
+        gain = total_of(n * np.log(chance / expected)) + others * np.log(rest)
+        grown, rest = (np.repeat(x, many) for x in (gain > many * np.log(total) / 2, rest))
+        p = np.where(grown, chance + rest * expected, expected)
+        factor = np.where(grown, np.log10(p / expected) - np.log10(rest), 0)
+        return pa.table([_joined(context, shorter, length).view(np.int64), n, p, grown, factor,
+                         pa.array(context.view(np.int64), mask=~grown), pa.array(rest, mask=~grown)],
+                        ["sequence", "n", "p", "grown", "factor", "context", "rest"])
+
+    steps = _settled(
+        expected.groupBy(_bucket_of("context", buckets).alias("bucket"))
+        .cogroup(known.select("sequence", "n").groupBy(_bucket_of("sequence", buckets).alias("bucket")))
+        .applyInArrow(weigh, "sequence long, n long, p double, grown boolean, factor double, context long, rest double"), "known")
     removed(counts)
-    steps = _settled(sized.join(known.filter("grown").select(F.col("sequence").alias("shorter"), F.col("p").alias("expected")), "shorter")
-                     .select("context", "sequence", "n", "expected",
-                             ((F.col("n") - DISCOUNT) / F.col("size")).alias("chance"), "size"), "steps")
-    removed(sized)
     return steps
 
 
-def _contexts(steps: DataFrame, total: int) -> DataFrame:
-    """Contexts worth their description, with the ``rest`` that each leaves to the shorter one."""
-    rest = F.greatest(1 - F.sum("chance"), F.lit(1e-9))
-    others = F.greatest(F.first("size") - F.sum("n"), F.lit(0))
-    gain = F.sum(F.col("n") * F.log(F.col("chance") / F.col("expected"))) + others * F.log(rest)
-    return _settled(steps.groupBy("context").agg(rest.alias("rest"), gain.alias("gain"), F.count("*").alias("steps"))
-                    .filter(F.col("gain") > F.col("steps") * float(np.log(total) / 2)).select("context", "rest"), "contexts")
-
-
-def _leaving(known: DataFrame, contexts: DataFrame) -> DataFrame:
-    """``known`` with ``leaves``: log10 of what each sequence, as a context, leaves to the shorter one."""
-    return known.join(contexts.select(F.col("context").alias("sequence"), F.log10("rest").alias("leaves")),
+def _leaving(known: DataFrame, steps: DataFrame) -> DataFrame:
+    """``known`` with ``leaves``: log10 of what each sequence, as a context of ``steps``, leaves to the shorter one."""
+    contexts = steps.filter("grown").groupBy("context").agg(F.first("rest").alias("rest"))
+    return known.drop("context", "rest").join(contexts.select(F.col("context").alias("sequence"), F.log10("rest").alias("leaves")),
                       "sequence", "left").fillna(0.0, ["leaves"])
 
 
@@ -194,20 +244,15 @@ def _grow(tokens: DataFrame, words: DataFrame, total: int, buckets: int) -> tupl
     """What words leave as contexts, tables of longer sequences' factors (sequence, n, factor), and the longest one's length."""
     known, single, factors, length = words.withColumn("grown", F.lit(True)), None, [], 1
     while length <= LONGEST:
-        steps = _steps(tokens, known, length + 1, buckets)
-        contexts = _contexts(steps, total)
-        level = _leaving(known, contexts)
+        steps = _steps(tokens, known, length + 1, total, buckets)
+        level = _leaving(known, steps)
         if single is None:
             single = stored(level, "words")
         else:
             factors.append(_changing(level, F.col("factor") + F.col("leaves")))
             removed(known)
-        p = F.coalesce(F.col("chance") + F.col("rest") * F.col("expected"), F.col("expected"))
-        known = _settled(steps.join(contexts, "context", "left").select(
-            "sequence", "n", p.alias("p"), F.col("rest").isNotNull().alias("grown"),
-            (F.log10(p / F.col("expected")) - F.coalesce(F.log10("rest"), F.lit(0.0))).alias("factor")), "known")
-        deeper = not contexts.isEmpty()
-        removed(steps, contexts)
+        known = steps
+        deeper = not known.filter("grown").isEmpty()
         if not deeper:
             break
         length += 1
@@ -221,29 +266,33 @@ def _changing(level: DataFrame, factor: Column) -> DataFrame:
     return stored(level.select("sequence", "n", factor.alias("factor")).filter("factor != 0"), "factors")
 
 
-def _frequent(factors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The up to ``IN_MEMORY`` most frequent sequences, sorted, and their factors."""
-    room, least = IN_MEMORY, None
-    for row in factors.groupBy(F.least("n", F.lit(IN_MEMORY)).alias("n")).count().orderBy(F.desc("n")).toLocalIterator():
+def _least(df: DataFrame, n: str, room: int) -> int:
+    """The least ``n`` from which on no more than ``room`` rows have it."""
+    least = np.iinfo(np.int64).max
+    for row in df.groupBy(F.least(n, F.lit(IN_MEMORY)).alias("n")).count().orderBy(F.desc("n")).toLocalIterator():
         room -= row["count"]
         if room < 0:
             break
         least = row.n
-    if least is None:
-        return np.zeros(0, np.int64), np.zeros(0)
+    return int(least)
+
+
+def _frequent(factors: DataFrame) -> tuple[_Table, np.ndarray, int]:
+    """The up to ``IN_MEMORY`` most frequent sequences, their factors, and the occurrences that each has at least."""
+    least = _least(factors, "n", IN_MEMORY)
     top = factors.filter(F.col("n") >= least).select("sequence", "factor").toArrow()
-    order = np.argsort(top.column("sequence").to_numpy())
-    return top.column("sequence").to_numpy()[order], top.column("factor").to_numpy()[order]
+    table, order = _table(top.column("sequence").to_numpy())
+    return table, top.column("factor").to_numpy()[order], least
 
 
 def _far_factors(tokens: DataFrame, factors: DataFrame, lengths: range, near: Broadcast, buckets: int) -> DataFrame:
-    """(row, factors): sum of the factors of each row's sequences of some lengths, without those that are ``near``."""
+    """(row, factors): sum of ``factors`` of each row's sequences of some lengths; none of them is ``near``."""
     share = tokens.sparkSession.sparkContext.broadcast
     in_tree = share(bitmaps.as_array(factors, "sequence", factors.count()))
 
     def collect(rows: pa.RecordBatch, own: np.ndarray, first: np.ndarray) -> pa.RecordBatch:
         found = [_in_tree(own, first, length, in_tree.value, near.value[0]) for length in lengths]
-        own, text = (np.concatenate([x[i][x[2] < 0] for x in found]) for i in (0, 1))
+        own, text = (np.concatenate([x[i][x[2] < 0] for x in found]) for i in (0, 1))  # a near one may share a bit
         bucket = _bucket(own.view(np.uint64), buckets)
         order = np.lexsort((text, bucket))
         bucket, text = bucket[order], text[order]
@@ -258,9 +307,9 @@ def _far_factors(tokens: DataFrame, factors: DataFrame, lengths: range, near: Br
     def look_up(occurring: pa.Table, known: pa.Table) -> pa.Table:
         sequences, rows, n = (_unpacked(occurring.column(c), kind) for c, kind in
                               (("sequences", np.int64), ("rows", np.int64), ("n", np.int32)))
-        table, factor = (known.column(c).to_numpy() for c in ("sequence", "factor"))
-        order = np.argsort(table)
-        at = _find(table[order], sequences)
+        table, order = _table(known.column("sequence").to_numpy())
+        factor = known.column("factor").to_numpy()
+        at = _find(table, sequences)
         found = np.where(at >= 0, np.append(factor[order], 0)[at], 0)
         return pa.table([rows, buffers.sums(found, np.cumsum([0, *n]))], ["row", "factors"])
 
@@ -270,14 +319,12 @@ def _far_factors(tokens: DataFrame, factors: DataFrame, lengths: range, near: Br
             .groupBy("row").agg(F.sum("factors").alias("factors")))
 
 
-def _in_tree(own: np.ndarray, first: np.ndarray, length: int, members: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, ...]:
+def _in_tree(own: np.ndarray, first: np.ndarray, length: int, members: np.ndarray, near: _Table) -> tuple[np.ndarray, ...]:
     """Sequences of ``length`` that may be ``members`` of a bitmap: hash, text and place in the table ``near`` (-1: none)."""
     _, _, own, text = _sequences(own, first, length)
     own = own.view(np.int64)
     maybe = bitmaps.may_hold(members, own)
     own, text = own[maybe], text[maybe]
-    order = np.argsort(own)  # a search in order stays in the processor's cache
-    own, text = own[order], text[order]
     return own, text, _find(near, own)
 
 
@@ -294,17 +341,31 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     def count(rows: pa.RecordBatch, own: np.ndarray, first: np.ndarray) -> pa.RecordBatch:
         learnt = ~rows.column("held_out").to_numpy(zero_copy_only=False)[buffers.owners(first)]
         word = own != _END
-        hashes, number, n = np.unique(own[word].view(np.int64), return_inverse=True, return_counts=True)
+        hashes, everywhere = np.unique(own[word], return_counts=True)
+        seen, n = np.unique(own[word & learnt], return_counts=True)
+        in_learnt = np.zeros(len(hashes), np.int32)
+        in_learnt[np.searchsorted(hashes, seen)] = n
+        bucket = _bucket(hashes, buckets)
+        runs = _runs(bucket)
         return pa.RecordBatch.from_arrays(
-            [pa.array(hashes), pa.array(np.bincount(number, learnt[word], len(hashes)).astype(np.int64)), pa.array(n, pa.int64())],
-            ["hash", "n", "everywhere"])
-
-    words = stored(_map_tokens(tokens, count, "hash long, n long, everywhere long").groupBy("hash").agg(
-        F.sum("n").alias("n"), F.sum("everywhere").alias("everywhere")), "words")
+            [pa.array(bucket[runs[:-1]]), _packed(hashes, runs), _packed(in_learnt, runs), _packed(everywhere.astype(np.int32), runs)],
+            ["bucket", "hash", "n", "everywhere"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        hashes = _unpacked(rows.column("hash"), np.int64)
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+        sums = (np.add.reduceat(_unpacked(rows.column(c), np.int32)[order].astype(np.int64), first) for c in ("n", "everywhere"))
+        return pa.table([hashes[first], *sums], ["hash", "n", "everywhere"])
+
+    size = tokens.agg(F.coalesce(F.sum(F.octet_length("words")), F.lit(0)).alias("bytes"), F.count_if(~F.col("held_out")).alias("ends")).first()
+    ends, buckets = size.ends, 1 + size.bytes // 8 // IN_BUCKET
+    words = stored(_map_tokens(tokens, count, "bucket int, hash binary, n binary, everywhere binary").groupBy("bucket").applyInArrow(
+        add, "hash long, n long, everywhere long"), "words")
     zero = lambda c: F.coalesce(F.sum(c), F.lit(0))
-    seen = words.agg(zero("n").alias("n"), F.count_if(F.col("n") > 0).alias("kinds"), zero("everywhere").alias("everywhere"),
+    seen = words.agg(zero("n").alias("n"), F.count_if(F.col("n") > 0).alias("kinds"),
                      F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
-    ends = tokens.filter("not held_out").count()
     train = seen.n + ends
     kinds = seen.kinds + (ends > 0)
     # A new word is as likely as the share that discounting each seen word leaves over.
@@ -322,7 +383,6 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     spark = docs.sparkSession
     end = spark.range(1).select(F.lit(int(_END.view(np.int64))).alias("sequence"), F.lit(ends).cast("long").alias("n"))
     known = words.select(F.col("hash").alias("sequence"), "n").union(end).filter(n >= LEAST).withColumn("p", chance)
-    buckets = 1 + seen.everywhere // IN_BUCKET
     single, levels, longest = _grow(tokens.filter("not held_out"), known, max(train, 2), buckets)
     factors = reduce(DataFrame.union, levels)
     counted, words = words, stored(words.join(single.select(F.col("sequence").alias("hash"), "leaves"), "hash", "left")
@@ -330,13 +390,15 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     removed(counted, single)
     share = spark.sparkContext.broadcast
     near = share(_frequent(factors))
-    in_near = share(bitmaps.of_numbers(near.value[0]))
+    in_near = share(bitmaps.of_numbers(near.value[0].hashes.view(np.int64)))
 
-    frequent = F.col("everywhere") >= max(1, seen.everywhere * FREQUENT_SHARE)
+    frequent = F.col("everywhere") >= _least(words, "everywhere", WORDS_IN_MEMORY)
     top = words.filter(frequent).toArrow()
-    order = np.argsort(top.column("hash").to_numpy())
-    hashes, top_n, leaves = (top.column(c).to_numpy()[order] for c in ("hash", "n", "leaves"))
-    top_n, leaves = np.append(top_n, 0), np.append(leaves, 0)  # the last is for words not in memory
+    hashes, order = _table(top.column("hash").to_numpy())
+    top_n, leaves = (top.column(c).to_numpy()[order] for c in ("n", "leaves"))
+    # The last of each is for words not in memory.
+    in_base, in_tree, in_learnt = (np.append(x, 0) for x in (base(top_n), np.log10(alone(top_n)) + leaves, top_n > 0))
+    top = share((hashes, in_base, in_tree, in_learnt))
 
     def score(rows: pa.RecordBatch, own: np.ndarray, first: np.ndarray) -> pa.RecordBatch:
         more = np.zeros(len(rows))
@@ -345,14 +407,14 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
             more += np.bincount(text[at >= 0], near.value[1][at[at >= 0]], len(rows))
         word = own != _END
         h, first = own[word].view(np.int64), first - np.arange(len(first))
+        hashes, in_base, in_tree, in_learnt = top.value
         at = _find(hashes, h)
-        n, hit = top_n[at], at >= 0
+        hit = at >= 0
         rare = np.concatenate([[0], np.cumsum(~hit)])[first].astype(np.int32)
-        p = np.where(hit, np.log10(alone(n)), 0) + leaves[at]
         return pa.RecordBatch.from_arrays(
             [rows.column("row"), rows.column("doc_id"), rows.column("held_out"), pa.array(np.diff(first).astype(np.int64) + 1),
-             pa.array(buffers.sums(hit & (n > 0), first).astype(np.int64)), pa.array(buffers.sums(base(n) * hit, first)),
-             pa.array(buffers.sums(p, first) + more), pa.ListArray.from_arrays(rare, h[~hit])],
+             pa.array(buffers.sums(in_learnt[at], first).astype(np.int64)), pa.array(buffers.sums(in_base[at], first)),
+             pa.array(buffers.sums(in_tree[at], first) + more), pa.ListArray.from_arrays(rare, h[~hit])],
             ["row", "doc_id", "held_out", "n_tokens", "known", "base", "tree", "rare"])
 
     texts = stored(_map_tokens(
@@ -361,7 +423,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     far = []
     for lengths, some in ((range(2, 3), levels[:1]), (range(3, longest + 1), levels[1:])):
         if lengths and some:
-            far.append(_settled(_far_factors(tokens, reduce(DataFrame.union, some), lengths, near, buckets), "far"))
+            far.append(_settled(_far_factors(tokens, reduce(DataFrame.union, some).filter(n < near.value[2]), lengths, near, buckets), "far"))
     removed(tokens, *levels)
     others = (texts.select("row", F.explode("rare").alias("hash")).join(words.filter(~frequent), "hash")
               .groupBy("row").agg(

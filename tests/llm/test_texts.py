@@ -216,6 +216,18 @@ def plain_tree(texts, longest):
     return kept, lambda words: sum(math.log10(predict(w, tuple(words[:i]))) for i, w in enumerate(words))
 
 
+def test_suffix_tree_scores_do_not_depend_on_the_words_in_memory(spark, monkeypatch):
+    rng = random.Random(5)
+    docs = spark.createDataFrame([(i, " ".join(rng.choices("abcdefgh", range(1, 9), k=30))) for i in range(90)], "doc_id long, text string")
+    got = []
+    for words in (1 << 20, 3, 0):
+        monkeypatch.setattr(suffix_tree, "WORDS_IN_MEMORY", words)
+        got.append(sorted(suffix_tree.score_texts(docs, F.col("doc_id") % 5 == 1).collect()))
+    for rows in zip(*got, strict=True):
+        assert len({r[:5] for r in rows}) == 1
+        assert all(r[5:] == pytest.approx(rows[0][5:]) for r in rows)
+
+
 @pytest.mark.parametrize(("longest", "in_memory"), [(6, 1 << 21), (6, 40), (2, 0)])
 def test_suffix_tree_equals_a_plain_one(spark, monkeypatch, longest, in_memory):
     monkeypatch.setattr(suffix_tree, "LONGEST", longest)
