@@ -26,8 +26,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from custmart.llm import bitmaps, buffers
@@ -144,6 +145,15 @@ def _runs(bucket: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
 
 
+def _dealt(key: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.Table:
+    """Columns packed by the bucket of each row's ``key``."""
+    bucket = _bucket(key, buckets)
+    order = np.argsort(bucket)
+    bucket = bucket[order]
+    runs = _runs(bucket)
+    return pa.table([bucket[runs[:-1]], *(_packed(values[order], runs) for values in columns.values())], ["bucket", *columns])
+
+
 def _distinct(hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct hashes in order, the value of ``at`` for one occurrence of each, and how often each occurs."""
     order = np.argsort(hashes)
@@ -153,7 +163,10 @@ def _distinct(hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _counts(tokens: DataFrame, length: int, contexts: np.ndarray, grown: np.ndarray, buckets: int) -> DataFrame:
-    """Sequences of ``length`` tokens that occur ``LEAST`` times, of those whose parts the two bitmaps may hold."""
+    """Sequences of ``length`` tokens that occur ``LEAST`` times, of those whose parts the two bitmaps may hold.
+
+    They are packed by the bucket of their ``shorter`` part.
+    """
     share = tokens.sparkSession.sparkContext.broadcast
     contexts, grown = share(contexts), share(grown)
 
@@ -176,10 +189,11 @@ def _counts(tokens: DataFrame, length: int, contexts: np.ndarray, grown: np.ndar
         new = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
         n = np.add.reduceat(_unpacked(rows.column("n"), np.int32)[order].astype(np.int64), new)
         new, n = new[n >= LEAST], n[n >= LEAST]
-        return pa.table([*(x[order[new]].view(np.int64) for x in (context, shorter)), n], ["context", "shorter", "n"])
+        context, shorter = context[order[new]], shorter[order[new]]
+        return _dealt(shorter, buckets, context=context, shorter=shorter, n=n)
 
     return _map_tokens(tokens, collect, "bucket int, context binary, shorter binary, n binary").groupBy("bucket").applyInArrow(
-        count, "context long, shorter long, n long")
+        count, "bucket int, context binary, shorter binary, n binary")
 
 
 def _settled(df: DataFrame, purpose: str) -> DataFrame:
@@ -195,22 +209,31 @@ def _steps(tokens: DataFrame, known: DataFrame, length: int, total: int, buckets
     ``known`` has the repeated sequences one shorter (sequence, n, p), and whether each is ``grown``, i.e. its
     own context was kept. Both parts of a repeated sequence are repeated, so bitmaps of these rule out most
     sequences that occur once before they are counted. A context worth its description is kept: its steps
-    are ``grown`` and name it with the ``rest`` that it leaves to the shorter one.
+    are ``grown``, and one of them names it with the ``rest`` that it leaves to the shorter one.
     """
     size = known.agg(F.count("*").alias("all"), F.count_if("grown").alias("grown")).first()
     contexts = bitmaps.as_array(known, "sequence", size.all)
     grown = contexts if size.grown == size.all else bitmaps.as_array(known.filter("grown"), "sequence", size.grown)
     counts = _settled(_counts(tokens, length, contexts, grown, buckets), "counts")
-    expected = counts.join(known.filter("grown").select(F.col("sequence").alias("shorter"), F.col("p").alias("expected")), "shorter")
+
+    def expect(counted: pa.Table, grown: pa.Table) -> pa.Table:
+        context, shorter, n = (_unpacked(counted.column(c), kind) for c, kind in
+                               (("context", np.uint64), ("shorter", np.uint64), ("n", np.int64)))
+        table, order = _table(grown.column("sequence").to_numpy())
+        at = _find(table, shorter)
+        hit = at >= 0
+        context, expected = context[hit], grown.column("p").to_numpy()[order[at[hit]]]
+        return _dealt(context, buckets, context=context, shorter=shorter[hit], n=n[hit], expected=expected)
 
     def weigh(steps: pa.Table, sizes: pa.Table) -> pa.Table:
-        context, shorter = (steps.column(c).to_numpy().view(np.uint64) for c in ("context", "shorter"))
+        context, shorter, n, expected = (_unpacked(steps.column(c), kind) for c, kind in (
+            ("context", np.uint64), ("shorter", np.uint64), ("n", np.int64), ("expected", np.float64)))
         table, order = _table(sizes.column("sequence").to_numpy())
         at = _find(table, context)
         counted = np.flatnonzero(at >= 0)
         counted = counted[np.argsort(context[counted])]
         context, shorter, size = context[counted], shorter[counted], sizes.column("n").to_numpy()[order[at[counted]]]
-        n, expected = (steps.column(c).to_numpy()[counted] for c in ("n", "expected"))
+        n, expected = n[counted], expected[counted]
         chance = (n - DISCOUNT) / size
         first = np.flatnonzero(np.concatenate([[True] * (len(context) > 0), context[1:] != context[:-1]]))
         many = np.diff(np.append(first, len(context)))
@@ -221,23 +244,30 @@ def _steps(tokens: DataFrame, known: DataFrame, length: int, total: int, buckets
         grown, rest = (np.repeat(x, many) for x in (gain > many * np.log(total) / 2, rest))
         p = np.where(grown, chance + rest * expected, expected)
         factor = np.where(grown, np.log10(p / expected) - np.log10(rest), 0)
+        unnamed = ~grown
+        unnamed[np.delete(np.arange(len(context)), first)] = True
         return pa.table([_joined(context, shorter, length).view(np.int64), n, p, grown, factor,
-                         pa.array(context.view(np.int64), mask=~grown), pa.array(rest, mask=~grown)],
+                         pa.array(context.view(np.int64), mask=unnamed), pa.array(rest, mask=unnamed)],
                         ["sequence", "n", "p", "grown", "factor", "context", "rest"])
 
+    def by_bucket(df: DataFrame, value: str) -> GroupedData:
+        return df.select("sequence", value).groupBy(_bucket_of("sequence", buckets).alias("bucket"))
+
     steps = _settled(
-        expected.groupBy(_bucket_of("context", buckets).alias("bucket"))
-        .cogroup(known.select("sequence", "n").groupBy(_bucket_of("sequence", buckets).alias("bucket")))
+        counts.groupBy("bucket").cogroup(by_bucket(known.filter("grown"), "p"))
+        .applyInArrow(expect, "bucket int, context binary, shorter binary, n binary, expected binary")
+        .groupBy("bucket").cogroup(by_bucket(known, "n"))
         .applyInArrow(weigh, "sequence long, n long, p double, grown boolean, factor double, context long, rest double"), "known")
     removed(counts)
     return steps
 
 
-def _leaving(known: DataFrame, steps: DataFrame) -> DataFrame:
-    """``known`` with ``leaves``: log10 of what each sequence, as a context of ``steps``, leaves to the shorter one."""
-    contexts = steps.filter("grown").groupBy("context").agg(F.first("rest").alias("rest"))
-    return known.drop("context", "rest").join(contexts.select(F.col("context").alias("sequence"), F.log10("rest").alias("leaves")),
-                      "sequence", "left").fillna(0.0, ["leaves"])
+def _kept(steps: DataFrame) -> DataFrame:
+    """The contexts of ``steps`` that were kept, and ``leaves``: log10 of what each leaves to the shorter one.
+
+    Stored, so that Spark knows how few they are and needn't shuffle all sequences to meet them.
+    """
+    return stored(steps.filter("context is not null").select(F.col("context").alias("sequence"), F.log10("rest").alias("leaves")), "contexts")
 
 
 def _grow(tokens: DataFrame, words: DataFrame, total: int, buckets: int) -> tuple[DataFrame, list[DataFrame], int]:
@@ -245,12 +275,14 @@ def _grow(tokens: DataFrame, words: DataFrame, total: int, buckets: int) -> tupl
     known, single, factors, length = words.withColumn("grown", F.lit(True)), None, [], 1
     while length <= LONGEST:
         steps = _steps(tokens, known, length + 1, total, buckets)
-        level = _leaving(known, steps)
+        contexts = _kept(steps)
+        level = known.drop("context", "rest").join(contexts, "sequence", "left").fillna(0.0, ["leaves"])
         if single is None:
             single = stored(level, "words")
         else:
             factors.append(_changing(level, F.col("factor") + F.col("leaves")))
             removed(known)
+        removed(contexts)
         known = steps
         deeper = not known.filter("grown").isEmpty()
         if not deeper:
@@ -286,7 +318,10 @@ def _frequent(factors: DataFrame) -> tuple[_Table, np.ndarray, int]:
 
 
 def _far_factors(tokens: DataFrame, factors: DataFrame, lengths: range, near: Broadcast, buckets: int) -> DataFrame:
-    """(row, factors): sum of ``factors`` of each row's sequences of some lengths; none of them is ``near``."""
+    """(row, factors): sum of ``factors`` of each row's sequences of some lengths; none of them is ``near``.
+
+    A run of texts is a ``part``: what its texts get from one bucket comes back to it as one packed row.
+    """
     share = tokens.sparkSession.sparkContext.broadcast
     in_tree = share(bitmaps.as_array(factors, "sequence", factors.count()))
 
@@ -299,24 +334,30 @@ def _far_factors(tokens: DataFrame, factors: DataFrame, lengths: range, near: Br
         runs = _runs(bucket)
         texts = _runs(bucket.astype(np.int64) * len(rows) + text)
         at = np.searchsorted(texts, runs)
+        part = np.full(len(runs) - 1, rows.column("row")[0].as_py())
         return pa.RecordBatch.from_arrays(
-            [pa.array(bucket[runs[:-1]]), _packed(own[order], runs),
+            [pa.array(bucket[runs[:-1]]), pa.array(part), _packed(own[order], runs),
              _packed(rows.column("row").to_numpy()[text[texts[:-1]]], at), _packed(np.diff(texts).astype(np.int32), at)],
-            ["bucket", "sequences", "rows", "n"])
+            ["bucket", "part", "sequences", "rows", "n"])
 
     def look_up(occurring: pa.Table, known: pa.Table) -> pa.Table:
-        sequences, rows, n = (_unpacked(occurring.column(c), kind) for c, kind in
-                              (("sequences", np.int64), ("rows", np.int64), ("n", np.int32)))
+        sequences, n = (_unpacked(occurring.column(c), kind) for c, kind in (("sequences", np.int64), ("n", np.int32)))
         table, order = _table(known.column("sequence").to_numpy())
         factor = known.column("factor").to_numpy()
         at = _find(table, sequences)
         found = np.where(at >= 0, np.append(factor[order], 0)[at], 0)
-        return pa.table([rows, buffers.sums(found, np.cumsum([0, *n]))], ["row", "factors"])
+        sums = buffers.sums(found, np.append(0, np.cumsum(n, dtype=np.int64)))
+        ends = np.cumsum(pc.binary_length(occurring.column("n")).to_numpy() // 4, dtype=np.int64)
+        return pa.table([occurring.column("part"), occurring.column("rows"), _packed(sums, np.append(0, ends))], ["part", "rows", "factors"])
+
+    def add(found: pa.Table) -> pa.Table:
+        rows, at = np.unique(_unpacked(found.column("rows"), np.int64), return_inverse=True)
+        return pa.table([rows, np.bincount(at, _unpacked(found.column("factors"), np.float64), len(rows))], ["row", "factors"])
 
     known = factors.select(_bucket_of("sequence", buckets).alias("bucket"), "sequence", "factor")
-    return (_map_tokens(tokens, collect, "bucket int, sequences binary, rows binary, n binary").groupBy("bucket")
-            .cogroup(known.groupBy("bucket")).applyInArrow(look_up, "row long, factors double")
-            .groupBy("row").agg(F.sum("factors").alias("factors")))
+    return (_map_tokens(tokens, collect, "bucket int, part long, sequences binary, rows binary, n binary").groupBy("bucket")
+            .cogroup(known.groupBy("bucket")).applyInArrow(look_up, "part long, rows binary, factors binary")
+            .groupBy("part").applyInArrow(add, "row long, factors double"))
 
 
 def _in_tree(own: np.ndarray, first: np.ndarray, length: int, members: np.ndarray, near: _Table) -> tuple[np.ndarray, ...]:

@@ -246,6 +246,24 @@ def test_suffix_tree_equals_a_plain_one(spark, monkeypatch, longest, in_memory):
         assert r.score == pytest.approx(plain([*texts[r.doc_id], "end"]))
 
 
+def test_buckets_return_their_factors_by_run_of_texts(spark):
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices("abcdefgh", k=rng.randrange(40))) for _ in range(60)]
+    tokens = suffix_tree._tokens(spark.createDataFrame([(i, t, False) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean"))
+    pairs = {}
+    for r in tokens.collect():
+        own = np.frombuffer(r.words, np.uint64)
+        pairs[r.row] = suffix_tree._sequences(own, np.array([0, len(own)]), 2)[2].view(np.int64).tolist()
+    factor = {x: float(i) for i, x in enumerate(sorted({x for own in pairs.values() for x in own}), 1)}
+    factors = spark.createDataFrame([(x, 2, f) for x, f in factor.items()], "sequence long, n long, factor double")
+    near = spark.sparkContext.broadcast((suffix_tree._table(np.zeros(0, np.int64))[0], np.zeros(0), 0))
+    found = suffix_tree._far_factors(tokens, factors, range(2, 3), near, 50)
+    assert {r.row: r.factors for r in found.collect()} == {row: sum(factor[x] for x in own) for row, own in pairs.items() if own}
+    # A row for each text and bucket would grow with the product of both.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(part" in plan and "hashpartitioning(row" not in plan
+
+
 def test_suffix_tree_keeps_rare_steps_of_a_large_corpus(spark):
     pairs = [f"a{i} b{i}" for i in range(20_000)]  # each ten times among 400,000 words
     rng, rows = random.Random(8), []
